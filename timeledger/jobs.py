@@ -450,3 +450,60 @@ def continuous_sync(spark: SparkSession, folder: str, settings: RunSettings = DE
         f"{root}/state", f"{root}/checkpoint", settings, available_now=True, file_pattern="event_pages.parquet")
     query.awaitTermination()
     return latest_tables(spark, f"{root}/state").events
+
+
+# --- reference SQL (DuckDB, over views named as the tables) for the jobs defined here ---
+
+MINUTE_DIFF_SQL = """
+SELECT event_id, date_diff('minute', start_date, end_date) AS minutes,
+       CAST(trunc((epoch_us(end_date) - epoch_us(start_date)) / 60000000.0) AS BIGINT) AS elapsed_minutes
+FROM calendar_event
+"""
+
+QUARTER_HOURS_SQL = """
+SELECT event_id, date_diff('minute', start_date, end_date) AS minutes,
+       CAST(round(date_diff('minute', start_date, end_date) / 15.0) * 0.25 AS DOUBLE) AS hours
+FROM calendar_event
+"""
+
+UTC_TO_LOCAL_SQL = """
+SELECT event_id, timezone('Europe/Amsterdam', timezone('UTC', start_date)) AS start_local,
+       timezone('Europe/Amsterdam', timezone('UTC', end_date)) AS end_local
+FROM calendar_event
+"""
+
+CLOCK_AND_YEAR_SQL = """
+SELECT event_id, CAST(year(start_date) AS INT) AS start_year, TIMESTAMP '2026-01-12 07:00:00' AS as_of FROM calendar_event
+"""
+
+CLASSIFY_CATEGORIES_SQL = """
+SELECT category_id, name, CAST(contains(upper(name), '[PROJECT]') AS INT) AS is_project,
+       CAST(contains(upper(name), '[ACTIVITY]') AS INT) AS is_activity
+FROM calendar_category
+"""
+
+EVENT_CATEGORIES_SQL = """
+SELECT DISTINCT l.event_id, l.category_id, c.name
+FROM calendar_event_calendar_category l JOIN calendar_category c USING (category_id)
+"""
+
+USED_CATEGORIES_SQL = """
+SELECT category_id, name FROM calendar_category
+WHERE category_id IN (SELECT category_id FROM calendar_event_calendar_category)
+"""
+
+EVENTS_LEFT_CATEGORIES_SQL = """
+SELECT e.event_id, e.user_email, e.start_date, n.category_id, n.name FROM calendar_event e
+LEFT JOIN (SELECT DISTINCT l.event_id, l.category_id, c.name FROM calendar_event_calendar_category l
+           JOIN calendar_category c USING (category_id)) n USING (event_id)
+"""
+
+SQL_VIEWS_SQL = "select user_email, count(*) as n from calendar_event where is_deleted = false group by user_email"
+
+TABLE_ROUNDTRIP_SQL = "SELECT * FROM calendar_event"
+
+TABLE_LIFECYCLE_SQL = """
+SELECT 'calendar_event' AS table_name, count(*) AS row_count FROM calendar_event
+UNION ALL SELECT 'calendar_category', count(*) FROM calendar_category
+UNION ALL SELECT 'calendar_event_calendar_category', count(*) FROM calendar_event_calendar_category
+"""

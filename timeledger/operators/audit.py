@@ -44,3 +44,34 @@ def integrity_violations(events: DataFrame, categories: DataFrame, links: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# Reference SQL (DuckDB, over views named as the tables) used to test the audit.
+INTEGRITY_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'calendar_event' AS table_name, 'duplicate_key' AS rule, event_id AS key_text
+  FROM calendar_event WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'calendar_event', 'null_column', coalesce(event_id, '') FROM calendar_event
+  WHERE event_id IS NULL OR user_email IS NULL OR start_date IS NULL OR end_date IS NULL
+  UNION ALL
+  SELECT 'calendar_category', 'duplicate_key', CAST(category_id AS VARCHAR) FROM calendar_category
+  WHERE category_id IS NOT NULL GROUP BY category_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'calendar_category', 'duplicate_name', lower(rtrim(name, ' ')) FROM calendar_category
+  WHERE name IS NOT NULL GROUP BY lower(rtrim(name, ' ')) HAVING count(DISTINCT category_id) > 1
+  UNION ALL
+  SELECT 'calendar_category', 'null_column', coalesce(CAST(category_id AS VARCHAR), '') FROM calendar_category
+  WHERE name IS NULL
+  UNION ALL
+  SELECT 'calendar_event_calendar_category', 'duplicate_key', event_id || '|' || CAST(category_id AS VARCHAR)
+  FROM calendar_event_calendar_category GROUP BY event_id, category_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'calendar_event_calendar_category', 'orphan_event', event_id || '|' || CAST(category_id AS VARCHAR)
+  FROM calendar_event_calendar_category l
+  WHERE NOT EXISTS (SELECT 1 FROM calendar_event e WHERE e.event_id = l.event_id)
+  UNION ALL
+  SELECT 'calendar_event_calendar_category', 'orphan_category', event_id || '|' || CAST(category_id AS VARCHAR)
+  FROM calendar_event_calendar_category l
+  WHERE NOT EXISTS (SELECT 1 FROM calendar_category c WHERE c.category_id = l.category_id))
+"""

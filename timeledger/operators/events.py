@@ -75,3 +75,49 @@ def detect_deleted_events(events: DataFrame, latest_fetches: DataFrame, returned
     in_window = live.join(latest_fetches, "user_email").where(overlaps_window())
     gone = in_window.join(returned_ids, ["user_email", "event_id"], "left_anti")
     return gone.select("event_id", "user_email", "fetch_seq")
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test these operators ---
+
+MARK_EVENTS_DELETED_SQL = """
+SELECT e.event_id, e.user_email, e.user_name, e.subject, e.description, e.start_date, e.end_date, e.last_modified,
+       e.is_deleted OR r.event_id IS NOT NULL AS is_deleted, e.created_at,
+       CASE WHEN r.event_id IS NULL THEN e.updated_at ELSE TIMESTAMP '2026-01-12 07:00:00' END AS updated_at
+FROM calendar_event e LEFT JOIN (SELECT DISTINCT event_id FROM deletion_requests) r ON r.event_id = e.event_id
+"""
+
+PURGE_EVENTS_CASCADE_SQL = """
+SELECT * FROM calendar_event_calendar_category
+WHERE event_id NOT IN (SELECT event_id FROM calendar_event WHERE is_deleted AND end_date < TIMESTAMP '2025-07-01')
+"""
+
+
+def _detect_deleted_events_sql() -> str:
+    from timeledger.operators.timezones import _SYNC_DAYS, zone_ctes
+    from timeledger.sources.landed import LANDED_CTES
+    first, last = _SYNC_DAYS
+    return f"""
+WITH {LANDED_CTES}, {zone_ctes(first, last)},
+  ends AS (
+    SELECT user_email, fetch_seq, min(page_no) FILTER (WHERE len(responses[1].body.value) = 0) AS last_page
+    FROM kept GROUP BY user_email, fetch_seq),
+  complete AS (
+    SELECT k.user_email, k.fetch_seq FROM ends k
+    WHERE k.last_page IS NOT NULL
+      AND (SELECT count(*) FROM kept p WHERE p.user_email = k.user_email AND p.fetch_seq = k.fetch_seq
+                                         AND p.page_no <= k.last_page) = k.last_page),
+  latest AS (SELECT user_email, max(fetch_seq) AS fetch_seq FROM complete GROUP BY user_email),
+  latest_windows AS (
+    SELECT l.user_email, l.fetch_seq,
+           timezone('UTC', timezone(coalesce(r.iana, 'UTC'), TIMESTAMP '{first} 00:00:00')) AS window_start,
+           timezone('UTC', timezone(coalesce(r.iana, 'UTC'), TIMESTAMP '{last} 00:00:00' + INTERVAL 1 DAY)) AS window_end
+    FROM latest l LEFT JOIN resolved r USING (user_email)),
+  returned AS (
+    SELECT DISTINCT r.user_email, r.raw.id AS event_id FROM raw_events r JOIN latest l USING (user_email, fetch_seq)
+    WHERE r.raw.id IS NOT NULL)
+SELECT e.event_id, e.user_email, w.fetch_seq FROM calendar_event e JOIN latest_windows w USING (user_email)
+WHERE NOT e.is_deleted AND e.start_date < w.window_end AND e.end_date > w.window_start
+  AND NOT EXISTS (SELECT 1 FROM returned r WHERE r.user_email = e.user_email AND r.event_id = e.event_id)"""
+
+
+DETECT_DELETED_EVENTS_SQL = _detect_deleted_events_sql()

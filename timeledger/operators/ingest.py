@@ -145,3 +145,67 @@ def json_fields(raw_events: DataFrame) -> DataFrame:
         F.coalesce(raw["body"]["content"], F.lit("")).alias("body_content"),
         F.coalesce(X.names_as_json(raw["categories"]), F.lit("[]")).alias("categories_json"),
     )
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test these operators ---
+
+def _parse_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{TM.SERVICE_TIME_PATTERN}') "
+            f"THEN TRY_CAST(regexp_extract({text}, '{TM.SERVICE_TIME_KEPT}', 1) AS TIMESTAMP) END")
+
+
+AS_OF_SQL = "TIMESTAMP '2026-01-12 07:00:00'"
+
+# Builds on LANDED_CTES: normalised and checked raw events, valid ones, and the
+# last arrival per id among ``valid_source`` rows.
+def ingest_ctes(valid_source: str = "valid", before_winners: str = "") -> str:
+    return f"""
+  normalized AS (
+    SELECT user_email, fetch_seq, page_no, pos, raw.id AS event_id,
+           coalesce(raw.organizer.emailAddress.name, '') AS user_name,
+           coalesce(raw.subject, '') AS subject, coalesce(raw.body.content, '') AS description,
+           {_parse_sql('raw."start"."dateTime"')} AS start_date,
+           {_parse_sql('raw."end"."dateTime"')} AS end_date,
+           coalesce({_parse_sql('raw.lastModifiedDateTime')}, {AS_OF_SQL}) AS last_modified,
+           false AS is_deleted, coalesce(raw.categories, []::VARCHAR[]) AS categories
+    FROM raw_events),
+  checked AS (
+    SELECT *, CASE
+      WHEN event_id IS NULL OR event_id = '' THEN 'missing_id'
+      WHEN start_date IS NULL THEN 'bad_start'
+      WHEN end_date IS NULL THEN 'bad_end'
+      WHEN length(event_id) > 255 OR length(user_email) > 255 OR length(user_name) > 255
+           OR length(subject) > 255
+           OR coalesce(list_bool_or(list_transform(categories, lambda x: length(x) > 255)), false) THEN 'too_long'
+      WHEN end_date < start_date THEN 'end_before_start' END AS reject_reason
+    FROM normalized),
+  valid AS (SELECT * EXCLUDE (reject_reason) FROM checked WHERE reject_reason IS NULL),{before_winners}
+  winners AS (
+    SELECT * FROM {valid_source}
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY fetch_seq DESC, user_email DESC, page_no DESC, pos DESC) = 1)"""
+
+
+def _ingest(select: str) -> str:
+    from timeledger.sources.landed import LANDED_CTES
+    return f"WITH {LANDED_CTES}, {ingest_ctes()} {select}"
+
+
+PARSE_EVENT_TIMES_SQL = _ingest(f"""
+SELECT user_email, fetch_seq, page_no, pos, raw."start"."dateTime" AS start_text, raw."end"."dateTime" AS end_text,
+       {_parse_sql('raw."start"."dateTime"')} AS start_date, {_parse_sql('raw."end"."dateTime"')} AS end_date
+FROM raw_events""")
+NORMALIZE_EVENTS_SQL = _ingest("SELECT * FROM normalized")
+VALIDATE_EVENTS_SQL = _ingest(
+    "SELECT user_email, fetch_seq, page_no, pos, event_id, reject_reason FROM checked WHERE reject_reason IS NOT NULL")
+SYNC_SUMMARY_SQL = _ingest("""
+SELECT user_email, fetch_seq, count(*) AS fetched, count(*) FILTER (WHERE reject_reason IS NULL) AS stored
+FROM checked GROUP BY user_email, fetch_seq""")
+INGEST_EVENT_PAGES_SQL = _ingest(f"SELECT {', '.join(INGEST_COLUMNS)} FROM valid")
+LAST_ARRIVAL_EVENTS_SQL = _ingest(f"SELECT {', '.join(INGEST_COLUMNS)} FROM winners")
+JSON_FIELDS_SQL = _ingest("""
+SELECT user_email, fetch_seq, page_no, pos,
+       coalesce(raw.organizer.emailAddress.name, '') AS organizer_name,
+       coalesce(raw.body.content, '') AS body_content,
+       CASE WHEN raw.categories IS NULL OR len(raw.categories) = 0 THEN '[]'
+            ELSE CAST(to_json(list_transform(raw.categories, lambda x: {'name': x})) AS VARCHAR) END AS categories_json
+FROM raw_events""")

@@ -127,3 +127,68 @@ def upcoming_per_user(events: DataFrame, now: dt.datetime, days: int = 7, per_us
 def to_calendar_date(events: DataFrame) -> DataFrame:
     return events.select("event_id", F.col("start_date").cast("date").alias("start_day"),
                          F.col("end_date").cast("date").alias("end_day"))
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test these lookups ---
+
+LIVE_EVENTS_SQL = "SELECT * FROM calendar_event WHERE NOT is_deleted"
+
+EVENTS_IN_RANGE_SQL = """
+SELECT event_id, user_email, user_name, subject, description, start_date, end_date, last_modified, is_deleted
+FROM calendar_event WHERE start_date >= TIMESTAMP '2026-01-15' AND end_date <= TIMESTAMP '2026-01-16'
+ORDER BY start_date, event_id
+"""
+
+EVENTS_ON_DAY_SQL = """
+SELECT event_id, user_email, subject, start_date, end_date, is_deleted FROM calendar_event
+WHERE CAST(start_date AS DATE) = DATE '2026-01-15'
+"""
+
+EVENTS_IN_YEAR_SQL = """
+SELECT event_id, user_email, start_date, end_date, is_deleted FROM calendar_event WHERE year(start_date) = 2025
+"""
+
+EVENTS_SINCE_SQL = "SELECT * FROM calendar_event WHERE start_date >= TIMESTAMP '2026-01-15'"
+
+EVENTS_BY_CATEGORY_SQL = """
+SELECT event_id, user_email, subject, start_date, end_date, is_deleted FROM calendar_event
+WHERE event_id IN (SELECT l.event_id FROM calendar_event_calendar_category l JOIN calendar_category c USING (category_id)
+                   WHERE lower(rtrim(c.name, ' ')) = '[activity] meetings')
+"""
+
+GET_EVENTS_SQL = """
+SELECT event_id, user_email, user_name, subject, description, start_date, end_date, last_modified, is_deleted
+FROM calendar_event
+WHERE start_date >= TIMESTAMP '2026-01-01' AND end_date <= TIMESTAMP '2026-01-31'
+  AND lower(user_email) = 'planning.board@corp.example.com'
+ORDER BY start_date, event_id
+"""
+
+EVENTS_MATCHING_SQL = """
+SELECT event_id, user_email, CASE WHEN starts_with(event_id, 'AAMkAGQ') THEN 'prefix' ELSE 'owner' END AS match_kind
+FROM calendar_event WHERE starts_with(event_id, 'AAMkAGQ') OR user_email = 'Planning.Board@corp.example.com'
+"""
+
+FIRST_EVENT_DATES_SQL = """
+SELECT DISTINCT CAST(start_date AS DATE) AS start_day FROM calendar_event
+WHERE start_date >= TIMESTAMP '2025-10-01 00:00:00' AND end_date <= TIMESTAMP '2025-12-31 23:59:59'
+ORDER BY start_day LIMIT 5
+"""
+
+EVENTS_BY_START_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, event_id) AS BIGINT) AS rank, event_id, start_date
+FROM calendar_event
+"""
+
+UPCOMING_PER_USER_SQL = """
+SELECT user_email, CAST(rank AS INT) AS rank, event_id,
+       CASE WHEN subject IS NULL OR subject = '' THEN 'No Subject' ELSE subject END AS subject, start_date, end_date
+FROM (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY start_date, event_id) AS rank
+      FROM calendar_event
+      WHERE NOT is_deleted AND start_date < TIMESTAMP '2026-01-19 07:00:00' AND end_date > TIMESTAMP '2026-01-12 07:00:00')
+WHERE rank <= 5
+"""
+
+TO_CALENDAR_DATE_SQL = """
+SELECT event_id, CAST(start_date AS DATE) AS start_day, CAST(end_date AS DATE) AS end_day FROM calendar_event
+"""

@@ -101,3 +101,53 @@ def format_window(windows: DataFrame) -> DataFrame:
 def overlaps_window(start: str = "start_date", end: str = "end_date") -> Column:
     """An event overlaps its mailbox's window (start < window end, end > window start)."""
     return (F.col(start) < F.col("window_end")) & (F.col(end) > F.col("window_start"))
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test these operators ---
+
+def zone_ctes(first_day: dt.date, last_day: dt.date, default_tz: str = "UTC") -> str:
+    """Mailboxes, their zones and their UTC windows; builds on LANDED_CTES."""
+    after = last_day + dt.timedelta(days=1)
+    return f"""
+  mailboxes AS (
+    SELECT mail, id, coalesce(displayName, 'No Name') AS display_name,
+           coalesce(displayName, 'No Name') || ' (' || mail || ')' AS label
+    FROM scanned_users WHERE mail IS NOT NULL AND mail <> ''
+    QUALIFY row_number() OVER (PARTITION BY mail ORDER BY listing_id, page_no, pos) = 1),
+  current_zone AS (
+    SELECT user_email, timeZone AS time_zone FROM mailbox_settings
+    QUALIFY row_number() OVER (PARTITION BY user_email ORDER BY fetched_at DESC, timeZone DESC NULLS LAST) = 1),
+  zones AS (
+    SELECT other AS windows_zone, split_part(type, ' ', 1) AS iana FROM zone_map WHERE territory = '001'
+    QUALIFY row_number() OVER (PARTITION BY other ORDER BY pos) = 1),
+  resolved AS (
+    SELECT m.mail AS user_email, s.time_zone AS windows_zone,
+           CASE WHEN s.time_zone = 'W. Europe Standard Time' THEN 'Europe/Amsterdam'
+                ELSE coalesce(z.iana, '{default_tz}') END AS iana
+    FROM mailboxes m LEFT JOIN current_zone s ON s.user_email = m.mail
+    LEFT JOIN zones z ON z.windows_zone = s.time_zone),
+  windows AS (
+    SELECT user_email, iana,
+           timezone('UTC', timezone(iana, TIMESTAMP '{first_day} 00:00:00')) AS window_start,
+           timezone('UTC', timezone(iana, TIMESTAMP '{after} 00:00:00')) AS window_end
+    FROM resolved)"""
+
+
+def _with_zones(first_day: dt.date, last_day: dt.date, select: str) -> str:
+    from timeledger.sources.landed import LANDED_CTES
+    return f"WITH {LANDED_CTES}, {zone_ctes(first_day, last_day)} {select}"
+
+
+_SYNC_DAYS = (dt.date(2025, 10, 14), dt.date(2026, 4, 12))
+
+USERS_WITH_MAIL_SQL = _with_zones(*_SYNC_DAYS, "SELECT * FROM mailboxes")
+RESOLVE_USER_TIMEZONE_SQL = _with_zones(*_SYNC_DAYS, "SELECT * FROM resolved")
+USER_UTC_WINDOW_SQL = _with_zones(*_SYNC_DAYS, "SELECT * FROM windows")
+FORMAT_TIMES_SQL = _with_zones(*_SYNC_DAYS, """
+SELECT user_email, strftime(window_start, '%Y-%m-%dT%H:%M:%S.000Z') AS start_text,
+       strftime(window_end, '%Y-%m-%dT%H:%M:%S.000Z') AS end_text FROM windows""")
+CALENDAR_VIEW_SQL = _with_zones(dt.date(2026, 1, 15), dt.date(2026, 1, 15), """
+SELECT e.user_email, e.event_id, e.start_date, e.end_date, w.window_start, w.window_end
+FROM calendar_event e JOIN windows w ON e.user_email = w.user_email
+WHERE e.start_date < w.window_end AND e.end_date > w.window_start
+ORDER BY e.user_email, e.start_date, e.event_id""")

@@ -29,8 +29,12 @@ from timeledger.operators.distribute import with_row_numbers
 
 OVERVIEW_COLUMNS = ["user_email", "user_name", "event_date", "project_name", "activity_name",
                     "total_minutes", "total_hours"]
-OVERVIEW_ORDER = [F.col(c).asc_nulls_first() for c in
-                  ("user_email", "event_date", "project_name", "activity_name", "user_name")]
+OVERVIEW_SORT_KEYS = ("user_email", "event_date", "project_name", "activity_name", "user_name")
+
+
+def overview_sort() -> list:
+    """Report order: each key ascending, nulls first."""
+    return [F.col(c).asc_nulls_first() for c in OVERVIEW_SORT_KEYS]
 
 
 def live_events(events: DataFrame) -> DataFrame:
@@ -87,12 +91,12 @@ def day_overview(events: DataFrame, categories: DataFrame, links: DataFrame, rep
     grouped = fanned.groupBy("user_email", "user_name", "event_date", "project_name", "activity_name").agg(
         F.sum("minutes").cast("long").alias("total_minutes"))
     result = grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).select(*OVERVIEW_COLUMNS)
-    return result.orderBy(*OVERVIEW_ORDER) if ordered else result
+    return result.orderBy(*overview_sort()) if ordered else result
 
 
 def overview_order(overview: DataFrame) -> DataFrame:
     """1-based position of each overview row in the report order (binary strings, nulls first)."""
-    numbered = with_row_numbers(overview, OVERVIEW_ORDER, "rank")
+    numbered = with_row_numbers(overview, overview_sort(), "rank")
     return numbered.select("rank", "user_email", "user_name", "event_date", "project_name", "activity_name")
 
 
@@ -190,3 +194,117 @@ def event_counts(events: DataFrame, month_lo: dt.datetime, month_hi: dt.datetime
         F.count_distinct("user_email").alias("mailboxes"),
         F.count_if(TM.in_range("start_date", month_lo, month_hi)).alias("in_january"),
     )
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test these reports ---
+
+_PAV_SQL = """
+  links AS (SELECT DISTINCT event_id, category_id FROM calendar_event_calendar_category),
+  tagged AS (
+    SELECT l.event_id, c.name,
+           CAST(contains(upper(c.name), '[PROJECT]') AS INT) AS p,
+           CAST(contains(upper(c.name), '[ACTIVITY]') AS INT) AS a
+    FROM links l JOIN calendar_category c USING (category_id)),
+  projects AS (SELECT event_id, name AS project_name FROM tagged WHERE p = 1),
+  activities AS (SELECT event_id, name AS activity_name FROM tagged WHERE a = 1)"""
+
+DAY_OVERVIEW_SQL = f"""
+WITH {_PAV_SQL},
+  live AS (
+    SELECT event_id, user_email, user_name,
+           CAST(timezone('Europe/Amsterdam', timezone('UTC', start_date)) AS DATE) AS event_date,
+           date_diff('minute', start_date, end_date) AS minutes
+    FROM calendar_event WHERE NOT is_deleted),
+  g AS (
+    SELECT user_email, user_name, event_date, project_name, activity_name,
+           CAST(sum(minutes) AS BIGINT) AS total_minutes
+    FROM live JOIN projects USING (event_id) LEFT JOIN activities USING (event_id)
+    GROUP BY ALL)
+SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g
+ORDER BY user_email, event_date, project_name NULLS FIRST, activity_name NULLS FIRST, user_name NULLS FIRST
+"""
+
+OVERVIEW_ORDER_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY user_email NULLS FIRST, event_date NULLS FIRST,
+         project_name NULLS FIRST, activity_name NULLS FIRST, user_name NULLS FIRST) AS BIGINT) AS rank,
+       user_email, user_name, event_date, project_name, activity_name
+FROM ({DAY_OVERVIEW_SQL})
+"""
+
+EVENT_PROJECT_ACTIVITY_SQL = f"""
+WITH {_PAV_SQL}
+SELECT e.event_id, project_name, activity_name
+FROM calendar_event e LEFT JOIN projects USING (event_id) LEFT JOIN activities USING (event_id)
+WHERE NOT e.is_deleted
+"""
+
+EVENT_MINUTES_SQL = """
+SELECT event_id, date_diff('minute', start_date, end_date) AS minutes FROM calendar_event WHERE NOT is_deleted
+"""
+
+_NAMES_SQL = """
+  names AS (
+    SELECT l.event_id, string_agg(c.name, ', ' ORDER BY c.name) AS names, to_json(list({'name': c.name} ORDER BY c.name)) AS names_json
+    FROM (SELECT DISTINCT event_id, category_id FROM calendar_event_calendar_category) l
+    JOIN calendar_category c USING (category_id) GROUP BY l.event_id)"""
+
+YEAR_EVENTS_WITH_CATEGORIES_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT e.*, n.names AS categories FROM calendar_event e LEFT JOIN names n USING (event_id)
+WHERE e.start_date >= TIMESTAMP '2025-01-01' AND e.start_date < TIMESTAMP '2026-01-01'
+"""
+
+DAY_AGENDA_JSON_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT e.event_id, e.user_email, e.user_name, e.subject,
+       timezone('Europe/Amsterdam', timezone('UTC', e.start_date)) AS start_local,
+       timezone('Europe/Amsterdam', timezone('UTC', e.end_date)) AS end_local,
+       e.description, e.last_modified, e.is_deleted, e.created_at, e.updated_at,
+       CAST(n.names_json AS VARCHAR) AS categories
+FROM calendar_event e LEFT JOIN names n USING (event_id)
+WHERE NOT e.is_deleted AND e.start_date >= TIMESTAMP '2026-01-15' AND e.start_date < TIMESTAMP '2026-01-16'
+ORDER BY e.start_date, e.event_id
+"""
+
+EVENT_LISTING_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT e.event_id, e.user_email, e.subject, e.start_date, e.end_date, e.is_deleted,
+       coalesce(n.names, 'No categories') AS category_text
+FROM calendar_event e LEFT JOIN names n USING (event_id)
+WHERE e.start_date >= TIMESTAMP '2026-01-15' AND e.end_date <= TIMESTAMP '2026-01-16'
+ORDER BY e.start_date, e.event_id
+"""
+
+EVENT_LISTING_DIAGNOSTIC_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT e.event_id, strftime(e.start_date, '%Y-%m-%d %H:%M') AS start_utc_text,
+       strftime(e.end_date, '%Y-%m-%d %H:%M') AS end_utc_text,
+       strftime(timezone('Europe/Amsterdam', timezone('UTC', e.start_date)), '%Y-%m-%d %H:%M') AS start_local_text,
+       CASE WHEN e.description = '' THEN '' ELSE substr(e.description, 1, 100) || '...' END AS preview,
+       coalesce(n.names, 'None') AS category_text
+FROM calendar_event e LEFT JOIN names n USING (event_id)
+WHERE e.start_date >= TIMESTAMP '2026-01-15' AND e.end_date <= TIMESTAMP '2026-01-16'
+ORDER BY e.start_date, e.event_id
+"""
+
+TEXT_LABELS_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT e.event_id, coalesce(n.names, 'No categories') AS category_text,
+       coalesce(e.user_name, '') || ' (' || e.user_email || ')' AS owner_label,
+       CASE WHEN e.description = '' THEN '' ELSE substr(e.description, 1, 100) || '...' END AS preview
+FROM calendar_event e LEFT JOIN names n USING (event_id)
+"""
+
+RECENT_EVENTS_TOP5_SQL = f"""
+WITH {_NAMES_SQL},
+  top AS (SELECT event_id, subject, created_at FROM calendar_event ORDER BY created_at DESC, event_id LIMIT 5)
+SELECT t.event_id, t.subject, t.created_at, n.names AS categories
+FROM top t LEFT JOIN names n USING (event_id) ORDER BY t.created_at DESC, t.event_id
+"""
+
+EVENT_COUNTS_SQL = """
+SELECT count(*) AS total, count(*) FILTER (WHERE NOT is_deleted) AS live, count(*) FILTER (WHERE is_deleted) AS deleted,
+       count(DISTINCT user_email) AS mailboxes,
+       count(*) FILTER (WHERE start_date >= TIMESTAMP '2026-01-01' AND start_date < TIMESTAMP '2026-02-01') AS in_january
+FROM calendar_event
+"""

@@ -112,3 +112,115 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
     finally:
         batch.unpersist()
     return store.read(version)
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test the merges ---
+
+_TS = "TIMESTAMP '2026-01-12 07:00:00'"
+
+
+def merge_ctes(batch: str) -> str:
+    """Staging, category merge, wanted links, merged events and links for the batch CTE ``batch``."""
+    return f"""
+  listed AS (
+    SELECT event_id, fetch_seq, user_email, page_no, pos,
+           CAST(unnest(range(len(categories))) AS INT) AS list_pos, unnest(categories) AS name FROM {batch}),
+  staged AS (
+    SELECT event_id, lower(rtrim(name, ' ')) AS name_key, name, fetch_seq, user_email, page_no, pos, list_pos
+    FROM listed WHERE name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id, lower(rtrim(name, ' ')) ORDER BY list_pos) = 1),
+  staged_names AS (
+    SELECT name_key, name FROM staged
+    QUALIFY row_number() OVER (PARTITION BY name_key ORDER BY fetch_seq, user_email, page_no, pos, list_pos) = 1),
+  new_names AS (
+    SELECT * FROM staged_names WHERE name_key NOT IN (SELECT lower(rtrim(name, ' ')) FROM calendar_category)),
+  merged_categories AS (
+    SELECT category_id, name, created_at, updated_at, false AS is_new FROM calendar_category
+    UNION ALL
+    SELECT (SELECT coalesce(max(category_id), 0) FROM calendar_category) + row_number() OVER (ORDER BY name_key),
+           name, {_TS}, {_TS}, true FROM new_names),
+  upserted AS (
+    SELECT category_id, name, CAST(contains(upper(name), '[PROJECT]') AS INT) AS is_project,
+           CAST(contains(upper(name), '[ACTIVITY]') AS INT) AS is_activity, created_at, updated_at, is_new
+    FROM merged_categories),
+  wanted AS (
+    SELECT DISTINCT s.event_id, u.category_id FROM staged s JOIN upserted u ON lower(rtrim(u.name, ' ')) = s.name_key),
+  pruned AS (
+    SELECT l.* FROM calendar_event_calendar_category l
+    WHERE l.event_id NOT IN (SELECT event_id FROM {batch})
+       OR EXISTS (SELECT 1 FROM wanted w WHERE w.event_id = l.event_id AND w.category_id = l.category_id)),
+  inserted AS (
+    SELECT * FROM calendar_event_calendar_category
+    UNION ALL
+    SELECT w.event_id, w.category_id, {_TS}, {_TS} FROM wanted w
+    WHERE NOT EXISTS (SELECT 1 FROM calendar_event_calendar_category l
+                      WHERE l.event_id = w.event_id AND l.category_id = w.category_id)),
+  relinked AS (
+    SELECT DISTINCT * FROM (
+      SELECT * FROM pruned
+      UNION ALL
+      SELECT w.event_id, w.category_id, {_TS}, {_TS} FROM wanted w
+      WHERE NOT EXISTS (SELECT 1 FROM pruned l WHERE l.event_id = w.event_id AND l.category_id = w.category_id))),
+  merged_events AS (
+    SELECT coalesce(b.event_id, o.event_id) AS event_id,
+           CASE WHEN b.event_id IS NULL THEN o.user_email ELSE b.user_email END AS user_email,
+           CASE WHEN b.event_id IS NULL THEN o.user_name ELSE b.user_name END AS user_name,
+           CASE WHEN b.event_id IS NULL THEN o.subject ELSE b.subject END AS subject,
+           CASE WHEN b.event_id IS NULL THEN o.description ELSE b.description END AS description,
+           CASE WHEN b.event_id IS NULL THEN o.start_date ELSE b.start_date END AS start_date,
+           CASE WHEN b.event_id IS NULL THEN o.end_date ELSE b.end_date END AS end_date,
+           CASE WHEN b.event_id IS NULL THEN o.last_modified ELSE b.last_modified END AS last_modified,
+           CASE WHEN b.event_id IS NULL THEN o.is_deleted ELSE false END AS is_deleted,
+           CASE WHEN b.event_id IS NULL THEN o.created_at ELSE coalesce(o.created_at, {_TS}) END AS created_at,
+           CASE WHEN b.event_id IS NULL THEN o.updated_at ELSE {_TS} END AS updated_at
+    FROM calendar_event o FULL OUTER JOIN {batch} b ON o.event_id = b.event_id)"""
+
+
+def _landed_merge(select: str) -> str:
+    from timeledger.operators.ingest import ingest_ctes
+    from timeledger.sources.landed import LANDED_CTES
+    return f"WITH {LANDED_CTES}, {ingest_ctes()}, {merge_ctes('winners')} {select}"
+
+
+def _synced_merge(select: str) -> str:
+    from timeledger.operators.ingest import ingest_ctes
+    from timeledger.operators.timezones import _SYNC_DAYS, zone_ctes
+    from timeledger.sources.landed import LANDED_CTES
+    windowed = """
+  windowed AS (
+    SELECT v.* FROM valid v JOIN windows w ON v.user_email = w.user_email
+    WHERE v.start_date < w.window_end AND v.end_date > w.window_start),"""
+    return (f"WITH {LANDED_CTES}, {zone_ctes(*_SYNC_DAYS)}, {ingest_ctes('windowed', windowed)}, "
+            f"{merge_ctes('winners')} {select}")
+
+
+_UPSERTED_COLUMNS = "category_id, name, is_project, is_activity, created_at, updated_at"
+
+STAGE_EVENT_CATEGORIES_SQL = _landed_merge("SELECT event_id, name_key, name FROM staged")
+DISTINCT_STAGED_NAMES_SQL = _landed_merge("SELECT name_key, name FROM staged_names")
+UPSERT_CATEGORIES_SQL = _landed_merge(f"SELECT {_UPSERTED_COLUMNS} FROM upserted")
+GET_OR_CREATE_CATEGORIES_SQL = _landed_merge("""
+SELECT u.category_id, u.name FROM staged_names s JOIN upserted u ON lower(rtrim(u.name, ' ')) = s.name_key
+ORDER BY u.name""")
+CATEGORIES_UNION_SQL = _landed_merge("SELECT category_id, name, is_new FROM upserted ORDER BY name")
+PRUNE_EVENT_LINKS_SQL = _landed_merge("SELECT * FROM pruned")
+INSERT_EVENT_LINKS_SQL = _landed_merge("SELECT * FROM inserted")
+LINK_EVENT_CATEGORIES_SQL = _landed_merge("SELECT * FROM relinked")
+UPSERT_EVENTS_SQL = _landed_merge("SELECT * FROM merged_events")
+
+SYNC_CALENDAR_SQL = _synced_merge("SELECT * FROM merged_events")
+SYNC_CALENDAR_CATEGORIES_SQL = _synced_merge(f"SELECT {_UPSERTED_COLUMNS} FROM upserted")
+SYNC_CALENDAR_LINKS_SQL = _synced_merge("SELECT * FROM relinked")
+
+
+def _day_overview_after_sync() -> str:
+    from timeledger.plans.reports import DAY_OVERVIEW_SQL
+    # The later CTEs shadow the stored tables, so the overview reads the synced state.
+    return _synced_merge(f"""
+  , calendar_event AS (SELECT * FROM merged_events),
+  calendar_category AS (SELECT category_id, name, created_at, updated_at FROM upserted),
+  calendar_event_calendar_category AS (SELECT * FROM relinked)
+SELECT * FROM ({DAY_OVERVIEW_SQL})""")
+
+
+DAY_OVERVIEW_AFTER_SYNC_SQL = _day_overview_after_sync()

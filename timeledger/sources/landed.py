@@ -146,3 +146,50 @@ def complete_fetches(event_pages: DataFrame) -> DataFrame:
     )
     # Pages are unique per fetch, so k pages at or below page k means none is missing.
     return landed.where(F.col("n_pages") == F.col("last_page")).select(*FETCH_KEY)
+
+
+# --- reference SQL (DuckDB, over views named as the tables) used to test these scans ---
+
+# Common table expressions: page failures, failed and kept fetches, raw events,
+# counted directory pages and their users.
+LANDED_CTES = """
+  page_flags AS (
+    SELECT *, CASE WHEN responses IS NULL OR len(responses) = 0 THEN 'empty_envelope'
+                   WHEN responses[1].status IS NULL OR responses[1].status <> 200
+                   THEN 'status_' || CAST(responses[1].status AS VARCHAR) END AS failure
+    FROM event_pages),
+  failed AS (
+    SELECT user_email, fetch_seq, min(page_no) FILTER (WHERE failure IS NOT NULL) AS first_bad_page,
+           arg_min(failure, page_no) FILTER (WHERE failure IS NOT NULL) AS reason, count(*) AS pages
+    FROM page_flags GROUP BY user_email, fetch_seq
+    HAVING min(page_no) FILTER (WHERE failure IS NOT NULL) IS NOT NULL),
+  kept AS (
+    SELECT DISTINCT ON (user_email, fetch_seq, page_no) p.* FROM event_pages p
+    WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.user_email = p.user_email AND f.fetch_seq = p.fetch_seq)),
+  raw_events AS (
+    SELECT user_email, fetch_seq, fetched_at, page_no, CAST(unnest(range(len(v))) AS INT) AS pos, unnest(v) AS raw
+    FROM (SELECT *, responses[1].body.value AS v FROM kept) WHERE v IS NOT NULL),
+  dir_flags AS (
+    SELECT listing_id, min(page_no) FILTER (WHERE status <> 200) AS first_bad FROM directory_pages GROUP BY listing_id),
+  dir_pages AS (
+    SELECT DISTINCT ON (listing_id, page_no) d.* FROM directory_pages d JOIN dir_flags f USING (listing_id)
+    WHERE d.status = 200 AND (f.first_bad IS NULL OR d.page_no < f.first_bad)),
+  scanned_users AS (
+    SELECT listing_id, page_no, pos, u.id AS id, u.displayName AS displayName, u.mail AS mail,
+           u.userPrincipalName AS userPrincipalName
+    FROM (SELECT listing_id, page_no, CAST(unnest(range(len(value))) AS INT) AS pos, unnest(value) AS u
+          FROM dir_pages WHERE value IS NOT NULL))"""
+
+SCAN_USERS_SQL = f"WITH {LANDED_CTES} SELECT * FROM scanned_users"
+
+FAILED_FETCHES_SQL = f"WITH {LANDED_CTES} SELECT * FROM failed"
+
+SCAN_MAILBOX_SETTINGS_SQL = """
+SELECT user_email, timeZone AS time_zone FROM mailbox_settings
+QUALIFY row_number() OVER (PARTITION BY user_email ORDER BY fetched_at DESC, timeZone DESC NULLS LAST) = 1
+"""
+
+SCAN_ZONE_MAP_SQL = """
+SELECT other AS windows_zone, split_part(type, ' ', 1) AS iana FROM zone_map WHERE territory = '001'
+QUALIFY row_number() OVER (PARTITION BY other ORDER BY pos) = 1
+"""
