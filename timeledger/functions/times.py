@@ -38,10 +38,19 @@ def parse_service_time(text: Column | str) -> Column:
 
 
 def ntz(value: dt.datetime | dt.date) -> Column:
-    """A literal ``timestamp_ntz``."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
+    """A literal ``timestamp_ntz``.
+
+    Built from text: a Python datetime literal would pass through the
+    process and session zones and shift.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def day_literal(value: dt.date) -> Column:
+    """A literal ``date``, built from text."""
+    return F.lit(value.isoformat()).cast("date")
 
 
 def minute_index(ts: Column | str) -> Column:
@@ -93,9 +102,10 @@ def zone_to_utc(local: Column | str, zone: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), _c(local))
 
 
-def local_midnight_utc(day: Column, zone: Column) -> Column:
+def local_midnight_utc(day: Column | dt.date, zone: Column) -> Column:
     """UTC instant of 00:00 local time in ``zone`` on a date."""
-    return zone_to_utc(day.cast("timestamp_ntz"), zone)
+    midnight = ntz(day) if isinstance(day, dt.date) else day.cast("timestamp_ntz")
+    return zone_to_utc(midnight, zone)
 
 
 def service_text(ts: Column | str) -> Column:

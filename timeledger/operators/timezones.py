@@ -79,8 +79,8 @@ def with_utc_window(zoned: DataFrame, first_day: dt.date, last_day: dt.date) ->
     check_range(first_day, last_day)
     zone = F.col("iana")
     return zoned.withColumns({
-        "window_start": TM.local_midnight_utc(F.lit(first_day), zone),
-        "window_end": TM.local_midnight_utc(F.lit(last_day + dt.timedelta(days=1)), zone),
+        "window_start": TM.local_midnight_utc(first_day, zone),
+        "window_end": TM.local_midnight_utc(last_day + dt.timedelta(days=1), zone),
     })
 
 
