@@ -82,14 +82,12 @@ def valid_zone_map(zone_map: DataFrame) -> DataFrame:
 
 # --- event pages ----------------------------------------------------------------
 
-def _first_response(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_resp", F.get(F.col("responses"), 0))
-
-
 def _page_failure(pages: DataFrame) -> Column:
     """Why a page fails, or null: an empty envelope or a non-200 status."""
+    # get() rather than [0]: Spark may evaluate the status ahead of the
+    # emptiness check, and [0] fails on an empty list.
     empty = F.col("responses").isNull() | (F.size("responses") == 0)
-    status = F.col("responses")[0]["status"]
+    status = F.get(F.col("responses"), 0)["status"]
     return (F.when(empty, F.lit("empty_envelope"))
             .when(status.isNull() | (status != 200), F.concat(F.lit("status_"), status.cast("string"))))
 
@@ -122,7 +120,7 @@ def scan_event_pages(event_pages: DataFrame) -> DataFrame:
     pages = kept_pages(event_pages)
     return pages.select(
         *PAGE_KEY[:2], "fetched_at", "page_no",
-        F.posexplode(F.col("responses")[0]["body"]["value"]).alias("pos", "raw"),
+        F.posexplode(F.get(F.col("responses"), 0)["body"]["value"]).alias("pos", "raw"),
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -133,7 +131,7 @@ def complete_fetches(event_pages: DataFrame) -> DataFrame:
     Columns: user_email, fetch_seq.
     """
     pages = kept_pages(event_pages).select(
-        *PAGE_KEY, F.size(F.col("responses")[0]["body"]["value"]).alias("n_events")
+        *PAGE_KEY, F.size(F.get(F.col("responses"), 0)["body"]["value"]).alias("n_events")
     )
     # One row per fetch; small next to the pages it is joined back to.
     ends = pages.groupBy(*FETCH_KEY).agg(
