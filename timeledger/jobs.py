@@ -403,11 +403,12 @@ def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Place the stored tables in a new folder, create the catalog tables over
     them (twice, to show creation is idempotent) and count their rows."""
     location = fresh_folder(spark, "catalog")
+    database = "timeledger_" + location.rsplit("-", 1)[-1]
     ST.write_tables(read_stored(spark, folder), location)
-    ST.drop_tables(spark)
-    ST.create_tables(spark, location)
-    ST.create_tables(spark, location)
-    counts = ST.table_row_counts(spark).collect()
+    ST.create_database(spark, database, location)
+    ST.create_tables(spark, location, database)
+    ST.create_tables(spark, location, database)
+    counts = ST.table_row_counts(spark, database).collect()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

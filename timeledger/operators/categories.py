@@ -28,8 +28,12 @@ def classify_categories(categories: DataFrame) -> DataFrame:
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
-    """One (event_id, category_id) per link, however often it is repeated."""
-    return links.select("event_id", "category_id").distinct()
+    """One (event_id, category_id) per link, however often it is repeated.
+
+    Partitioned by event_id: the de-duplication needs no shuffle of its own,
+    and the joins to events on event_id reuse this partitioning.
+    """
+    return links.select("event_id", "category_id").repartition("event_id").distinct()
 
 
 def event_categories(links: DataFrame, categories: DataFrame) -> DataFrame:

@@ -114,27 +114,40 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def create_tables(spark: SparkSession, location: str) -> None:
-    """Create the three stored tables in the session catalog when absent.
+def _qualified(name: str, database: str | None) -> str:
+    return f"`{database}`.`{name}`" if database else f"`{name}`"
+
+
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """A catalog namespace of its own, so temp views and other runs cannot shadow its tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
+def create_tables(spark: SparkSession, location: str, database: str | None = None) -> None:
+    """Create the three stored tables in the catalog when absent.
 
     Each table lives at ``<location>/<name>``; creating again leaves existing
     tables and their rows untouched.
     """
     for name in S.STORED_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(S.STORED_SCHEMAS[name])}) "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(name, database)} ({_ddl(S.STORED_SCHEMAS[name])}) "
                   f"USING parquet LOCATION '{location.rstrip('/')}/{name}'")
 
 
-def drop_tables(spark: SparkSession) -> None:
-    """Drop link, category and event tables, in that order; absent ones are skipped."""
+def drop_tables(spark: SparkSession, database: str | None = None) -> None:
+    """Drop link, category and event tables, in that order; absent ones are skipped.
+
+    The tables are external (created with a location), so their files stay.
+    """
     for name in reversed(S.STORED_TABLES):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {_qualified(name, database)}")
 
 
-def table_row_counts(spark: SparkSession) -> DataFrame:
+def table_row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
     """One row per stored table that exists: table_name, row_count."""
-    existing = {t.name.lower() for t in spark.catalog.listTables()}
-    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+    existing = {t.name.lower() for t in spark.catalog.listTables(database) if not t.isTemporary}
+    parts = [spark.table(_qualified(n, database)).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias("table_name"), "row_count")
              for n in S.STORED_TABLES if n in existing]
     out = parts[0]
     for p in parts[1:]:
