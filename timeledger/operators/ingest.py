@@ -97,13 +97,25 @@ INGEST_COLUMNS = ["event_id", "user_email", "fetch_seq", "page_no", "pos", "user
                   "description", "start_date", "end_date", "last_modified", "is_deleted", "categories"]
 
 
+def checked_events(event_pages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every raw event of the kept fetches, normalised, with its reject reason (or null)."""
+    return with_reject_reason(normalize_events(scan_event_pages(event_pages), as_of))
+
+
+def split_checked(checked: DataFrame) -> IngestResult:
+    """Valid rows and quarantine rows of checked events."""
+    valid = checked.where(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS)
+    quarantine = checked.where(F.col("reject_reason").isNotNull()).select(*RAW_KEY, "event_id", "reject_reason")
+    return IngestResult(valid, quarantine)
+
+
 def ingest_event_pages(event_pages: DataFrame, as_of: dt.datetime) -> IngestResult:
     """Unwrap kept fetches, normalise and validate every raw event.
 
     ``valid`` plus ``quarantine`` covers every raw event of the kept fetches
     exactly once.
     """
-    checked = with_reject_reason(normalize_events(scan_event_pages(event_pages), as_of))
+    checked = checked_events(event_pages, as_of)
     valid = checked.where(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS)
     quarantine = checked.where(F.col("reject_reason").isNotNull()).select(*RAW_KEY, "event_id", "reject_reason")
     return IngestResult(valid, quarantine)

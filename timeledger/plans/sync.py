@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from timeledger.operators import categories as C
 from timeledger.operators.events import upsert_events
-from timeledger.operators.ingest import RAW_KEY, ingest_event_pages, last_arrival_events
+from timeledger.operators.ingest import (
+    RAW_KEY, checked_events, ingest_event_pages, last_arrival_events, split_checked,
+)
 from timeledger.operators.links import link_event_categories
 from timeledger.operators.timezones import (
     check_range, overlaps_window, resolve_user_timezone, sync_window, user_utc_window,
@@ -102,15 +104,21 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
     latest = store.latest()
     stored = read_stored(spark, stored_folder) if latest is None else store.read(latest)
     landed = read_landed_inputs(spark, landing_folder)
-    result = plan_sync(landed, stored, settings, first_day, last_day)
+    windows = mailbox_windows(landed, settings, first_day, last_day)
     version = 1 if latest is None else latest + 1
-    # The batch feeds all three tables; persist it so the three writes reuse it.
-    batch = result.batch.persist()
+    # Checked events feed the batch and the quarantine, and the batch feeds
+    # all three tables: each is kept once instead of being recomputed.
+    checked = checked_events(landed.event_pages, settings.as_of).persist()
     try:
-        tables = merge_batch(stored, batch, settings.as_of)
-        store.write(version, tables, {"quarantine": result.quarantine.select(*RAW_KEY, "event_id", "reject_reason")})
+        ingested = split_checked(checked)
+        batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()
+        try:
+            tables = merge_batch(stored, batch, settings.as_of)
+            store.write(version, tables, {"quarantine": ingested.quarantine})
+        finally:
+            batch.unpersist()
     finally:
-        batch.unpersist()
+        checked.unpersist()
     return store.read(version)
 
 

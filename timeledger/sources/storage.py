@@ -34,12 +34,13 @@ def write_event_table(events: DataFrame, path: str) -> None:
     """Write the event table laid out by the month of its start.
 
     A date lookup then reads only its months (the caller adds the month
-    predicate; Catalyst does not derive it from a start_date range). Rows
-    are range-partitioned on (month, id), so a busy month is spread over
-    several writers while each writer still touches few months.
+    predicate; Catalyst does not derive it from a start_date range). The
+    rows are written from the partitioning they arrive in (after a merge,
+    by event_id): no extra shuffle, and a busy month is spread over all
+    writers. Each writer sorts its rows by month and writes one file per
+    month it holds.
     """
     (events.select(*S.EVENT_COLUMNS, TM.month_key("start_date").alias(LAYOUT_COLUMN))
-     .repartitionByRange(LAYOUT_COLUMN, "event_id")
      .write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path))
 
 
