@@ -13,6 +13,8 @@ from tests.oracle import assert_same, duck
 # (job, reference SQL, ordered output)
 CASES = {
     "day_overview": (jobs.day_overview, reports.DAY_OVERVIEW_SQL, True),
+    "weekly_project_hours": (jobs.weekly_project_hours, reports.WEEKLY_PROJECT_HOURS_SQL, True),
+    "unassigned_time": (jobs.unassigned_time, reports.UNASSIGNED_TIME_SQL, True),
     "overview_order": (jobs.overview_order, reports.OVERVIEW_ORDER_SQL, True),
     "event_project_activity": (jobs.event_project_activity, reports.EVENT_PROJECT_ACTIVITY_SQL, False),
     "event_minutes": (jobs.event_minutes, reports.EVENT_MINUTES_SQL, False),

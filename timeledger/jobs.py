@@ -44,6 +44,16 @@ def day_overview(spark: SparkSession, folder: str, settings: RunSettings = DEFAU
     return R.day_overview(t.events, t.categories, t.links, settings.report_tz)
 
 
+def weekly_project_hours(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    t = read_stored(spark, folder)
+    return R.weekly_project_hours(t.events, t.categories, t.links, settings.report_tz)
+
+
+def unassigned_time(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    t = read_stored(spark, folder)
+    return R.unassigned_time(t.events, t.categories, t.links, settings.report_tz)
+
+
 def overview_order(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     t = read_stored(spark, folder)
     return R.overview_order(R.day_overview(t.events, t.categories, t.links, settings.report_tz, ordered=False))

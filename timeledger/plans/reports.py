@@ -94,6 +94,48 @@ def day_overview(events: DataFrame, categories: DataFrame, links: DataFrame, rep
     return result.orderBy(*overview_sort()) if ordered else result
 
 
+def _local_day(ts: str, report_tz: str):
+    return TM.utc_to_zone(ts, report_tz).cast("date")
+
+
+def weekly_project_hours(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str) -> DataFrame:
+    """Timesheet roll-up: minutes and quarter hours per mailbox, local week and project.
+
+    Unlike the day overview, an event counts once per project whatever its
+    activities and organiser, so a project's week is the time booked on it.
+    The week starts on Monday of the local start day. Columns: user_email,
+    week_start, project_name, events, total_minutes, total_hours.
+    """
+    projects, _ = _projects_and_activities(links, categories)
+    day = _local_day("start_date", report_tz)
+    live = live_events(events).select(
+        "event_id", "user_email",
+        F.date_sub(day, (F.dayofweek(day) + 5) % 7).alias("week_start"),
+        TM.minute_boundaries("start_date", "end_date").alias("minutes"),
+    )
+    grouped = live.join(projects, "event_id").groupBy("user_email", "week_start", "project_name").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("minutes").cast("long").alias("total_minutes"))
+    return (grouped.withColumn("total_hours", TM.quarter_hours("total_minutes"))
+            .orderBy("user_email", "week_start", "project_name"))
+
+
+def unassigned_time(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str) -> DataFrame:
+    """Live time the day overview leaves out: events without any project category.
+
+    Per mailbox and local day: events, total_minutes, total_hours, so users
+    can see what still needs a project. Columns: user_email, event_date,
+    events, total_minutes, total_hours.
+    """
+    projects, _ = _projects_and_activities(links, categories)
+    live = live_events(events).select(
+        "event_id", "user_email", _local_day("start_date", report_tz).alias("event_date"),
+        TM.minute_boundaries("start_date", "end_date").alias("minutes"))
+    missing = live.join(projects.select("event_id"), "event_id", "left_anti")
+    grouped = missing.groupBy("user_email", "event_date").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("minutes").cast("long").alias("total_minutes"))
+    return grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).orderBy("user_email", "event_date")
+
+
 def overview_order(overview: DataFrame) -> DataFrame:
     """1-based position of each overview row in the report order (binary strings, nulls first)."""
     numbered = with_row_numbers(overview, overview_sort(), "rank")
@@ -308,3 +350,29 @@ SELECT count(*) AS total, count(*) FILTER (WHERE NOT is_deleted) AS live, count(
        count(*) FILTER (WHERE start_date >= TIMESTAMP '2026-01-01' AND start_date < TIMESTAMP '2026-02-01') AS in_january
 FROM calendar_event
 """
+
+WEEKLY_PROJECT_HOURS_SQL = f"""
+WITH {_PAV_SQL},
+  live AS (
+    SELECT event_id, user_email,
+           CAST(date_trunc('week', CAST(timezone('Europe/Amsterdam', timezone('UTC', start_date)) AS DATE)) AS DATE) AS week_start,
+           date_diff('minute', start_date, end_date) AS minutes
+    FROM calendar_event WHERE NOT is_deleted),
+  g AS (
+    SELECT user_email, week_start, project_name, count(*) AS events, CAST(sum(minutes) AS BIGINT) AS total_minutes
+    FROM live JOIN projects USING (event_id) GROUP BY ALL)
+SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g
+ORDER BY user_email, week_start, project_name
+"""
+
+UNASSIGNED_TIME_SQL = f"""
+WITH {_PAV_SQL},
+  g AS (
+    SELECT user_email, CAST(timezone('Europe/Amsterdam', timezone('UTC', start_date)) AS DATE) AS event_date,
+           count(*) AS events, CAST(sum(date_diff('minute', start_date, end_date)) AS BIGINT) AS total_minutes
+    FROM calendar_event e
+    WHERE NOT is_deleted AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.event_id = e.event_id)
+    GROUP BY ALL)
+SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g
+ORDER BY user_email, event_date
+"""
