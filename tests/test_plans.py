@@ -1,6 +1,5 @@
 """Plan checks: pushed filters, pruned columns, no Python UDFs or Cartesian products."""
 
-import datetime as dt
 import os
 
 import pytest

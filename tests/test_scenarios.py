@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from timeledger.operators import categories as C
 from timeledger.operators import events as E
@@ -201,3 +200,36 @@ def test_unknown_category_gives_no_rows(spark):
     links = links_df(spark, [("e", 1)])
     assert L.events_by_category(ev, cats, links, "nothing").count() == 0
     assert L.events_by_category(ev, cats, links, "[activity] meetings  ", "TEST@example.com").count() == 1
+
+
+def test_sync_can_soft_delete_what_the_latest_fetch_dropped(spark, tmp_path):
+    import os
+    from timeledger.operators.distribute import fresh_folder
+    from timeledger.plans.sync import sync_calendar
+    from timeledger.settings import DEFAULT_RUN
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plain = sync_calendar(spark, folder, folder, fresh_folder(spark, "t-sync"), DEFAULT_RUN)
+    marked = sync_calendar(spark, folder, folder, fresh_folder(spark, "t-sync"), DEFAULT_RUN, detect_deletions=True)
+    from timeledger.plans.sync import deleted_in_latest_fetches, read_landed_inputs
+    from timeledger.sources.tables import read_stored
+    gone = {r["event_id"] for r in deleted_in_latest_fetches(read_landed_inputs(spark, folder),
+                                                             read_stored(spark, folder).events, DEFAULT_RUN).collect()}
+    assert gone
+    before = {r["event_id"]: r["is_deleted"] for r in plain.events.collect()}
+    after = {r["event_id"]: r["is_deleted"] for r in marked.events.collect()}
+    assert all(after[i] for i in gone)
+    assert {i for i in after if after[i] != before[i]} == {i for i in gone if not before[i]}
+
+
+def test_purge_commits_both_tables(spark):
+    from timeledger.operators.distribute import fresh_folder
+    from timeledger.plans.sync import purge_and_commit
+    ev = events_df(spark, [dict(event_id="old", start=dt.datetime(2025, 1, 1), end=dt.datetime(2025, 1, 1, 1),
+                                is_deleted=True),
+                           dict(event_id="new", start=dt.datetime(2025, 8, 1), end=dt.datetime(2025, 8, 1, 1),
+                                is_deleted=True)])
+    t = CalendarTables(ev, categories_df(spark, ["A"]), links_df(spark, [("old", 1), ("new", 1), ("gone", 1)]))
+    out = purge_and_commit(spark, t, fresh_folder(spark, "t-purge"), dt.datetime(2025, 7, 1))
+    assert [r["event_id"] for r in out.events.collect()] == ["new"]
+    assert sorted(r["event_id"] for r in out.links.collect()) == ["gone", "new"]
+    assert out.categories.count() == 1

@@ -18,6 +18,7 @@ from timeledger.functions import times as TM
 from timeledger.operators import categories as C
 from timeledger.operators import events as E
 from timeledger.operators import ingest as I
+from timeledger.operators import links as LK
 from timeledger.operators import lookups as L
 from timeledger.operators import timezones as Z
 from timeledger.operators.audit import integrity_violations as audit_tables
@@ -25,10 +26,12 @@ from timeledger.operators.distribute import fresh_folder
 from timeledger.plans import reports as R
 from timeledger.plans import sync as SY
 from timeledger.plans.sql_views import run_sql
+from timeledger.schemas import EVENT_LOOKUP_COLUMNS
 from timeledger.settings import DEFAULT_RUN, RunSettings, parse_day
 from timeledger.sources import landed as LD
 from timeledger.sources import storage as ST
 from timeledger.sources.tables import read_landed, read_stored
+from timeledger.streaming.continuous import latest_tables, start_continuous_sync
 
 D = dt.datetime
 
@@ -201,21 +204,18 @@ def _links_inputs(spark, folder, settings):
 
 
 def prune_event_links(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    from timeledger.operators.links import prune_event_links as prune
     links, ids, wanted = _links_inputs(spark, folder, settings)
-    return prune(links, ids, wanted)
+    return LK.prune_event_links(links, ids, wanted)
 
 
 def insert_event_links(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    from timeledger.operators.links import insert_event_links as insert
     links, _, wanted = _links_inputs(spark, folder, settings)
-    return insert(links, wanted, settings.as_of)
+    return LK.insert_event_links(links, wanted, settings.as_of)
 
 
 def link_event_categories(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    from timeledger.operators.links import link_event_categories as relink
     links, ids, wanted = _links_inputs(spark, folder, settings)
-    return relink(links, ids, wanted, settings.as_of)
+    return LK.link_event_categories(links, ids, wanted, settings.as_of)
 
 
 # --- directory, zones, windows -------------------------------------------------------------
@@ -309,26 +309,14 @@ def mark_events_deleted(spark: SparkSession, folder: str, settings: RunSettings
 
 
 def purge_events_cascade(spark: SparkSession, folder: str, cutoff: D = D(2025, 7, 1)) -> DataFrame:
-    """Links remaining after the purge; the purged event table is ``purged_tables``'s first item."""
-    t = read_stored(spark, folder)
-    return E.purge_events_cascade(t.events, t.links, cutoff)[1]
+    """Hard-delete old soft-deleted events with their links, commit both tables
+    together as a new version, and return the remaining links."""
+    return SY.purge_and_commit(spark, read_stored(spark, folder), fresh_folder(spark, "purge"), cutoff).links
 
 
 def detect_deleted_events(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    landed = SY.read_landed_inputs(spark, folder)
-    complete = LD.complete_fetches(landed.event_pages)
-    latest = complete.groupBy("user_email").agg(F.max("fetch_seq").alias("fetch_seq"))
-    listed = Z.resolve_user_timezone(landed.directory_pages, landed.mailbox_settings, landed.zone_map,
-                                     settings.default_tz).select("user_email", "iana")
-    zoned = latest.join(listed, "user_email", "left").withColumn(
-        "iana", F.coalesce("iana", F.lit(settings.default_tz)))
-    lo, hi = Z.sync_window(settings.centre, settings.radius_days)
-    windows = Z.with_utc_window(zoned, lo, hi)
-    returned = (LD.scan_event_pages(landed.event_pages)
-                .join(latest, ["user_email", "fetch_seq"], "left_semi")
-                .select("user_email", F.col("raw.id").alias("event_id"))
-                .where(F.col("event_id").isNotNull()))
-    return E.detect_deleted_events(_events(spark, folder), windows, returned)
+    """Live events that the latest complete fetch of their mailbox no longer returns."""
+    return SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), _events(spark, folder), settings)
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +331,6 @@ def live_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_in_range(spark: SparkSession, folder: str, lo: D = D(2026, 1, 15), hi: D = D(2026, 1, 16)) -> DataFrame:
-    from timeledger.schemas import EVENT_LOOKUP_COLUMNS
     return R.events_in_range(_events(spark, folder), lo, hi).select(*EVENT_LOOKUP_COLUMNS).orderBy("start_date", "event_id")
 
 
@@ -454,7 +441,6 @@ def backfill_sync(spark: SparkSession, folder: str, day: str | None = "2026-01-1
 
 def continuous_sync(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Run the streaming sync over the landed event pages until they are consumed."""
-    from timeledger.streaming.continuous import latest_tables, start_continuous_sync
     root = fresh_folder(spark, "stream")
     query = start_continuous_sync(
         spark, folder, SY.read_landed_inputs(spark, folder), read_stored(spark, folder),

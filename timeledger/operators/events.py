@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from timeledger.functions import times as TM
-from timeledger.operators.timezones import overlaps_window
+from timeledger.operators.timezones import DEFAULT_SYNC_DAYS, overlaps_window, zone_ctes
 from timeledger.schemas import EVENT_COLUMNS
+from timeledger.sources.landed import LANDED_CTES
 
 # Columns a batch version overwrites unconditionally.
 PAYLOAD = ["user_email", "user_name", "subject", "description", "start_date", "end_date", "last_modified"]
@@ -93,9 +94,7 @@ WHERE event_id NOT IN (SELECT event_id FROM calendar_event WHERE is_deleted AND
 
 
 def _detect_deleted_events_sql() -> str:
-    from timeledger.operators.timezones import _SYNC_DAYS, zone_ctes
-    from timeledger.sources.landed import LANDED_CTES
-    first, last = _SYNC_DAYS
+    first, last = DEFAULT_SYNC_DAYS
     return f"""
 WITH {LANDED_CTES}, {zone_ctes(first, last)},
   ends AS (

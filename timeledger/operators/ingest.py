@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from timeledger.functions import text as X
 from timeledger.functions import times as TM
-from timeledger.sources.landed import ARRIVAL_ORDER, scan_event_pages
+from timeledger.sources.landed import ARRIVAL_ORDER, LANDED_CTES, scan_event_pages
 
 RAW_KEY = ["user_email", "fetch_seq", "page_no", "pos"]
 
@@ -198,7 +198,6 @@ def ingest_ctes(valid_source: str = "valid", before_winners: str = "") -> str:
 
 
 def _ingest(select: str) -> str:
-    from timeledger.sources.landed import LANDED_CTES
     return f"WITH {LANDED_CTES}, {ingest_ctes()} {select}"
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from timeledger.functions import text as X
 from timeledger.functions import times as TM
-from timeledger.sources.landed import scan_mailbox_settings, scan_users, valid_zone_map
+from timeledger.settings import DEFAULT_RUN
+from timeledger.sources.landed import LANDED_CTES, scan_mailbox_settings, scan_users, valid_zone_map
 
 # Fixed override applied before the zone map: this Windows name is read as
 # Amsterdam time rather than the map's default for it.
@@ -134,16 +135,16 @@ def zone_ctes(first_day: dt.date, last_day: dt.date, default_tz: str = "UTC") ->
 
 
 def _with_zones(first_day: dt.date, last_day: dt.date, select: str) -> str:
-    from timeledger.sources.landed import LANDED_CTES
     return f"WITH {LANDED_CTES}, {zone_ctes(first_day, last_day)} {select}"
 
 
-_SYNC_DAYS = (dt.date(2025, 10, 14), dt.date(2026, 4, 12))
+# First and last local day of the default run's sync window.
+DEFAULT_SYNC_DAYS = sync_window(DEFAULT_RUN.centre, DEFAULT_RUN.radius_days)
 
-USERS_WITH_MAIL_SQL = _with_zones(*_SYNC_DAYS, "SELECT * FROM mailboxes")
-RESOLVE_USER_TIMEZONE_SQL = _with_zones(*_SYNC_DAYS, "SELECT * FROM resolved")
-USER_UTC_WINDOW_SQL = _with_zones(*_SYNC_DAYS, "SELECT * FROM windows")
-FORMAT_TIMES_SQL = _with_zones(*_SYNC_DAYS, """
+USERS_WITH_MAIL_SQL = _with_zones(*DEFAULT_SYNC_DAYS, "SELECT * FROM mailboxes")
+RESOLVE_USER_TIMEZONE_SQL = _with_zones(*DEFAULT_SYNC_DAYS, "SELECT * FROM resolved")
+USER_UTC_WINDOW_SQL = _with_zones(*DEFAULT_SYNC_DAYS, "SELECT * FROM windows")
+FORMAT_TIMES_SQL = _with_zones(*DEFAULT_SYNC_DAYS, """
 SELECT user_email, strftime(window_start, '%Y-%m-%dT%H:%M:%S.000Z') AS start_text,
        strftime(window_end, '%Y-%m-%dT%H:%M:%S.000Z') AS end_text FROM windows""")
 CALENDAR_VIEW_SQL = _with_zones(dt.date(2026, 1, 15), dt.date(2026, 1, 15), """

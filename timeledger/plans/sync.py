@@ -19,15 +19,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from timeledger.operators import categories as C
-from timeledger.operators.events import upsert_events
+from timeledger.operators.events import (
+    detect_deleted_events, mark_events_deleted, purge_events_cascade, upsert_events,
+)
 from timeledger.operators.ingest import (
-    RAW_KEY, checked_events, ingest_event_pages, last_arrival_events, split_checked,
+    checked_events, ingest_ctes, ingest_event_pages, last_arrival_events, split_checked,
 )
 from timeledger.operators.links import link_event_categories
 from timeledger.operators.timezones import (
-    check_range, overlaps_window, resolve_user_timezone, sync_window, user_utc_window,
+    DEFAULT_SYNC_DAYS, check_range, overlaps_window, resolve_user_timezone, sync_window, user_utc_window,
+    with_utc_window, zone_ctes,
 )
+from timeledger.plans.reports import DAY_OVERVIEW_SQL
 from timeledger.settings import RunSettings
+from timeledger.sources.landed import LANDED_CTES, complete_fetches, scan_event_pages
 from timeledger.sources.storage import StateStore
 from timeledger.sources.tables import CalendarTables, read_landed, read_stored
 
@@ -91,14 +96,49 @@ def plan_sync(landed: LandedInputs, stored: CalendarTables, settings: RunSetting
     return SyncResult(merge_batch(stored, batch, settings.as_of), batch, ingested.quarantine)
 
 
+def deleted_in_latest_fetches(landed: LandedInputs, events: DataFrame, settings: RunSettings) -> DataFrame:
+    """Stored live events inside a mailbox's window that its latest complete,
+    successful fetch no longer returns. Columns: event_id, user_email, fetch_seq.
+
+    Mailboxes with only failed or unfinished fetches give no rows. A mailbox
+    that is not listed uses the default zone for its window. Returned ids
+    include events that were rejected by validation.
+    """
+    latest = complete_fetches(landed.event_pages).groupBy("user_email").agg(F.max("fetch_seq").alias("fetch_seq"))
+    listed = resolve_user_timezone(landed.directory_pages, landed.mailbox_settings, landed.zone_map,
+                                   settings.default_tz).select("user_email", "iana")
+    zoned = latest.join(listed, "user_email", "left").withColumn(
+        "iana", F.coalesce("iana", F.lit(settings.default_tz)))
+    lo, hi = sync_window(settings.centre, settings.radius_days)
+    windows = with_utc_window(zoned, lo, hi)
+    returned = (scan_event_pages(landed.event_pages)
+                .join(latest, ["user_email", "fetch_seq"], "left_semi")
+                .select("user_email", F.col("raw.id").alias("event_id"))
+                .where(F.col("event_id").isNotNull()))
+    return detect_deleted_events(events, windows, returned)
+
+
+def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: str,
+                     cutoff: dt.datetime) -> CalendarTables:
+    """Remove soft-deleted events that ended before ``cutoff`` and their links;
+    commit events, categories (unchanged) and links together as the next version."""
+    store = StateStore(spark, state_root)
+    events, links = purge_events_cascade(stored.events, stored.links, cutoff)
+    version = (store.latest() or 0) + 1
+    store.write(version, CalendarTables(events, stored.categories, links))
+    return store.read(version)
+
+
 def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str, state_root: str,
                   settings: RunSettings, first_day: dt.date | None = None,
-                  last_day: dt.date | None = None) -> CalendarTables:
+                  last_day: dt.date | None = None, detect_deletions: bool = False) -> CalendarTables:
     """Run the whole refresh and commit the new tables as the next version.
 
     The stored tables are read from ``stored_folder`` when ``state_root``
-    has no committed version yet, else from its latest version. Returns the
-    committed tables, read back from storage.
+    has no committed version yet, else from its latest version. With
+    ``detect_deletions``, stored events that their mailbox's latest complete
+    fetch no longer returns are also soft-deleted. Returns the committed
+    tables, read back from storage.
     """
     store = StateStore(spark, state_root)
     latest = store.latest()
@@ -114,6 +154,9 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
         batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()
         try:
             tables = merge_batch(stored, batch, settings.as_of)
+            if detect_deletions:
+                gone = deleted_in_latest_fetches(landed, stored.events, settings)
+                tables = tables._replace(events=mark_events_deleted(tables.events, gone, settings.as_of))
             store.write(version, tables, {"quarantine": ingested.quarantine})
         finally:
             batch.unpersist()
@@ -185,20 +228,15 @@ def merge_ctes(batch: str) -> str:
 
 
 def _landed_merge(select: str) -> str:
-    from timeledger.operators.ingest import ingest_ctes
-    from timeledger.sources.landed import LANDED_CTES
     return f"WITH {LANDED_CTES}, {ingest_ctes()}, {merge_ctes('winners')} {select}"
 
 
 def _synced_merge(select: str) -> str:
-    from timeledger.operators.ingest import ingest_ctes
-    from timeledger.operators.timezones import _SYNC_DAYS, zone_ctes
-    from timeledger.sources.landed import LANDED_CTES
     windowed = """
   windowed AS (
     SELECT v.* FROM valid v JOIN windows w ON v.user_email = w.user_email
     WHERE v.start_date < w.window_end AND v.end_date > w.window_start),"""
-    return (f"WITH {LANDED_CTES}, {zone_ctes(*_SYNC_DAYS)}, {ingest_ctes('windowed', windowed)}, "
+    return (f"WITH {LANDED_CTES}, {zone_ctes(*DEFAULT_SYNC_DAYS)}, {ingest_ctes('windowed', windowed)}, "
             f"{merge_ctes('winners')} {select}")
 
 
@@ -222,7 +260,6 @@ SYNC_CALENDAR_LINKS_SQL = _synced_merge("SELECT * FROM relinked")
 
 
 def _day_overview_after_sync() -> str:
-    from timeledger.plans.reports import DAY_OVERVIEW_SQL
     # The later CTEs shadow the stored tables, so the overview reads the synced state.
     return _synced_merge(f"""
   , calendar_event AS (SELECT * FROM merged_events),
