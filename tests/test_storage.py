@@ -56,3 +56,25 @@ def test_state_store_commits_whole_versions(spark):
     # An uncommitted, half-written version is invisible to readers.
     t.events.limit(1).write.parquet(store.version_dir(2) + "/calendar_event")
     assert store.latest() == 1 and store.read().events.count() == 2
+
+
+def test_second_sync_rewrites_only_touched_months(spark, data_dir):
+    import os
+    from timeledger.plans.sync import plan_sync, read_landed_inputs, sync_calendar
+    from timeledger.settings import DEFAULT_RUN
+    folder = os.path.join(data_dir, "sf0.001")
+    root = fresh_folder(spark, "test-two-syncs")
+    first = sync_calendar(spark, folder, folder, root, DEFAULT_RUN)
+    # A second run over the same pages with a later clock: the batch ids are
+    # merged again, everything else is carried over from version 1.
+    later = DEFAULT_RUN.__class__(as_of=dt.datetime(2026, 1, 12, 7, 15))
+    second = sync_calendar(spark, folder, folder, root, later)
+    store = ST.StateStore(spark, root)
+    assert store.latest() == 2
+    m1, m2 = store.manifest(1)["calendar_event"], store.manifest(2)["calendar_event"]
+    assert [m for m in m2 if m2[m] == m1.get(m)], "no month was reused"
+    assert [m for m in m2 if m2[m] != m1.get(m)], "no month was rewritten"
+    # The same rows as merging the batch into the whole of version 1.
+    full = plan_sync(read_landed_inputs(spark, folder), first, later).tables
+    assert sorted(full.events.collect()) == sorted(second.events.collect())
+    assert sorted(full.links.collect()) == sorted(second.links.collect())

@@ -33,7 +33,7 @@ from timeledger.operators.timezones import (
 from timeledger.plans.reports import DAY_OVERVIEW_SQL
 from timeledger.settings import RunSettings
 from timeledger.sources.landed import LANDED_CTES, complete_fetches, scan_event_pages
-from timeledger.sources.storage import StateStore
+from timeledger.sources.storage import StateStore, month_part
 from timeledger.sources.tables import CalendarTables, read_landed, read_stored
 
 
@@ -129,6 +129,35 @@ def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: st
     return store.read(version)
 
 
+def months_of(events: DataFrame, ids: DataFrame | None = None) -> set[str]:
+    """Start-month parts holding the given ids (all rows without ``ids``).
+
+    Reads only event_id and start_date; the result has one entry per month.
+    """
+    rows = events.select("event_id", month_part().alias("m"))
+    if ids is not None:
+        rows = rows.join(ids.select("event_id"), "event_id", "left_semi")
+    return {r["m"] for r in rows.select("m").distinct().collect()}
+
+
+def merge_touched_months(store: StateStore, base_version: int, base_events: DataFrame, batch: DataFrame,
+                         as_of: dt.datetime, deleted_ids: DataFrame | None = None):
+    """Merge a batch into only the start months it touches.
+
+    Touched months: the new start month of every batch event, the stored
+    month of every batch id (an edited event may move), and the month of
+    every event to soft-delete. Returns (rows of those months, the months);
+    all other months stay as they are in ``base_version``.
+    """
+    months = months_of(batch) | months_of(base_events, batch)
+    if deleted_ids is not None:
+        months |= months_of(base_events, deleted_ids)
+    merged = upsert_events(store.read_event_months(base_version, months), batch, as_of)
+    if deleted_ids is not None:
+        merged = mark_events_deleted(merged, deleted_ids, as_of)
+    return merged, months
+
+
 def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str, state_root: str,
                   settings: RunSettings, first_day: dt.date | None = None,
                   last_day: dt.date | None = None, detect_deletions: bool = False) -> CalendarTables:
@@ -154,10 +183,16 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
         batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()
         try:
             tables = merge_batch(stored, batch, settings.as_of)
-            if detect_deletions:
-                gone = deleted_in_latest_fetches(landed, stored.events, settings)
-                tables = tables._replace(events=mark_events_deleted(tables.events, gone, settings.as_of))
-            store.write(version, tables, {"quarantine": ingested.quarantine})
+            gone = deleted_in_latest_fetches(landed, stored.events, settings) if detect_deletions else None
+            extra = {"quarantine": ingested.quarantine}
+            if latest is None:
+                if gone is not None:
+                    tables = tables._replace(events=mark_events_deleted(tables.events, gone, settings.as_of))
+                store.write(version, tables, extra)
+            else:
+                # Only the start months the batch touches are merged and written.
+                events, months = merge_touched_months(store, latest, stored.events, batch, settings.as_of, gone)
+                store.write(version, tables._replace(events=events), extra, base_version=latest, event_months=months)
         finally:
             batch.unpersist()
     finally:

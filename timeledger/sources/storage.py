@@ -9,15 +9,21 @@ written again.
 
 Layout under a state root::
 
-    v=<n>/calendar_event/                  (laid out by start_month)
+    v=<n>/calendar_event/start_month=<m>/   (months written by version n)
     v=<n>/calendar_category/
     v=<n>/calendar_event_calendar_category/
     v=<n>/<extra tables, e.g. quarantine>/
+    v=<n>/_manifest/                        (table, part, folder of every part)
     _commits/                               (one row per committed version)
+
+A version's event table is the union of the month folders its manifest
+names, which may belong to earlier versions.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -63,8 +69,42 @@ def read_tables(spark: SparkSession, folder: str) -> CalendarTables:
     )
 
 
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False) for n in ("table_name", "part", "path")])
+WHOLE_TABLE = ""
+# Folder name Spark gives rows whose layout value is null.
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_part(ts: str = "start_date"):
+    """Layout key of an event row, as it appears in its folder name."""
+    return F.coalesce(TM.month_key(ts), F.lit(NULL_MONTH))
+
+
+def _written_month_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """Month -> folder of every start-month part just written under ``path``.
+
+    Taken from the file listing; no data is read.
+    """
+    listed = spark.read.schema(S.CALENDAR_EVENT).parquet(path).inputFiles()
+    parts = {}
+    for f in listed:
+        folder = f[: f.rindex("/")]
+        leaf = folder[folder.rindex("/") + 1:]
+        if leaf.startswith(f"{LAYOUT_COLUMN}="):
+            parts[unquote(leaf.split("=", 1)[1])] = folder
+    return parts
+
+
 class StateStore:
-    """Numbered, committed versions of the stored tables under one root."""
+    """Numbered, committed versions of the stored tables under one root.
+
+    Each version has a manifest: one row per part of a table, with the
+    folder holding it. The event table has one part per start month; a
+    version may reuse the month folders of an earlier one, so a sync that
+    touches a few months writes only those months. Category and link tables
+    are stored whole.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -84,27 +124,71 @@ class StateStore:
         done = self.committed()
         return max(done) if done else None
 
-    def read(self, version: int | None = None) -> CalendarTables:
+    def manifest(self, version: int) -> dict[str, dict[str, str]]:
+        """table -> part -> folder (one row per part: bounded by the number of months)."""
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.version_dir(version)}/{MANIFEST}").collect()
+        out: dict[str, dict[str, str]] = {}
+        for r in rows:
+            out.setdefault(r["table_name"], {})[r["part"]] = r["path"]
+        return out
+
+    def _check(self, version: int | None) -> int:
         v = self.latest() if version is None else version
         if v is None or v not in self.committed():
             raise FileNotFoundError(f"no committed version {version!r} under {self.root}")
-        return read_tables(self.spark, self.version_dir(v))
+        return v
+
+    def read(self, version: int | None = None) -> CalendarTables:
+        v = self._check(version)
+        parts = self.manifest(v)
+        return CalendarTables(
+            self._read_months(parts.get(S.EVENT_TABLE, {}).values()),
+            self.spark.read.schema(S.CALENDAR_CATEGORY).parquet(parts[S.CATEGORY_TABLE][WHOLE_TABLE]),
+            self.spark.read.schema(S.EVENT_CATEGORY_LINK).parquet(parts[S.LINK_TABLE][WHOLE_TABLE]),
+        )
+
+    def read_event_months(self, version: int, months: set[str]) -> DataFrame:
+        """Only the given start-month parts of a version's event table."""
+        parts = self.manifest(self._check(version)).get(S.EVENT_TABLE, {})
+        return self._read_months([path for m, path in parts.items() if m in months])
+
+    def _read_months(self, paths) -> DataFrame:
+        paths = sorted(paths)
+        if not paths:
+            return self.spark.createDataFrame([], S.CALENDAR_EVENT)
+        # Each path is one month's folder, read as a root: no layout column.
+        return self.spark.read.schema(S.CALENDAR_EVENT).parquet(*paths)
 
     def read_extra(self, version: int, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.version_dir(version)}/{name}")
 
-    def write(self, version: int, tables: CalendarTables, extra: dict[str, DataFrame] | None = None) -> bool:
+    def write(self, version: int, tables: CalendarTables, extra: dict[str, DataFrame] | None = None,
+              base_version: int | None = None, event_months: set[str] | None = None) -> bool:
         """Write and commit a version; a version already committed is left alone.
 
-        Returns True when this call committed the version.
+        With ``base_version`` and ``event_months``, ``tables.events`` holds the
+        new rows of those start months only; the other months are taken over
+        from the base version without being rewritten. Returns True when this
+        call committed the version.
         """
         if version in self.committed():
             return False
         folder = self.version_dir(version)
         for name, df in (extra or {}).items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        write_tables(tables, folder)
+        event_path = f"{folder}/{S.EVENT_TABLE}"
+        write_event_table(tables.events, event_path)
+        months = _written_month_parts(self.spark, event_path)
+        if base_version is not None:
+            kept = {m: p for m, p in self.manifest(base_version).get(S.EVENT_TABLE, {}).items()
+                    if m not in (event_months or set())}
+            months = {**kept, **months}
+        for name, df in ((S.CATEGORY_TABLE, tables.categories), (S.LINK_TABLE, tables.links)):
+            df.select(*S.STORED_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(f"{folder}/{name}")
+        rows = [(S.EVENT_TABLE, m, p) for m, p in sorted(months.items())]
+        rows += [(n, WHOLE_TABLE, f"{folder}/{n}") for n in (S.CATEGORY_TABLE, S.LINK_TABLE)]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
         self.spark.createDataFrame([(version,)], COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/_commits")
         return True
 
