@@ -78,3 +78,12 @@ def test_second_sync_rewrites_only_touched_months(spark, data_dir):
     full = plan_sync(read_landed_inputs(spark, folder), first, later).tables
     assert sorted(full.events.collect()) == sorted(second.events.collect())
     assert sorted(full.links.collect()) == sorted(second.links.collect())
+
+
+def test_range_read_prunes_months(spark):
+    t = small_tables(spark)
+    store = ST.StateStore(spark, fresh_folder(spark, "test-prune"))
+    store.write(1, t)
+    march = store.read_events_starting(1, dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1))
+    assert [r["event_id"] for r in march.collect()] == ["AbC"]
+    assert all("start_month=2025-03" in f for f in march.inputFiles())

@@ -22,6 +22,7 @@ names, which may belong to earlier versions.
 
 from __future__ import annotations
 
+import datetime as dt
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -152,6 +153,14 @@ class StateStore:
         parts = self.manifest(self._check(version)).get(S.EVENT_TABLE, {})
         return self._read_months([path for m, path in parts.items() if m in months])
 
+    def read_events_starting(self, version: int, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+        """Events starting in [lo, hi), reading only the month folders that can hold them."""
+        months, day = set(), dt.date(lo.year, lo.month, 1)
+        while dt.datetime(day.year, day.month, 1) < hi:
+            months.add(f"{day.year:04d}-{day.month:02d}")
+            day = dt.date(day.year + (day.month == 12), day.month % 12 + 1, 1)
+        return self.read_event_months(version, months).where(TM.in_range("start_date", lo, hi))
+
     def _read_months(self, paths) -> DataFrame:
         paths = sorted(paths)
         if not paths:
