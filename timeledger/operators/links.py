@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from timeledger.functions import times as TM
 
@@ -32,6 +32,23 @@ def insert_event_links(links: DataFrame, wanted: DataFrame, as_of: dt.datetime)
 
 def link_event_categories(links: DataFrame, batch_ids: DataFrame, wanted: DataFrame,
                           as_of: dt.datetime) -> DataFrame:
-    """Prune, then insert, then collapse exact repeats: one row per pair."""
-    pruned = prune_event_links(links, batch_ids, wanted)
-    return insert_event_links(pruned, wanted, as_of).distinct()
+    """Prune, then insert, then collapse exact repeats: one row per pair.
+
+    Done in one pass over the link table: stored and wanted pairs are
+    hash-partitioned once on event_id, grouped per pair and joined to the
+    batch ids on that same partitioning. A batch event keeps a pair only if
+    it is wanted (stored timestamps kept, new pairs stamped ``as_of``);
+    other events keep all their pairs.
+    """
+    none = F.lit(None).cast("timestamp_ntz")
+    stored = links.select(*PAIR, "created_at", "updated_at", F.lit(False).alias("_wanted"))
+    listed = wanted.select(*PAIR, none.alias("created_at"), none.alias("updated_at"), F.lit(True).alias("_wanted"))
+    pairs = stored.unionByName(listed).repartition("event_id").groupBy(*PAIR).agg(
+        F.min("created_at").alias("created_at"), F.min("updated_at").alias("updated_at"),
+        F.max("_wanted").alias("_wanted"))
+    in_batch = batch_ids.select("event_id").distinct().withColumn("_in_batch", F.lit(True))
+    now = TM.ntz(as_of)
+    return (pairs.join(in_batch, "event_id", "left")
+            .where(F.col("_in_batch").isNull() | F.col("_wanted"))
+            .select(*PAIR, F.coalesce("created_at", now).alias("created_at"),
+                    F.coalesce("updated_at", now).alias("updated_at")))
