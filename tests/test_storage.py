@@ -87,3 +87,34 @@ def test_range_read_prunes_months(spark):
     march = store.read_events_starting(1, dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1))
     assert [r["event_id"] for r in march.collect()] == ["AbC"]
     assert all("start_month=2025-03" in f for f in march.inputFiles())
+
+
+def test_landed_json_reads_like_parquet(spark, data_dir, tmp_path):
+    import os
+    from timeledger.sources.tables import read_landed
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ("event_pages", "mailbox_settings", "directory_pages"):
+        pq = read_landed(spark, folder, name)
+        # Service times carry microseconds; the JSON writer's default keeps milliseconds.
+        pq.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(str(tmp_path / f"{name}.json"))
+        back = read_landed(spark, str(tmp_path), name, fmt="json")
+        assert sorted(pq.collect()) == sorted(back.collect())
+
+
+def test_zone_map_from_xml(spark, tmp_path):
+    from timeledger.sources.landed import scan_zone_map
+    from timeledger.sources.tables import read_zone_map_xml
+    # A made-up excerpt in the layout of the public Windows zone mapping document.
+    (tmp_path / "zones.xml").write_text("""<supplementalData><windowsZones><mapTimezones>
+<mapZone other="Pacific Standard Time" territory="001" type="America/Los_Angeles"/>
+<mapZone other="Pacific Standard Time" territory="CA" type="America/Vancouver"/>
+<mapZone other="AUS Eastern Standard Time" territory="AU" type="Australia/Sydney Australia/Melbourne"/>
+<mapZone other="AUS Eastern Standard Time" territory="001" type="Australia/Sydney"/>
+<mapZone other="Central Standard Time" territory="001" type="America/Chicago"/>
+<mapZone other="Central Standard Time" territory="001" type="America/Winnipeg"/>
+</mapTimezones></windowsZones></supplementalData>""")
+    zones = read_zone_map_xml(spark, str(tmp_path / "zones.xml"))
+    assert [r["pos"] for r in zones.collect()] == [1, 2, 3, 4, 5, 6]
+    got = {r["windows_zone"]: r["iana"] for r in scan_zone_map(zones).collect()}
+    assert got == {"Pacific Standard Time": "America/Los_Angeles", "AUS Eastern Standard Time": "Australia/Sydney",
+                   "Central Standard Time": "America/Chicago"}
