@@ -15,6 +15,7 @@ CASES = {
     "day_overview": (jobs.day_overview, reports.DAY_OVERVIEW_SQL, True),
     "weekly_project_hours": (jobs.weekly_project_hours, reports.WEEKLY_PROJECT_HOURS_SQL, True),
     "unassigned_time": (jobs.unassigned_time, reports.UNASSIGNED_TIME_SQL, True),
+    "category_usage_by_month": (jobs.category_usage_by_month, reports.CATEGORY_USAGE_BY_MONTH_SQL, True),
     "overview_order": (jobs.overview_order, reports.OVERVIEW_ORDER_SQL, True),
     "event_project_activity": (jobs.event_project_activity, reports.EVENT_PROJECT_ACTIVITY_SQL, False),
     "event_minutes": (jobs.event_minutes, reports.EVENT_MINUTES_SQL, False),

@@ -57,6 +57,11 @@ def unassigned_time(spark: SparkSession, folder: str, settings: RunSettings = DE
     return R.unassigned_time(t.events, t.categories, t.links, settings.report_tz)
 
 
+def category_usage_by_month(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    t = read_stored(spark, folder)
+    return R.category_usage_by_month(t.events, t.categories, t.links, settings.report_tz)
+
+
 def overview_order(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     t = read_stored(spark, folder)
     return R.overview_order(R.day_overview(t.events, t.categories, t.links, settings.report_tz, ordered=False))

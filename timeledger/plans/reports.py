@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from timeledger.functions import text as X
 from timeledger.functions import times as TM
 from timeledger.operators.categories import category_names, distinct_links, small_categories
+from timeledger.operators.categories import event_categories as event_categories_named
 from timeledger.operators.distribute import with_row_numbers
 
 OVERVIEW_COLUMNS = ["user_email", "user_name", "event_date", "project_name", "activity_name",
@@ -136,6 +137,23 @@ def unassigned_time(events: DataFrame, categories: DataFrame, links: DataFrame,
     return grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).orderBy("user_email", "event_date")
 
 
+def category_usage_by_month(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str) -> DataFrame:
+    """Live time per category and local month, over all mailboxes.
+
+    Each linked category of an event gets the event's full minutes (repeated
+    links count once). Columns: month (first day), category_id, name,
+    mailboxes, events, total_minutes, total_hours.
+    """
+    named = event_categories_named(links, categories)
+    live = live_events(events).select(
+        "event_id", "user_email", F.trunc(_local_day("start_date", report_tz), "month").alias("month"),
+        TM.minute_boundaries("start_date", "end_date").alias("minutes"))
+    grouped = live.join(named, "event_id").groupBy("month", "category_id", "name").agg(
+        F.count_distinct("user_email").alias("mailboxes"), F.count(F.lit(1)).alias("events"),
+        F.sum("minutes").cast("long").alias("total_minutes"))
+    return grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).orderBy("month", "name", "category_id")
+
+
 def overview_order(overview: DataFrame) -> DataFrame:
     """1-based position of each overview row in the report order (binary strings, nulls first)."""
     numbered = with_row_numbers(overview, overview_sort(), "rank")
@@ -376,3 +394,19 @@ WITH {_PAV_SQL},
 SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g
 ORDER BY user_email, event_date
 """
+
+CATEGORY_USAGE_BY_MONTH_SQL = """
+WITH named AS (
+    SELECT DISTINCT l.event_id, l.category_id, c.name
+    FROM calendar_event_calendar_category l JOIN calendar_category c USING (category_id)),
+  live AS (
+    SELECT event_id, user_email,
+           CAST(date_trunc('month', CAST(timezone('Europe/Amsterdam', timezone('UTC', start_date)) AS DATE)) AS DATE) AS month,
+           date_diff('minute', start_date, end_date) AS minutes
+    FROM calendar_event WHERE NOT is_deleted),
+  g AS (
+    SELECT month, category_id, name, count(DISTINCT user_email) AS mailboxes, count(*) AS events,
+           CAST(sum(minutes) AS BIGINT) AS total_minutes
+    FROM live JOIN named USING (event_id) GROUP BY ALL)
+SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g ORDER BY month, name, category_id
+"""
