@@ -74,6 +74,8 @@ def test_second_sync_rewrites_only_touched_months(spark, data_dir):
     m1, m2 = store.manifest(1)["calendar_event"], store.manifest(2)["calendar_event"]
     assert [m for m in m2 if m2[m] == m1.get(m)], "no month was reused"
     assert [m for m in m2 if m2[m] != m1.get(m)], "no month was rewritten"
+    l1, l2 = store.manifest(1)["calendar_event_calendar_category"], store.manifest(2)["calendar_event_calendar_category"]
+    assert [m for m in l2 if l2[m] == l1.get(m)], "no link month was reused"
     # The same rows as merging the batch into the whole of version 1.
     full = plan_sync(read_landed_inputs(spark, folder), first, later).tables
     assert sorted(full.events.collect()) == sorted(second.events.collect())

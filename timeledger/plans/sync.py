@@ -33,7 +33,7 @@ from timeledger.operators.timezones import (
 from timeledger.plans.reports import DAY_OVERVIEW_SQL
 from timeledger.settings import RunSettings
 from timeledger.sources.landed import LANDED_CTES, complete_fetches, scan_event_pages
-from timeledger.sources.storage import StateStore, month_part
+from timeledger.sources.storage import NULL_MONTH, StateStore, month_part
 from timeledger.sources.tables import CalendarTables, read_landed, read_stored
 
 
@@ -76,13 +76,17 @@ def windowed_events(valid: DataFrame, windows: DataFrame) -> DataFrame:
     return valid.join(w, "user_email").where(overlaps_window()).drop("window_start", "window_end")
 
 
+def merge_categories(stored_categories: DataFrame, batch: DataFrame, as_of: dt.datetime):
+    """Category merge of a batch: (new category table, wanted (event_id, category_id) pairs)."""
+    staged = C.stage_event_categories(batch)
+    categories = C.upsert_categories(stored_categories, C.distinct_staged_names(staged), as_of)
+    return categories, C.wanted_links(staged, categories)
+
+
 def merge_batch(stored: CalendarTables, batch: DataFrame, as_of: dt.datetime) -> CalendarTables:
     """Apply a batch (last arrival per event id) to the stored tables."""
     events = upsert_events(stored.events, batch, as_of)
-    staged = C.stage_event_categories(batch)
-    names = C.distinct_staged_names(staged)
-    categories = C.upsert_categories(stored.categories, names, as_of)
-    wanted = C.wanted_links(staged, categories)
+    categories, wanted = merge_categories(stored.categories, batch, as_of)
     links = link_event_categories(stored.links, batch.select("event_id"), wanted, as_of)
     return CalendarTables(events, categories, links)
 
@@ -141,13 +145,15 @@ def months_of(events: DataFrame, ids: DataFrame | None = None) -> set[str]:
 
 
 def merge_touched_months(store: StateStore, base_version: int, base_events: DataFrame, batch: DataFrame,
-                         as_of: dt.datetime, deleted_ids: DataFrame | None = None):
+                         as_of: dt.datetime, wanted: DataFrame, deleted_ids: DataFrame | None = None):
     """Merge a batch into only the start months it touches.
 
     Touched months: the new start month of every batch event, the stored
     month of every batch id (an edited event may move), and the month of
-    every event to soft-delete. Returns (rows of those months, the months);
-    all other months stay as they are in ``base_version``.
+    every event to soft-delete. Returns (events of those months, links of
+    those months and of missing events, the months); everything else stays
+    as it is in ``base_version``. ``wanted`` are the batch's (event_id,
+    category_id) pairs after the category merge.
     """
     months = months_of(batch) | months_of(base_events, batch)
     if deleted_ids is not None:
@@ -155,7 +161,11 @@ def merge_touched_months(store: StateStore, base_version: int, base_events: Data
     merged = upsert_events(store.read_event_months(base_version, months), batch, as_of)
     if deleted_ids is not None:
         merged = mark_events_deleted(merged, deleted_ids, as_of)
-    return merged, months
+    # Every link of a batch event lies in its stored month or, for an event
+    # that did not exist, in the part of links to missing events.
+    old_links = store.read_link_months(base_version, months | {NULL_MONTH})
+    links = link_event_categories(old_links, batch.select("event_id"), wanted, as_of)
+    return merged, links, months
 
 
 def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str, state_root: str,
@@ -182,17 +192,20 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
         ingested = split_checked(checked)
         batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()
         try:
-            tables = merge_batch(stored, batch, settings.as_of)
             gone = deleted_in_latest_fetches(landed, stored.events, settings) if detect_deletions else None
             extra = {"quarantine": ingested.quarantine}
             if latest is None:
+                tables = merge_batch(stored, batch, settings.as_of)
                 if gone is not None:
                     tables = tables._replace(events=mark_events_deleted(tables.events, gone, settings.as_of))
                 store.write(version, tables, extra)
             else:
                 # Only the start months the batch touches are merged and written.
-                events, months = merge_touched_months(store, latest, stored.events, batch, settings.as_of, gone)
-                store.write(version, tables._replace(events=events), extra, base_version=latest, event_months=months)
+                categories, wanted = merge_categories(stored.categories, batch, settings.as_of)
+                events, links, months = merge_touched_months(store, latest, stored.events, batch, settings.as_of,
+                                                             wanted, gone)
+                store.write(version, CalendarTables(events, categories, links), extra,
+                            base_version=latest, event_months=months)
         finally:
             batch.unpersist()
     finally:

@@ -82,12 +82,26 @@ def month_part(ts: str = "start_date"):
     return F.coalesce(TM.month_key(ts), F.lit(NULL_MONTH))
 
 
-def _written_month_parts(spark: SparkSession, path: str) -> dict[str, str]:
-    """Month -> folder of every start-month part just written under ``path``.
+def _write_link_months(spark: SparkSession, links: DataFrame, event_path: str, path: str) -> None:
+    """Write links laid out by the start month of their event.
+
+    The months come from the event folder just written (event_id and the
+    folder names only). Links of events not in it go to the null-month part.
+    """
+    schema = T.StructType(S.CALENDAR_EVENT.fields + [T.StructField(LAYOUT_COLUMN, T.StringType(), True)])
+    months = spark.read.schema(schema).parquet(event_path).select(
+        "event_id", F.coalesce(LAYOUT_COLUMN, F.lit(NULL_MONTH)).alias(LAYOUT_COLUMN))
+    (links.select(*S.LINK_COLUMNS).join(months, "event_id", "left")
+     .select(*S.LINK_COLUMNS, F.coalesce(LAYOUT_COLUMN, F.lit(NULL_MONTH)).alias(LAYOUT_COLUMN))
+     .write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path))
+
+
+def _written_month_parts(spark: SparkSession, path: str, schema: T.StructType = S.CALENDAR_EVENT) -> dict[str, str]:
+    """Month -> folder of every month part just written under ``path``.
 
     Taken from the file listing; no data is read.
     """
-    listed = spark.read.schema(S.CALENDAR_EVENT).parquet(path).inputFiles()
+    listed = spark.read.schema(schema).parquet(path).inputFiles()
     parts = {}
     for f in listed:
         folder = f[: f.rindex("/")]
@@ -101,10 +115,11 @@ class StateStore:
     """Numbered, committed versions of the stored tables under one root.
 
     Each version has a manifest: one row per part of a table, with the
-    folder holding it. The event table has one part per start month; a
-    version may reuse the month folders of an earlier one, so a sync that
-    touches a few months writes only those months. Category and link tables
-    are stored whole.
+    folder holding it. The event table has one part per start month, the
+    link table one part per start month of the linked event (plus a part for
+    links to missing events); a version may reuse the month folders of an
+    earlier one, so a sync that touches a few months writes only those
+    months. The category table is small and stored whole.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -145,7 +160,7 @@ class StateStore:
         return CalendarTables(
             self._read_months(parts.get(S.EVENT_TABLE, {}).values()),
             self.spark.read.schema(S.CALENDAR_CATEGORY).parquet(parts[S.CATEGORY_TABLE][WHOLE_TABLE]),
-            self.spark.read.schema(S.EVENT_CATEGORY_LINK).parquet(parts[S.LINK_TABLE][WHOLE_TABLE]),
+            self._read_months(parts.get(S.LINK_TABLE, {}).values(), S.EVENT_CATEGORY_LINK),
         )
 
     def read_event_months(self, version: int, months: set[str]) -> DataFrame:
@@ -153,6 +168,11 @@ class StateStore:
         parts = self.manifest(self._check(version)).get(S.EVENT_TABLE, {})
         return self._read_months([path for m, path in parts.items() if m in months])
 
+    def read_link_months(self, version: int, months: set[str]) -> DataFrame:
+        """Links of events starting in the given months (NULL_MONTH: links to missing events)."""
+        parts = self.manifest(self._check(version)).get(S.LINK_TABLE, {})
+        return self._read_months([path for m, path in parts.items() if m in months], S.EVENT_CATEGORY_LINK)
+
     def read_events_starting(self, version: int, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
         """Events starting in [lo, hi), reading only the month folders that can hold them."""
         months, day = set(), dt.date(lo.year, lo.month, 1)
@@ -161,12 +181,12 @@ class StateStore:
             day = dt.date(day.year + (day.month == 12), day.month % 12 + 1, 1)
         return self.read_event_months(version, months).where(TM.in_range("start_date", lo, hi))
 
-    def _read_months(self, paths) -> DataFrame:
+    def _read_months(self, paths, schema: T.StructType = S.CALENDAR_EVENT) -> DataFrame:
         paths = sorted(paths)
         if not paths:
-            return self.spark.createDataFrame([], S.CALENDAR_EVENT)
+            return self.spark.createDataFrame([], schema)
         # Each path is one month's folder, read as a root: no layout column.
-        return self.spark.read.schema(S.CALENDAR_EVENT).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_extra(self, version: int, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -177,9 +197,10 @@ class StateStore:
         """Write and commit a version; a version already committed is left alone.
 
         With ``base_version`` and ``event_months``, ``tables.events`` holds the
-        new rows of those start months only; the other months are taken over
-        from the base version without being rewritten. Returns True when this
-        call committed the version.
+        new rows of those start months only and ``tables.links`` the links of
+        those months and of missing events; the other months of both tables
+        are taken over from the base version without being rewritten. Returns
+        True when this call committed the version.
         """
         if version in self.committed():
             return False
@@ -188,15 +209,20 @@ class StateStore:
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         event_path = f"{folder}/{S.EVENT_TABLE}"
         write_event_table(tables.events, event_path)
-        months = _written_month_parts(self.spark, event_path)
+        link_path = f"{folder}/{S.LINK_TABLE}"
+        _write_link_months(self.spark, tables.links, event_path, link_path)
+        parts = {S.EVENT_TABLE: _written_month_parts(self.spark, event_path),
+                 S.LINK_TABLE: _written_month_parts(self.spark, link_path, S.EVENT_CATEGORY_LINK)}
         if base_version is not None:
-            kept = {m: p for m, p in self.manifest(base_version).get(S.EVENT_TABLE, {}).items()
-                    if m not in (event_months or set())}
-            months = {**kept, **months}
-        for name, df in ((S.CATEGORY_TABLE, tables.categories), (S.LINK_TABLE, tables.links)):
-            df.select(*S.STORED_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(f"{folder}/{name}")
-        rows = [(S.EVENT_TABLE, m, p) for m, p in sorted(months.items())]
-        rows += [(n, WHOLE_TABLE, f"{folder}/{n}") for n in (S.CATEGORY_TABLE, S.LINK_TABLE)]
+            rewritten = (event_months or set()) | {NULL_MONTH}
+            base = self.manifest(base_version)
+            for name in parts:
+                kept = {m: p for m, p in base.get(name, {}).items()
+                        if m not in (rewritten if name == S.LINK_TABLE else (event_months or set()))}
+                parts[name] = {**kept, **parts[name]}
+        tables.categories.select(*S.CATEGORY_COLUMNS).write.mode("overwrite").parquet(f"{folder}/{S.CATEGORY_TABLE}")
+        rows = [(name, m, p) for name in parts for m, p in sorted(parts[name].items())]
+        rows.append((S.CATEGORY_TABLE, WHOLE_TABLE, f"{folder}/{S.CATEGORY_TABLE}"))
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
         self.spark.createDataFrame([(version,)], COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/_commits")
         return True
