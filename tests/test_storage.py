@@ -120,3 +120,22 @@ def test_zone_map_from_xml(spark, tmp_path):
     got = {r["windows_zone"]: r["iana"] for r in scan_zone_map(zones).collect()}
     assert got == {"Pacific Standard Time": "America/Los_Angeles", "AUS Eastern Standard Time": "Australia/Sydney",
                    "Central Standard Time": "America/Chicago"}
+
+
+def test_incremental_sync_with_deletions_equals_full_merge(spark, data_dir):
+    import os
+    from timeledger.operators.events import mark_events_deleted
+    from timeledger.plans.sync import deleted_in_latest_fetches, plan_sync, read_landed_inputs, sync_calendar
+    from timeledger.settings import DEFAULT_RUN
+    folder = os.path.join(data_dir, "sf0.001")
+    root = fresh_folder(spark, "test-two-syncs-deletes")
+    first = sync_calendar(spark, folder, folder, root, DEFAULT_RUN)
+    later = DEFAULT_RUN.__class__(as_of=dt.datetime(2026, 1, 12, 8))
+    second = sync_calendar(spark, folder, folder, root, later, detect_deletions=True)
+    landed = read_landed_inputs(spark, folder)
+    gone = deleted_in_latest_fetches(landed, first.events, later)
+    full = plan_sync(landed, first, later).tables
+    expected = mark_events_deleted(full.events, gone, later.as_of)
+    assert gone.count() > 0
+    assert sorted(expected.collect()) == sorted(second.events.collect())
+    assert sorted(full.links.collect()) == sorted(second.links.collect())
