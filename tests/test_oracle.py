@@ -112,3 +112,13 @@ def test_results_do_not_depend_on_session_zone(spark, folder, con):
             assert_same(job(spark, folder), con, sql, ordered=ordered)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_sync_writes_the_quarantine(spark, folder, con):
+    from timeledger.operators.distribute import fresh_folder
+    from timeledger.settings import DEFAULT_RUN
+    from timeledger.sources.storage import StateStore
+    root = fresh_folder(spark, "test-quarantine")
+    sync.sync_calendar(spark, folder, folder, root, DEFAULT_RUN)
+    written = StateStore(spark, root).read_extra(1, "quarantine")
+    assert_same(written, con, ingest.VALIDATE_EVENTS_SQL)

@@ -97,15 +97,23 @@ INGEST_COLUMNS = ["event_id", "user_email", "fetch_seq", "page_no", "pos", "user
                   "description", "start_date", "end_date", "last_modified", "is_deleted", "categories"]
 
 
-def checked_events(event_pages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Every raw event of the kept fetches, normalised, with its reject reason (or null)."""
-    return with_reject_reason(normalize_events(scan_event_pages(event_pages), as_of))
+def checked_events(event_pages: DataFrame, as_of: dt.datetime, dedupe: bool = True) -> DataFrame:
+    """Every raw event of the kept fetches, normalised, with its reject reason (or null).
+
+    Without ``dedupe``, events of repeated pages appear once per copy.
+    """
+    return with_reject_reason(normalize_events(scan_event_pages(event_pages, dedupe), as_of))
 
 
 def split_checked(checked: DataFrame) -> IngestResult:
-    """Valid rows and quarantine rows of checked events."""
+    """Valid rows and quarantine rows of checked events.
+
+    The quarantine is de-duplicated on the raw event key, so it is exact
+    also when ``checked`` kept repeated pages (its rows are narrow).
+    """
     valid = checked.where(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS)
-    quarantine = checked.where(F.col("reject_reason").isNotNull()).select(*RAW_KEY, "event_id", "reject_reason")
+    quarantine = (checked.where(F.col("reject_reason").isNotNull())
+                  .select(*RAW_KEY, "event_id", "reject_reason").dropDuplicates(RAW_KEY))
     return IngestResult(valid, quarantine)
 
 

@@ -187,7 +187,9 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
     version = 1 if latest is None else latest + 1
     # Checked events feed the batch and the quarantine, and the batch feeds
     # all three tables: each is kept once instead of being recomputed.
-    checked = checked_events(landed.event_pages, settings.as_of).persist()
+    # Repeated pages are not removed here: the last arrival per event id
+    # collapses their copies, and the quarantine is de-duplicated on its own.
+    checked = checked_events(landed.event_pages, settings.as_of, dedupe=False).persist()
     try:
         ingested = split_checked(checked)
         batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()

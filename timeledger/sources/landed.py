@@ -106,18 +106,24 @@ def failed_fetches(event_pages: DataFrame) -> DataFrame:
     return per_fetch.where(F.col("first_bad_page").isNotNull())
 
 
-def kept_pages(event_pages: DataFrame) -> DataFrame:
-    """Landed pages of fetches without a bad page, exact copies removed."""
+def kept_pages(event_pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Landed pages of fetches without a bad page, exact copies removed.
+
+    A landed page can be repeated, but repeats are exact copies. Without
+    ``dedupe`` they are kept, which saves a shuffle of the whole pages when
+    the consumer collapses repeats itself (the last arrival per event id).
+    """
     failed = failed_fetches(event_pages).select(*FETCH_KEY)
-    return event_pages.dropDuplicates(PAGE_KEY).join(failed, FETCH_KEY, "left_anti")
+    pages = event_pages.dropDuplicates(PAGE_KEY) if dedupe else event_pages
+    return pages.join(failed, FETCH_KEY, "left_anti")
 
 
-def scan_event_pages(event_pages: DataFrame) -> DataFrame:
-    """Raw events of every kept page, one row each.
+def scan_event_pages(event_pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Raw events of every kept page, one row each (see ``kept_pages`` for ``dedupe``).
 
     Columns: user_email, fetch_seq, fetched_at, page_no, pos, raw (struct).
     """
-    pages = kept_pages(event_pages)
+    pages = kept_pages(event_pages, dedupe)
     return pages.select(
         *PAGE_KEY[:2], "fetched_at", "page_no",
         F.posexplode(F.get(F.col("responses"), 0)["body"]["value"]).alias("pos", "raw"),
