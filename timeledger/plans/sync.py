@@ -115,7 +115,8 @@ def deleted_in_latest_fetches(landed: LandedInputs, events: DataFrame, settings:
         "iana", F.coalesce("iana", F.lit(settings.default_tz)))
     lo, hi = sync_window(settings.centre, settings.radius_days)
     windows = with_utc_window(zoned, lo, hi)
-    returned = (scan_event_pages(landed.event_pages)
+    # Repeats of a page return the same ids; the anti join below ignores them.
+    returned = (scan_event_pages(landed.event_pages, dedupe=False)
                 .join(latest, ["user_email", "fetch_seq"], "left_semi")
                 .select("user_email", F.col("raw.id").alias("event_id"))
                 .where(F.col("event_id").isNotNull()))

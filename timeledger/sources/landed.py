@@ -136,9 +136,10 @@ def complete_fetches(event_pages: DataFrame) -> DataFrame:
     A fetch ends with a page whose value list is empty (not null).
     Columns: user_email, fetch_seq.
     """
-    pages = kept_pages(event_pages).select(
-        *PAGE_KEY, F.size(F.get(F.col("responses"), 0)["body"]["value"]).alias("n_events")
-    )
+    # Narrow rows first: repeated pages are removed on the key and size only.
+    failed = failed_fetches(event_pages).select(*FETCH_KEY)
+    pages = (event_pages.select(*PAGE_KEY, F.size(F.get(F.col("responses"), 0)["body"]["value"]).alias("n_events"))
+             .dropDuplicates(PAGE_KEY).join(failed, FETCH_KEY, "left_anti"))
     # One row per fetch; small next to the pages it is joined back to.
     ends = pages.groupBy(*FETCH_KEY).agg(
         F.min(F.when(F.col("n_events") == 0, F.col("page_no"))).alias("last_page")
