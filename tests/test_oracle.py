@@ -39,6 +39,8 @@ CASES = {
     "upcoming_per_user": (jobs.upcoming_per_user, lookups.UPCOMING_PER_USER_SQL, False),
     "to_calendar_date": (jobs.to_calendar_date, lookups.TO_CALENDAR_DATE_SQL, False),
     "scan_users": (jobs.scan_users, landed.SCAN_USERS_SQL, False),
+    "scan_event_pages": (jobs.scan_event_pages, landed.SCAN_EVENT_PAGES_SQL, False),
+    "sync_window": (jobs.sync_window, timezones.SYNC_WINDOW_SQL, False),
     "failed_fetches": (jobs.failed_fetches, landed.FAILED_FETCHES_SQL, False),
     "scan_mailbox_settings": (jobs.scan_mailbox_settings, landed.SCAN_MAILBOX_SETTINGS_SQL, False),
     "scan_zone_map": (jobs.scan_zone_map, landed.SCAN_ZONE_MAP_SQL, False),

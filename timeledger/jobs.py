@@ -247,6 +247,15 @@ def resolve_user_timezone(spark: SparkSession, folder: str, settings: RunSetting
                                    settings.default_tz)
 
 
+def sync_window(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """First and last local day (inclusive) of each listed mailbox's sync: centre ± radius."""
+    first, last = Z.sync_window(settings.centre, settings.radius_days)
+    mailboxes = Z.users_with_mail(read_landed(spark, folder, "directory_pages"))
+    return mailboxes.select(
+        F.col("mail").alias("user_email"), TM.day_literal(first).alias("first_day"),
+        TM.day_literal(last).alias("last_day"), F.lit((last - first).days + 1).alias("days"))
+
+
 def user_utc_window(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     return SY.mailbox_windows(SY.read_landed_inputs(spark, folder), settings)
 
@@ -267,6 +276,11 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return LD.scan_event_pages(read_landed(spark, folder, "event_pages"))
 
 
+def scan_event_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw events of every kept fetch, one row each with its page position."""
+    return _raw(spark, folder)
+
+
 def failed_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return LD.failed_fetches(read_landed(spark, folder, "event_pages"))
 

@@ -142,6 +142,9 @@ def _with_zones(first_day: dt.date, last_day: dt.date, select: str) -> str:
 DEFAULT_SYNC_DAYS = sync_window(DEFAULT_RUN.centre, DEFAULT_RUN.radius_days)
 
 USERS_WITH_MAIL_SQL = _with_zones(*DEFAULT_SYNC_DAYS, "SELECT * FROM mailboxes")
+SYNC_WINDOW_SQL = _with_zones(*DEFAULT_SYNC_DAYS, f"""
+SELECT mail AS user_email, DATE '{DEFAULT_SYNC_DAYS[0]}' AS first_day, DATE '{DEFAULT_SYNC_DAYS[1]}' AS last_day,
+       {(DEFAULT_SYNC_DAYS[1] - DEFAULT_SYNC_DAYS[0]).days + 1} AS days FROM mailboxes""")
 RESOLVE_USER_TIMEZONE_SQL = _with_zones(*DEFAULT_SYNC_DAYS, "SELECT * FROM resolved")
 USER_UTC_WINDOW_SQL = _with_zones(*DEFAULT_SYNC_DAYS, "SELECT * FROM windows")
 FORMAT_TIMES_SQL = _with_zones(*DEFAULT_SYNC_DAYS, """

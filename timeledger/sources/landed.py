@@ -189,6 +189,8 @@ SCAN_USERS_SQL = f"WITH {LANDED_CTES} SELECT * FROM scanned_users"
 
 FAILED_FETCHES_SQL = f"WITH {LANDED_CTES} SELECT * FROM failed"
 
+SCAN_EVENT_PAGES_SQL = f"WITH {LANDED_CTES} SELECT * FROM raw_events"
+
 SCAN_MAILBOX_SETTINGS_SQL = """
 SELECT user_email, timeZone AS time_zone FROM mailbox_settings
 QUALIFY row_number() OVER (PARTITION BY user_email ORDER BY fetched_at DESC, timeZone DESC NULLS LAST) = 1
