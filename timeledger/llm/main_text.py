@@ -25,7 +25,7 @@ from timeledger.llm.boosting import Forest, fit_forest, predict
 from timeledger.llm.page_tree import Tree, read_page
 from timeledger.llm.tables import read_table
 
-TRAINING_PAGES = 700
+TRAINING_PAGES = 900
 PAGES_AT_ONCE = 400
 
 #: Words in class, id and role that speak for one part of a page.
@@ -148,17 +148,19 @@ def training_page(rng: random.Random) -> str:
 
     def paragraph() -> str:
         kind = rng.random()
+        if kind < 0.15:
+            return f"<p>{words(1, 3)}.</p>"
         if kind < 0.7:
             return f"<p>{sentences(1, 12)}</p>"
         if kind < 0.8:
-            return f"<p><b>{words(1, 12)}<br>"  # left open, as many pages do
+            return f"<p><b>{words(1, rng.choice([2, 12]))}<br>"  # left open, as many pages do
         if kind < 0.9:
             return f"<h2>{words(1, 8)}</h2>"
         return rng.choice([f"<ul><li>{sentences(1, 2)}</li><li>{sentences(1, 2)}</li></ul>", f"<blockquote>{sentences(1, 4)}</blockquote>",
                            f"<table><tr><td>{words(1, 5)}</td><td>{words(1, 5)}</td></tr></table>", f"<div>{sentences(1, 5)}</div>"])
 
     body = [paragraph() for _ in range(rng.choice([1, 2, 3, 5, 8, 14, 25]))]
-    if rng.random() < 0.1:  # nothing but text
+    if rng.random() < 0.04:  # nothing but text
         return "".join(p.replace(">", f" {KEEP}>", 1) for p in body)
     for kind in rng.sample(["ad", "side", "form", "comments", "nav"], rng.choice([0, 0, 0, 1, 2])):
         body.insert(rng.randint(0, len(body)), other[kind]().replace("<", f"<div {DROP}><", 1) + "</div>")

@@ -99,14 +99,15 @@ def is_der_key(data: bytes) -> bool:
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH private key: cipher, kdf and kdf options follow the magic text."""
+    """Whether the bytes are an OpenSSH private key: a cipher, a kdf and the kdf's options follow the magic text."""
     if not data.startswith(SSH_MAGIC):
         return False
     at = len(SSH_MAGIC)
-    for _ in range(3):
-        if at + 4 > len(data):
+    for may_be_empty in (False, False, True):
+        length = int.from_bytes(data[at:at + 4], "big")
+        if at + 4 > len(data) or not (length or may_be_empty):
             return False
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        at += 4 + length
     return at + 4 <= len(data)
 
 
