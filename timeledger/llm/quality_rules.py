@@ -86,13 +86,13 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def order_rules(measured: DataFrame, rules: list[Rule], sample_docs: int = SAMPLE_DOCS, seed: int = 3) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: list[Rule], sample_docs: int = SAMPLE_DOCS, seed: int = 3) -> list[Rule]:
     """The rules by rejections per second on a sample of about ``sample_docs`` documents.
 
     Every rule runs over the same kept sample; the time of a pass without a rule is taken off.
     """
-    total = measured.count()
-    sample = measured.sample(min(1.0, sample_docs / max(total, 1)), seed).persist()
+    total = docs.count()
+    sample = with_measures(docs.select("text").sample(min(1.0, sample_docs / max(total, 1)), seed)).persist()
     try:
         def timed(rejects: Column) -> tuple[float, int]:
             began = time.perf_counter()
@@ -122,7 +122,7 @@ def apply_rules(docs: DataFrame, rules: list[Rule] | None = None, sample_docs: i
     rules of the cascade see only what the base rule passed.
     """
     measured = with_measures(docs)
-    chosen = order_rules(measured, default_rules() if rules is None else rules, sample_docs)
+    chosen = order_rules(docs, default_rules() if rules is None else rules, sample_docs)
     judged = measured.withColumn("base_failed", base_rule())
     return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(cascade(chosen)))
 
