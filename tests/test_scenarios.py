@@ -244,25 +244,3 @@ def test_sync_of_clean_input_passes_the_audit(spark):
     ])
     assert integrity_violations(*out).count() == 0
     assert link_names(out) == {"k1": {"C"}, "k2": {"B"}}
-
-
-def test_replayed_micro_batch_is_skipped(spark):
-    from timeledger.operators.distribute import fresh_folder
-    from timeledger.sources.storage import StateStore
-    from timeledger.streaming.continuous import _apply_micro_batch
-    from timeledger.plans.sync import LandedInputs
-    from timeledger.settings import DEFAULT_RUN
-    from tests.builders import directory_df
-    dims = LandedInputs(
-        directory_df(spark, [(1, 1, 200, [{"id": "1", "displayName": "T", "mail": U, "userPrincipalName": "t"}])]),
-        spark.createDataFrame([], "user_email string, timeZone string, fetched_at timestamp_ntz"),
-        spark.createDataFrame([], "pos long, other string, territory string, type string"),
-        None)
-    store = StateStore(spark, fresh_folder(spark, "t-replay"))
-    store.write(0, empty_store(spark))
-    pages = pages_df(spark, [page(U, 1, 1, [raw_event("s1", "2026-01-13T09:00:00", "2026-01-13T10:00:00", ["X"])])])
-    _apply_micro_batch(spark, store, dims, DEFAULT_RUN, pages, 0)
-    first = sorted(store.read(1).events.collect())
-    _apply_micro_batch(spark, store, dims, DEFAULT_RUN, pages, 0)
-    assert store.committed() == {0, 1}
-    assert sorted(store.read(1).events.collect()) == first and len(first) == 1

@@ -54,7 +54,7 @@ def test_state_store_commits_whole_versions(spark):
     assert store.write(1, t) is False
     assert store.latest() == 1
     # An uncommitted, half-written version is invisible to readers.
-    t.events.limit(1).write.parquet(store.version_dir(2) + "/calendar_event")
+    t.events.limit(1).write.parquet(store.root + "/v=2-crashed/calendar_event")
     assert store.latest() == 1 and store.read().events.count() == 2
 
 

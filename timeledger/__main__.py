@@ -1,7 +1,7 @@
 """Command line: run a job, one sync, or the continuous sync.
 
     python -m timeledger run JOB FOLDER OUT            write a job's result as Parquet
-    python -m timeledger sync FOLDER STATE [--date D]  one sync around D (default: today of --as-of), then stop
+    python -m timeledger sync FOLDER STATE [--date D]  one sync around D (default: the day of --as-of, or today), then stop
     python -m timeledger stream LANDING FOLDER STATE   merge landed event pages every 15 minutes
 
 FOLDER holds the landed inputs and, for the first sync, the stored tables.
@@ -24,14 +24,14 @@ from timeledger.streaming.continuous import start_continuous_sync
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
-    as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else DEFAULT_RUN.as_of
+    as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return RunSettings(as_of=as_of, centre=as_of.date(), radius_days=args.radius,
                        report_tz=args.report_tz, default_tz=args.default_tz)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="timeledger")
-    parser.add_argument("--as-of", help="the run's clock, ISO text (UTC); fixed for the whole run")
+    parser.add_argument("--as-of", help="the run's clock, ISO text (UTC); default: now. With it, a stream's clock stands still")
     parser.add_argument("--radius", type=int, default=DEFAULT_RUN.radius_days, help="sync window radius in days")
     parser.add_argument("--report-tz", default=DEFAULT_RUN.report_tz)
     parser.add_argument("--default-tz", default=DEFAULT_RUN.default_tz)
@@ -69,8 +69,8 @@ def main(argv: list[str] | None = None) -> None:
         sync_calendar(spark, args.folder, args.folder, args.state, settings, detect_deletions=args.detect_deletions)
     else:
         query = start_continuous_sync(
-            spark, args.landing, read_landed_inputs(spark, args.folder), read_stored(spark, args.folder),
-            args.state, args.checkpoint or f"{args.state.rstrip('/')}/_stream", settings, available_now=args.once)
+            spark, args.landing, lambda: read_landed_inputs(spark, args.folder), read_stored(spark, args.folder),
+            args.state, args.checkpoint or f"{args.state.rstrip('/')}/_stream", lambda: _settings(args), available_now=args.once)
         query.awaitTermination()
 
 

@@ -59,11 +59,6 @@ def owner_label(user_name: Column | str, user_email: Column | str) -> Column:
     return F.concat(F.coalesce(_c(user_name), F.lit("")), F.lit(" ("), _c(user_email), F.lit(")"))
 
 
-def joined_names(names: Column) -> Column:
-    """Distinct names sorted in binary order and joined by ', '."""
-    return F.array_join(F.array_sort(F.array_distinct(names)), ", ")
-
-
 def names_as_json(names: Column) -> Column:
     """Compact JSON array of ``{"name": ...}`` objects, one per element, in order."""
     objects = F.transform(names, lambda n: F.struct(n.alias("name")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, functions as F
 
 # Service time text: a full date, optionally 'T' and a clock time with 1 to 7
 # fraction digits, optionally followed by 'Z' or a +HH:MM / -HH:MM offset.
-SERVICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,7})?(Z|[+-]\d{2}:\d{2})?)?$"
+SERVICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,7})?(Z|[+-]\d{2}:\d{2})?)?\z"
 # The part kept: the date and clock time, with at most 6 fraction digits.
 SERVICE_TIME_KEPT = r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?)"
 
@@ -79,7 +79,7 @@ def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed minutes of end - start, truncated toward zero."""
     diff = epoch_micros(end) - epoch_micros(start)
     # Long division truncates toward zero.
-    return (diff.cast("long") / F.lit(_MICROS_PER_MINUTE)).cast("long")
+    return F.call_function("div", diff.cast("long"), F.lit(_MICROS_PER_MINUTE))
 
 
 def quarter_hours(minutes: Column | str) -> Column:

@@ -30,7 +30,7 @@ from timeledger.schemas import EVENT_LOOKUP_COLUMNS
 from timeledger.settings import DEFAULT_RUN, RunSettings, parse_day
 from timeledger.sources import landed as LD
 from timeledger.sources import storage as ST
-from timeledger.sources.tables import read_landed, read_stored
+from timeledger.sources.tables import read_landed, read_stored, table_path
 from timeledger.streaming.continuous import latest_tables, start_continuous_sync
 
 D = dt.datetime
@@ -169,8 +169,9 @@ def events_left_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landed_batch(spark: SparkSession, folder: str, settings: RunSettings) -> DataFrame:
     """Last arrival per event id over every valid landed event (no window filter)."""
-    pages = read_landed(spark, folder, "event_pages")
-    return I.last_arrival_events(I.ingest_event_pages(pages, settings.as_of).valid)
+    # Copies of a page collapse in the last arrival; removing them first would shuffle whole pages.
+    checked = I.checked_events(read_landed(spark, folder, "event_pages"), settings.as_of, dedupe=False)
+    return I.last_arrival_events(I.split_checked(checked).valid)
 
 
 def stage_event_categories(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -333,9 +334,19 @@ def purge_events_cascade(spark: SparkSession, folder: str, cutoff: D = D(2025, 7
     return SY.purge_and_commit(spark, read_stored(spark, folder), fresh_folder(spark, "purge"), cutoff).links
 
 
-def detect_deleted_events(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Live events that the latest complete fetch of their mailbox no longer returns."""
-    return SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), _events(spark, folder), settings)
+def detect_deleted_events(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN,
+                          state: str | None = None) -> DataFrame:
+    """Mark live events deleted that the latest complete fetch of their mailbox no longer returns.
+
+    Commits the marked event table with the other two tables as a new version and returns the events found.
+    """
+    stored = read_stored(spark, folder)
+    gone = SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), stored.events, settings)
+    store = ST.StateStore(spark, state or fresh_folder(spark, "deletions"))
+    version = (store.latest() or 0) + 1
+    marked = E.mark_events_deleted(stored.events, gone, settings.as_of)
+    store.write(version, stored._replace(events=marked), {"deleted_events": gone})
+    return store.read_extra(version, "deleted_events")
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,7 +428,8 @@ def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Place the stored tables in a new folder, create the catalog tables over
-    them (twice, to show creation is idempotent) and count their rows."""
+    them (twice, to show creation is idempotent), count their rows, and drop them
+    again: links, categories, events, then their database."""
     location = fresh_folder(spark, "catalog")
     database = "timeledger_" + location.rsplit("-", 1)[-1]
     ST.write_tables(read_stored(spark, folder), location)
@@ -425,17 +437,21 @@ def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     ST.create_tables(spark, location, database)
     ST.create_tables(spark, location, database)
     counts = ST.table_row_counts(spark, database).collect()
+    ST.drop_tables(spark, database)
+    ST.drop_database(spark, database)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # --- the whole refresh --------------------------------------------------------------------------------
 
-def _synced(spark: SparkSession, folder: str, settings: RunSettings):
-    return SY.sync_calendar(spark, folder, folder, fresh_folder(spark, "sync"), settings)
+def _synced(spark: SparkSession, folder: str, settings: RunSettings, state: str | None = None):
+    return SY.sync_calendar(spark, folder, folder, state or fresh_folder(spark, "sync"), settings)
 
 
-def sync_calendar(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    return _synced(spark, folder, settings).events
+def sync_calendar(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN,
+                  state: str | None = None) -> DataFrame:
+    """The event table after one refresh. Name a ``state`` folder to go on from what earlier syncs committed there."""
+    return _synced(spark, folder, settings, state).events
 
 
 def sync_calendar_categories(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -462,8 +478,8 @@ def continuous_sync(spark: SparkSession, folder: str, settings: RunSettings = DE
     """Run the streaming sync over the landed event pages until they are consumed."""
     root = fresh_folder(spark, "stream")
     query = start_continuous_sync(
-        spark, folder, SY.read_landed_inputs(spark, folder), read_stored(spark, folder),
-        f"{root}/state", f"{root}/checkpoint", settings, available_now=True, file_pattern="event_pages.parquet")
+        spark, table_path(folder, "event_pages"), lambda: SY.read_landed_inputs(spark, folder), read_stored(spark, folder),
+        f"{root}/state", f"{root}/checkpoint", lambda: settings, available_now=True)
     query.awaitTermination()
     return latest_tables(spark, f"{root}/state").events
 

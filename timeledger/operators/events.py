@@ -20,13 +20,15 @@ def upsert_events(events: DataFrame, batch: DataFrame, as_of: dt.datetime) -> Da
 
     A batch id takes every payload column from the batch, even when null or
     older, is revived (is_deleted false), keeps its stored created_at (as_of
-    when new) and gets updated_at = as_of. Other rows stay unchanged.
+    when new) and gets updated_at = as_of. Other rows stay unchanged. A batch
+    column ``merged_at`` takes the place of as_of row by row.
     """
     old = events.alias("o")
-    new = batch.select("event_id", *PAYLOAD).withColumn("_in_batch", F.lit(True)).alias("n")
+    clock = F.col("merged_at") if "merged_at" in batch.columns else TM.ntz(as_of)
+    new = batch.select("event_id", *PAYLOAD, clock.alias("_now")).withColumn("_in_batch", F.lit(True)).alias("n")
     merged = old.join(new, "event_id", "full_outer")
     in_batch = F.col("n._in_batch").isNotNull()
-    now = TM.ntz(as_of)
+    now = F.col("n._now")
     cols = [F.col("event_id")]
     cols += [F.when(in_batch, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in PAYLOAD]
     cols += [

@@ -9,6 +9,7 @@ version that arrived last.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, functions as F
@@ -141,16 +142,17 @@ def sync_summary(normalised: DataFrame) -> DataFrame:
     )
 
 
-def last_arrival_events(valid: DataFrame) -> DataFrame:
-    """Per event id (exact), the valid version that arrived last.
+def last_arrival_events(valid: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per event id (exact), and per value of the columns ``within``, the valid version that arrived last.
 
     Arrival is ordered by (fetch_seq, user_email, page_no, pos); landing
     time and the service's modification time play no part. The aggregate
     is partial, so a busy mailbox does not land in one task.
     """
-    payload = [c for c in valid.columns if c != "event_id"]
+    keys = ["event_id", *within]
+    payload = [c for c in valid.columns if c not in keys]
     winner = F.max_by(F.struct(*payload), F.struct(*ARRIVAL_ORDER)).alias("w")
-    return valid.groupBy("event_id").agg(winner).select("event_id", "w.*").select(*valid.columns)
+    return valid.groupBy(*keys).agg(winner).select(*keys, "w.*").select(*valid.columns)
 
 
 def json_fields(raw_events: DataFrame) -> DataFrame:

@@ -226,12 +226,12 @@ def event_listing_diagnostic(events: DataFrame, categories: DataFrame, links: Da
 
 def text_labels(events: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
     """Display texts per event: category list, organiser label, description preview."""
-    base = events.select("event_id", "user_name", "user_email", "description")
+    # The preview is cut first, so that no whole description is shuffled.
+    base = events.select("event_id", "user_name", "user_email", X.preview("description").alias("preview"))
     labelled = with_category_text(base, links, categories, "category_text", X.NO_CATEGORIES)
     return labelled.select(
         "event_id", "category_text",
-        X.owner_label("user_name", "user_email").alias("owner_label"),
-        X.preview("description").alias("preview"),
+        X.owner_label("user_name", "user_email").alias("owner_label"), "preview",
     )
 
 

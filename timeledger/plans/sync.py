@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from timeledger.operators import categories as C
 from timeledger.operators.events import (
-    detect_deleted_events, mark_events_deleted, purge_events_cascade, upsert_events,
+    detect_deleted_events, doomed_events, mark_events_deleted, purge_events_cascade, upsert_events,
 )
 from timeledger.operators.ingest import (
     checked_events, ingest_ctes, ingest_event_pages, last_arrival_events, split_checked,
@@ -32,7 +32,7 @@ from timeledger.operators.timezones import (
 )
 from timeledger.plans.reports import DAY_OVERVIEW_SQL
 from timeledger.settings import RunSettings
-from timeledger.sources.landed import LANDED_CTES, complete_fetches, scan_event_pages
+from timeledger.sources.landed import LANDED_CTES, complete_fetches, page_event_ids
 from timeledger.sources.storage import NULL_MONTH, StateStore, month_part
 from timeledger.sources.tables import CalendarTables, read_landed, read_stored
 
@@ -116,22 +116,32 @@ def deleted_in_latest_fetches(landed: LandedInputs, events: DataFrame, settings:
     lo, hi = sync_window(settings.centre, settings.radius_days)
     windows = with_utc_window(zoned, lo, hi)
     # Repeats of a page return the same ids; the anti join below ignores them.
-    returned = (scan_event_pages(landed.event_pages, dedupe=False)
+    returned = (landed.event_pages.select("user_email", "fetch_seq", F.explode(page_event_ids()).alias("event_id"))
                 .join(latest, ["user_email", "fetch_seq"], "left_semi")
-                .select("user_email", F.col("raw.id").alias("event_id"))
-                .where(F.col("event_id").isNotNull()))
+                .select("user_email", "event_id").where(F.col("event_id").isNotNull()))
     return detect_deleted_events(events, windows, returned)
 
 
 def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: str,
                      cutoff: dt.datetime) -> CalendarTables:
     """Remove soft-deleted events that ended before ``cutoff`` and their links;
-    commit events, categories (unchanged) and links together as the next version."""
+    commit events, categories (unchanged) and links together as the next version.
+
+    ``stored`` is read where the state has no version yet; after that its latest
+    version is purged, and only the months that lose an event are written.
+    """
     store = StateStore(spark, state_root)
-    events, links = purge_events_cascade(stored.events, stored.links, cutoff)
-    version = (store.latest() or 0) + 1
-    store.write(version, CalendarTables(events, stored.categories, links))
-    return store.read(version)
+    latest = store.latest()
+    if latest is None:
+        events, links = purge_events_cascade(stored.events, stored.links, cutoff)
+        store.write(1, CalendarTables(events, stored.categories, links))
+        return store.read(1)
+    stored = store.read(latest)
+    months = months_of(stored.events, doomed_events(stored.events, cutoff))
+    events, links = purge_events_cascade(store.read_event_months(latest, months),
+                                         store.read_link_months(latest, months | {NULL_MONTH}), cutoff)
+    store.write(latest + 1, CalendarTables(events, stored.categories, links), base_version=latest, event_months=months)
+    return store.read(latest + 1)
 
 
 def months_of(events: DataFrame, ids: DataFrame | None = None) -> set[str]:
@@ -195,7 +205,11 @@ def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str,
         ingested = split_checked(checked)
         batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()
         try:
-            gone = deleted_in_latest_fetches(landed, stored.events, settings) if detect_deletions else None
+            # Looked for after the merge: an older fetch may bring an event that the latest one no longer returns.
+            gone = None
+            if detect_deletions:
+                merged = upsert_events(stored.events, batch, settings.as_of)
+                gone = deleted_in_latest_fetches(landed, merged, settings).persist()
             extra = {"quarantine": ingested.quarantine}
             if latest is None:
                 tables = merge_batch(stored, batch, settings.as_of)

@@ -84,12 +84,19 @@ def valid_zone_map(zone_map: DataFrame) -> DataFrame:
 
 def _page_failure(pages: DataFrame) -> Column:
     """Why a page fails, or null: an empty envelope or a non-200 status."""
+    # Only the statuses are read: size("responses") would read every event body.
     # get() rather than [0]: Spark may evaluate the status ahead of the
     # emptiness check, and [0] fails on an empty list.
-    empty = F.col("responses").isNull() | (F.size("responses") == 0)
-    status = F.get(F.col("responses"), 0)["status"]
+    statuses = F.col("responses.status")
+    empty = statuses.isNull() | (F.size(statuses) == 0)
+    status = F.get(statuses, 0)
     return (F.when(empty, F.lit("empty_envelope"))
-            .when(status.isNull() | (status != 200), F.concat(F.lit("status_"), status.cast("string"))))
+            .when(status.isNull() | (status != 200), F.concat(F.lit("status_"), F.coalesce(status.cast("string"), F.lit("null")))))
+
+
+def page_event_ids() -> Column:
+    """Ids of a page's raw events; reads nothing else of them."""
+    return F.get(F.col("responses.body"), 0)["value"]["id"]
 
 
 def failed_fetches(event_pages: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def complete_fetches(event_pages: DataFrame) -> DataFrame:
     """
     # Narrow rows first: repeated pages are removed on the key and size only.
     failed = failed_fetches(event_pages).select(*FETCH_KEY)
-    pages = (event_pages.select(*PAGE_KEY, F.size(F.get(F.col("responses"), 0)["body"]["value"]).alias("n_events"))
+    pages = (event_pages.select(*PAGE_KEY, F.size(page_event_ids()).alias("n_events"))
              .dropDuplicates(PAGE_KEY).join(failed, FETCH_KEY, "left_anti"))
     # One row per fetch; small next to the pages it is joined back to.
     ends = pages.groupBy(*FETCH_KEY).agg(
@@ -161,7 +168,7 @@ LANDED_CTES = """
   page_flags AS (
     SELECT *, CASE WHEN responses IS NULL OR len(responses) = 0 THEN 'empty_envelope'
                    WHEN responses[1].status IS NULL OR responses[1].status <> 200
-                   THEN 'status_' || CAST(responses[1].status AS VARCHAR) END AS failure
+                   THEN 'status_' || coalesce(CAST(responses[1].status AS VARCHAR), 'null') END AS failure
     FROM event_pages),
   failed AS (
     SELECT user_email, fetch_seq, min(page_no) FILTER (WHERE failure IS NOT NULL) AS first_bad_page,

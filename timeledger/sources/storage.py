@@ -9,12 +9,15 @@ written again.
 
 Layout under a state root::
 
-    v=<n>/calendar_event/start_month=<m>/   (months written by version n)
-    v=<n>/calendar_category/
-    v=<n>/calendar_event_calendar_category/
-    v=<n>/<extra tables, e.g. quarantine>/
-    v=<n>/_manifest/                        (table, part, folder of every part)
-    _commits/                               (one row per committed version)
+    v=<n>-<attempt>/calendar_event/start_month=<m>/   (months written by version n)
+    v=<n>-<attempt>/calendar_category/
+    v=<n>-<attempt>/calendar_event_calendar_category/
+    v=<n>-<attempt>/<extra tables, e.g. quarantine>/
+    v=<n>-<attempt>/_manifest/              (table, part, folder of every part)
+    _commits/                               (version, its folder, and who wrote it)
+
+Every attempt to write a version has a folder of its own, so two writers never
+overwrite each other's files; the commit record names the folder that counts.
 
 A version's event table is the union of the month folders its manifest
 names, which may belong to earlier versions.
@@ -23,17 +26,19 @@ names, which may belong to earlier versions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from timeledger import schemas as S
 from timeledger.functions import times as TM
 from timeledger.sources.tables import CalendarTables
 
-COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False), T.StructField("folder", T.StringType(), True),
+                              T.StructField("writer", T.StringType(), True)])
 LAYOUT_COLUMN = "start_month"
 
 
@@ -42,13 +47,12 @@ def write_event_table(events: DataFrame, path: str) -> None:
 
     A date lookup then reads only its months (the caller adds the month
     predicate; Catalyst does not derive it from a start_date range). The
-    rows are written from the partitioning they arrive in (after a merge,
-    by event_id): no extra shuffle, and a busy month is spread over all
-    writers. Each writer sorts its rows by month and writes one file per
-    month it holds.
+    rows are rebalanced by month first: small months share a writer, a
+    large one is spread over several, and the number of files follows the
+    data, not the number of shuffle partitions.
     """
     (events.select(*S.EVENT_COLUMNS, TM.month_key("start_date").alias(LAYOUT_COLUMN))
-     .write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path))
+     .hint("rebalance", LAYOUT_COLUMN).write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path))
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +97,7 @@ def _write_link_months(spark: SparkSession, links: DataFrame, event_path: str, p
         "event_id", F.coalesce(LAYOUT_COLUMN, F.lit(NULL_MONTH)).alias(LAYOUT_COLUMN))
     (links.select(*S.LINK_COLUMNS).join(months, "event_id", "left")
      .select(*S.LINK_COLUMNS, F.coalesce(LAYOUT_COLUMN, F.lit(NULL_MONTH)).alias(LAYOUT_COLUMN))
-     .write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path))
+     .hint("rebalance", LAYOUT_COLUMN).write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path))
 
 
 def _written_month_parts(spark: SparkSession, path: str, schema: T.StructType = S.CALENDAR_EVENT) -> dict[str, str]:
@@ -127,14 +131,21 @@ class StateStore:
         self.root = root.rstrip("/")
 
     def version_dir(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+        """Folder of a committed version."""
+        return self.commits()[version]["folder"]
 
-    def committed(self) -> set[int]:
+    def commits(self) -> dict[int, Row]:
+        """The commit record of every version; of two for one version the first folder name counts."""
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {r["version"] for r in rows}
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return {r["version"]: r for r in sorted(rows, key=lambda r: (r["version"], r["folder"]), reverse=True)}
+
+    def committed(self) -> set[int]:
+        return set(self.commits())
 
     def latest(self) -> int | None:
         done = self.committed()
@@ -193,18 +204,19 @@ class StateStore:
         return reader.parquet(f"{self.version_dir(version)}/{name}")
 
     def write(self, version: int, tables: CalendarTables, extra: dict[str, DataFrame] | None = None,
-              base_version: int | None = None, event_months: set[str] | None = None) -> bool:
+              base_version: int | None = None, event_months: set[str] | None = None, writer: str = "sync") -> bool:
         """Write and commit a version; a version already committed is left alone.
 
         With ``base_version`` and ``event_months``, ``tables.events`` holds the
         new rows of those start months only and ``tables.links`` the links of
         those months and of missing events; the other months of both tables
         are taken over from the base version without being rewritten. Returns
-        True when this call committed the version.
+        True when this call committed the version, and fails if another writer
+        committed the same one meanwhile. ``writer`` is kept in the commit record.
         """
         if version in self.committed():
             return False
-        folder = self.version_dir(version)
+        folder = f"{self.root}/v={version}-{uuid.uuid4().hex}"
         for name, df in (extra or {}).items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         event_path = f"{folder}/{S.EVENT_TABLE}"
@@ -224,7 +236,10 @@ class StateStore:
         rows = [(name, m, p) for name in parts for m, p in sorted(parts[name].items())]
         rows.append((S.CATEGORY_TABLE, WHOLE_TABLE, f"{folder}/{S.CATEGORY_TABLE}"))
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
-        self.spark.createDataFrame([(version,)], COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/_commits")
+        self.spark.createDataFrame([(version, folder, writer)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_commits")
+        if self.version_dir(version) != folder:
+            raise RuntimeError(f"version {version} under {self.root} was committed by another writer at the same time")
         return True
 
 
@@ -263,6 +278,11 @@ def drop_tables(spark: SparkSession, database: str | None = None) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(name, database)}")
 
 
+def drop_database(spark: SparkSession, database: str) -> None:
+    """Remove an empty namespace made by ``create_database``."""
+    spark.sql(f"DROP DATABASE IF EXISTS `{database}` RESTRICT")
+
+
 def table_row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
     """One row per stored table that exists: table_name, row_count."""
     existing = {t.name.lower() for t in spark.catalog.listTables(database) if not t.isTemporary}
