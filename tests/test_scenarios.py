@@ -211,9 +211,8 @@ def test_sync_can_soft_delete_what_the_latest_fetch_dropped(spark, tmp_path):
     plain = sync_calendar(spark, folder, folder, fresh_folder(spark, "t-sync"), DEFAULT_RUN)
     marked = sync_calendar(spark, folder, folder, fresh_folder(spark, "t-sync"), DEFAULT_RUN, detect_deletions=True)
     from timeledger.plans.sync import deleted_in_latest_fetches, read_landed_inputs
-    from timeledger.sources.tables import read_stored
     gone = {r["event_id"] for r in deleted_in_latest_fetches(read_landed_inputs(spark, folder),
-                                                             read_stored(spark, folder).events, DEFAULT_RUN).collect()}
+                                                             plain.events, DEFAULT_RUN).collect()}
     assert gone
     before = {r["event_id"]: r["is_deleted"] for r in plain.events.collect()}
     after = {r["event_id"]: r["is_deleted"] for r in marked.events.collect()}
