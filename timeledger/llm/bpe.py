@@ -18,6 +18,8 @@ import json
 import os
 import re
 import unicodedata
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -32,7 +34,7 @@ from timeledger.llm.tables import read_table
 WORD_END = "</w>"
 END = "\n"  # stands for the word end inside the automaton; no byte is written as it
 NEVER = 1 << 60
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 TOKENS_AT_ONCE = 1 << 20
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -45,6 +47,24 @@ def byte_letters() -> list[str]:
     return [chr(b if b in own else next(free)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Values by key, computed when first asked for. Of the older half, only what is asked for again is kept."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordBpe:
     """Encoder of one vocabulary file's content."""
 
@@ -72,9 +92,8 @@ class WordBpe:
             body = token.removesuffix(WORD_END)
             self.matches.add_word(body + END if body != token else body, (len(body), i))
         self.matches.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.fits: dict[int, bool] = {}  # by left * number of tokens + right
+        self.known = Remembered(self.chunk_ids)
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging would leave these two neighbours apart.
@@ -83,10 +102,7 @@ class WordBpe:
         can meet. Both edges grow in the order of their merges; the tokens fit if at
         no time the two edges form a pair that is merged before either grows on.
         """
-        known = self.fits.get((left, right))
-        if known is None:
-            known = self.fits[left, right] = self._stays_apart(self.edge(left, 2), self.edge(right, 1))
-        return known
+        return self._stays_apart(self.edge(left, 2), self.edge(right, 1))
 
     @lru_cache(maxsize=None)
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -115,7 +131,7 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, its bytes written as letters."""
-        size, fits = len(word), self.fits
+        size, fits, count = len(word), self.fits, len(self.tokens)
         last: list[int | None] = [None] * (size + 1)  # the token that ends each prefix
         starts = [0] * (size + 1)  # where that token starts
         for at, (length, token) in self.matches.iter(word + END):
@@ -129,8 +145,11 @@ class WordBpe:
                 before = last[start]
                 if before is None:
                     continue
-                fit = fits.get((before, token))
-                if not (self.may_follow(before, token) if fit is None else fit):
+                pair = before * count + token
+                fit = fits.get(pair)
+                if fit is None:
+                    fit = fits[pair] = self.may_follow(before, token)
+                if not fit:
                     continue
             last[end], starts[end] = token, start
         ids, at = [], size
@@ -139,24 +158,15 @@ class WordBpe:
             at = starts[at]
         return ids[::-1]
 
-    def word_ids(self, piece: str) -> bytes:
-        """Ids of a piece as 32-bit integers, remembered for frequent words."""
-        known = self.words.get(piece)
-        if known is None:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            word = piece.encode().decode("latin-1").translate(self.letters)
-            known = self.words[piece] = np.array(self.encode_word(word), np.int32).tobytes()
-        return known
-
     def chunk_ids(self, chunk: str) -> bytes:
-        """Ids of the pieces of a text without white space, remembered like those of words."""
-        known = self.chunks.get(chunk)
-        if known is None:
-            if len(self.chunks) >= CACHED_WORDS:
-                self.chunks.clear()
-            known = self.chunks[chunk] = b"".join(map(self.word_ids, self.pieces.findall(chunk)))
-        return known
+        """Ids of a text without white space, as 32-bit integers."""
+        if not chunk.isalpha():
+            pieces = self.pieces.findall(chunk)
+            if len(pieces) != 1:
+                return b"".join(map(self.known.__getitem__, pieces))
+            chunk = pieces[0]
+        word = chunk if chunk.isascii() and chunk.isprintable() else chunk.encode().decode("latin-1").translate(self.letters)
+        return array("i", self.encode_word(word)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; names of special tokens inside it become those tokens."""
@@ -173,7 +183,7 @@ class WordBpe:
         text = text.replace("Σ", "σ").lower()
         # No piece spans white space. Python also splits at four separators that are not white space here.
         chunks = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.chunk_ids, chunks))
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
