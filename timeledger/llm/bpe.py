@@ -25,7 +25,6 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -35,7 +34,7 @@ WORD_END = "</w>"
 END = "\n"  # stands for the word end inside the automaton; no byte is written as it
 NEVER = 1 << 60
 CACHED_WORDS = 250_000
-TOKENS_AT_ONCE = 1 << 20
+KNOWN_PAIRS = 1_000_000
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -73,9 +72,7 @@ class WordBpe:
         model = spec["model"]
         self.ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
-        for token, i in [*self.ids.items(), *self.special.items()]:
-            self.tokens[i] = token
+        self.n_tokens = max([*self.ids.values(), *self.special.values()]) + 1
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(split)
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
@@ -131,7 +128,7 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, its bytes written as letters."""
-        size, fits, count = len(word), self.fits, len(self.tokens)
+        size, fits, count = len(word), self.fits, self.n_tokens
         last: list[int | None] = [None] * (size + 1)  # the token that ends each prefix
         starts = [0] * (size + 1)  # where that token starts
         for at, (length, token) in self.matches.iter(word + END):
@@ -148,6 +145,8 @@ class WordBpe:
                 pair = before * count + token
                 fit = fits.get(pair)
                 if fit is None:
+                    if len(fits) >= KNOWN_PAIRS:
+                        fits.clear()
                     fit = fits[pair] = self.may_follow(before, token)
                 if not fit:
                     continue
@@ -217,26 +216,13 @@ def decode_ids(ids: Column, vocabulary: str) -> Column:
     """Text of an id column as the vocabulary file's own decoding gives it: the tokens joined by one space.
 
     Word ends stay visible as ``</w>`` and special tokens are kept. Null ids give
-    null, no ids the empty text.
+    null, no ids the empty text. Looking tokens up needs no Python: as a Python function it
+    would get a second copy of the encoding function to feed it.
     """
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        tokens, done, first = pa.array(encoder(shared.value).tokens, pa.string()), [], 0
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
-        while first < len(rows):  # so many rows at once that their tokens fit in memory
-            before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + TOKENS_AT_ONCE, side="right")))
-            part = rows.slice(first, last - first)
-            lengths = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-            texts = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " ")
-            done.append(pc.if_else(part.is_valid(), texts, pa.scalar(None, pa.string())))
-            first = last
-        return pa.concat_arrays(done) if done else pa.array([], pa.string())
-
-    return decode(ids)
+    spec = json.loads(vocabulary)
+    texts = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    tokens = F.split(F.lit("\n".join(texts.get(i, "") for i in range(max(texts) + 1))), "\n")
+    return F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), " ")
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
