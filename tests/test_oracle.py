@@ -6,7 +6,7 @@ import pytest
 
 from timeledger import jobs
 from timeledger.operators import audit, events, ingest, lookups, timezones
-from timeledger.plans import reports, sync
+from timeledger.plans import monitoring, reports, sync
 from timeledger.sources import landed
 from tests.oracle import assert_same, duck
 
@@ -16,6 +16,11 @@ CASES = {
     "weekly_project_hours": (jobs.weekly_project_hours, reports.WEEKLY_PROJECT_HOURS_SQL, True),
     "unassigned_time": (jobs.unassigned_time, reports.UNASSIGNED_TIME_SQL, True),
     "category_usage_by_month": (jobs.category_usage_by_month, reports.CATEGORY_USAGE_BY_MONTH_SQL, True),
+    "busy_time": (jobs.busy_time, reports.BUSY_TIME_SQL, False),
+    "overview_corrections": (jobs.overview_corrections, monitoring.OVERVIEW_CORRECTIONS_SQL, False),
+    "sync_changes": (jobs.sync_changes, monitoring.SYNC_CHANGES_SQL, False),
+    "quarantine_table": (jobs.quarantine_table, ingest.VALIDATE_EVENTS_SQL, False),
+    "mailbox_sync_status": (jobs.mailbox_sync_status, monitoring.MAILBOX_SYNC_STATUS_SQL, False),
     "overview_order": (jobs.overview_order, reports.OVERVIEW_ORDER_SQL, True),
     "event_project_activity": (jobs.event_project_activity, reports.EVENT_PROJECT_ACTIVITY_SQL, False),
     "event_minutes": (jobs.event_minutes, reports.EVENT_MINUTES_SQL, False),

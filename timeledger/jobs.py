@@ -23,6 +23,7 @@ from timeledger.operators import lookups as L
 from timeledger.operators import timezones as Z
 from timeledger.operators.audit import integrity_violations as audit_tables
 from timeledger.operators.distribute import fresh_folder
+from timeledger.plans import monitoring as M
 from timeledger.plans import reports as R
 from timeledger.plans import sync as SY
 from timeledger.plans.sql_views import run_sql
@@ -57,6 +58,10 @@ def unassigned_time(spark: SparkSession, folder: str, settings: RunSettings = DE
     return R.unassigned_time(t.events, t.categories, t.links, settings.report_tz)
 
 
+def busy_time(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    return R.busy_time(_events(spark, folder), settings.report_tz)
+
+
 def category_usage_by_month(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     t = read_stored(spark, folder)
     return R.category_usage_by_month(t.events, t.categories, t.links, settings.report_tz)
@@ -467,6 +472,33 @@ def day_overview_after_sync(spark: SparkSession, folder: str, settings: RunSetti
     return R.day_overview(t.events, t.categories, t.links, settings.report_tz)
 
 
+def overview_corrections(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Hours of the day overview that one refresh changes."""
+    before, after = (R.day_overview(t.events, t.categories, t.links, settings.report_tz, ordered=False)
+                     for t in (read_stored(spark, folder), _synced(spark, folder, settings)))
+    return M.overview_corrections(before, after)
+
+
+def sync_changes(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Events that one refresh adds or really changes."""
+    before, after = read_stored(spark, folder), _synced(spark, folder, settings)
+    # A refresh stamps every event it merges; only those can differ.
+    merged = after.events.where(F.col("updated_at") == TM.ntz(settings.as_of))
+    return M.event_changes(before.events, before.links, merged, after.links)
+
+
+def quarantine_table(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The rejected raw events that one refresh commits beside its tables."""
+    state = fresh_folder(spark, "sync")
+    _synced(spark, folder, settings, state)
+    store = ST.StateStore(spark, state)
+    return store.read_extra(store.latest(), "quarantine")
+
+
+def mailbox_sync_status(spark: SparkSession, folder: str) -> DataFrame:
+    return M.mailbox_sync_status(read_landed(spark, folder, "directory_pages"), read_landed(spark, folder, "event_pages"))
+
+
 def backfill_sync(spark: SparkSession, folder: str, day: str | None = "2026-01-12",
                   settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """One sync centred on ``day`` (YYYY-MM-DD; None means the day of as_of), then stop."""

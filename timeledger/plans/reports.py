@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from timeledger.functions import text as X
 from timeledger.functions import times as TM
@@ -137,6 +137,34 @@ def unassigned_time(events: DataFrame, categories: DataFrame, links: DataFrame,
     return grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).orderBy("user_email", "event_date")
 
 
+def busy_time(events: DataFrame, report_tz: str) -> DataFrame:
+    """Minutes in which each mailbox was occupied per local day, overlapping events counted once.
+
+    Events are split at local midnight. ``double_booked_minutes`` are those with two or more events,
+    ``booked_minutes`` the plain sum over events. Columns: user_email, event_date, busy_minutes,
+    double_booked_minutes, booked_minutes.
+    """
+    zone, last_minute = F.lit(report_tz), F.col("end_date") - F.expr("interval 1 minute")
+    live = live_events(events).select(
+        "user_email", TM.minute_index("start_date").alias("first"), TM.minute_index("end_date").alias("end"),
+        _local_day("start_date", report_tz).alias("first_day"), TM.utc_to_zone(last_minute, report_tz).cast("date").alias("last_day"))
+    days = live.where("first < end").select("user_email", "first", "end", F.explode(F.sequence("first_day", "last_day")).alias("event_date"))
+    midnight = lambda day: TM.minute_index(TM.local_midnight_utc(day, zone))
+    pieces = days.select("user_email", "event_date", F.greatest("first", midnight(F.col("event_date"))).alias("first"),
+                         F.least("end", midnight(F.date_add("event_date", 1))).alias("end"))
+    edges = pieces.select("user_email", "event_date", F.explode(F.array(
+        F.struct(F.col("first").alias("minute"), F.lit(1).alias("step")), F.struct(F.col("end").alias("minute"), F.lit(-1).alias("step")))).alias("edge"))
+    # Summed per minute first, so a mailbox's day has at most as many rows as minutes, however many events it has.
+    steps = edges.groupBy("user_email", "event_date", F.col("edge.minute").alias("minute")).agg(F.sum("edge.step").alias("step"))
+    by_minute = Window.partitionBy("user_email", "event_date").orderBy("minute")
+    spans = steps.select("user_email", "event_date", F.sum("step").over(by_minute).alias("events"),
+                         (F.lead("minute").over(by_minute) - F.col("minute")).alias("minutes"))
+    at_least = lambda n: F.sum(F.when(F.col("events") >= n, F.col("minutes")).otherwise(0))
+    return spans.groupBy("user_email", "event_date").agg(
+        at_least(1).alias("busy_minutes"), at_least(2).alias("double_booked_minutes"),
+        F.sum(F.col("events") * F.col("minutes")).alias("booked_minutes"))
+
+
 def category_usage_by_month(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str) -> DataFrame:
     """Live time per category and local month, over all mailboxes.
 
@@ -410,3 +438,14 @@ WITH named AS (
     FROM live JOIN named USING (event_id) GROUP BY ALL)
 SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g ORDER BY month, name, category_id
 """
+
+# Counts every covered minute on its own.
+BUSY_TIME_SQL = """
+WITH minutes AS (
+  SELECT user_email, unnest(range(date_trunc('minute', start_date), date_trunc('minute', end_date), INTERVAL 1 MINUTE)) AS m
+  FROM calendar_event WHERE NOT is_deleted),
+counted AS (SELECT user_email, m, count(*) AS n FROM minutes GROUP BY ALL)
+SELECT user_email, CAST(timezone('Europe/Amsterdam', timezone('UTC', m)) AS DATE) AS event_date, count(*) AS busy_minutes,
+       count(*) FILTER (WHERE n > 1) AS double_booked_minutes, CAST(sum(n) AS BIGINT) AS booked_minutes
+FROM counted GROUP BY ALL
+"""

@@ -296,13 +296,18 @@ def _landed_merge(select: str) -> str:
     return f"WITH {LANDED_CTES}, {ingest_ctes()}, {merge_ctes('winners')} {select}"
 
 
-def _synced_merge(select: str) -> str:
+def synced_ctes() -> str:
+    """All steps of a whole refresh, up to merged_events, upserted and relinked."""
     windowed = """
   windowed AS (
     SELECT v.* FROM valid v JOIN windows w ON v.user_email = w.user_email
     WHERE v.start_date < w.window_end AND v.end_date > w.window_start),"""
-    return (f"WITH {LANDED_CTES}, {zone_ctes(*DEFAULT_SYNC_DAYS)}, {ingest_ctes('windowed', windowed)}, "
-            f"{merge_ctes('winners')} {select}")
+    return (f"{LANDED_CTES}, {zone_ctes(*DEFAULT_SYNC_DAYS)}, {ingest_ctes('windowed', windowed)}, "
+            f"{merge_ctes('winners')}")
+
+
+def _synced_merge(select: str) -> str:
+    return f"WITH {synced_ctes()} {select}"
 
 
 _UPSERTED_COLUMNS = "category_id, name, is_project, is_activity, created_at, updated_at"
