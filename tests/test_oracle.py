@@ -19,6 +19,7 @@ CASES = {
     "busy_time": (jobs.busy_time, reports.BUSY_TIME_SQL, False),
     "overview_corrections": (jobs.overview_corrections, monitoring.OVERVIEW_CORRECTIONS_SQL, False),
     "sync_changes": (jobs.sync_changes, monitoring.SYNC_CHANGES_SQL, False),
+    "merge_lookalike_categories": (jobs.merge_lookalike_categories, sync.MERGED_LOOKALIKE_LINKS_SQL, False),
     "quarantine_table": (jobs.quarantine_table, ingest.VALIDATE_EVENTS_SQL, False),
     "mailbox_sync_status": (jobs.mailbox_sync_status, monitoring.MAILBOX_SYNC_STATUS_SQL, False),
     "overview_order": (jobs.overview_order, reports.OVERVIEW_ORDER_SQL, True),

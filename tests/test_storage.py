@@ -58,18 +58,27 @@ def test_state_store_commits_whole_versions(spark):
     assert store.latest() == 1 and store.read().events.count() == 2
 
 
+def landed_in_two_parts(spark, folder):
+    """Landed inputs with all fetches but the last, with the last one alone, and the stored tables."""
+    from timeledger.plans.sync import read_landed_inputs
+    from timeledger.sources.tables import read_stored
+    landed = read_landed_inputs(spark, folder)
+    last = landed.event_pages.agg({"fetch_seq": "max"}).first()[0]
+    part = lambda condition: landed._replace(event_pages=landed.event_pages.where(condition))
+    return part(f"fetch_seq < {last}"), part(f"fetch_seq = {last}"), read_stored(spark, folder)
+
+
 def test_second_sync_rewrites_only_touched_months(spark, data_dir):
     import os
-    from timeledger.plans.sync import plan_sync, read_landed_inputs, sync_calendar
+    from timeledger.plans.sync import plan_sync, sync_landed
     from timeledger.settings import DEFAULT_RUN
-    folder = os.path.join(data_dir, "sf0.001")
-    root = fresh_folder(spark, "test-two-syncs")
-    first = sync_calendar(spark, folder, folder, root, DEFAULT_RUN)
-    # A second run over the same pages with a later clock: the batch ids are
-    # merged again, everything else is carried over from version 1.
+    earlier, last, stored = landed_in_two_parts(spark, os.path.join(data_dir, "sf0.001"))
+    store = ST.StateStore(spark, fresh_folder(spark, "test-two-syncs"))
+    first = sync_landed(earlier, stored, store, DEFAULT_RUN)
+    # A second run over the last fetch with a later clock: its events are
+    # merged, everything else is carried over from version 1.
     later = DEFAULT_RUN.__class__(as_of=dt.datetime(2026, 1, 12, 7, 15))
-    second = sync_calendar(spark, folder, folder, root, later)
-    store = ST.StateStore(spark, root)
+    second = sync_landed(last, stored, store, later)
     assert store.latest() == 2
     m1, m2 = store.manifest(1)["calendar_event"], store.manifest(2)["calendar_event"]
     assert [m for m in m2 if m2[m] == m1.get(m)], "no month was reused"
@@ -77,7 +86,7 @@ def test_second_sync_rewrites_only_touched_months(spark, data_dir):
     l1, l2 = store.manifest(1)["calendar_event_calendar_category"], store.manifest(2)["calendar_event_calendar_category"]
     assert [m for m in l2 if l2[m] == l1.get(m)], "no link month was reused"
     # The same rows as merging the batch into the whole of version 1.
-    full = plan_sync(read_landed_inputs(spark, folder), first, later).tables
+    full = plan_sync(last, first, later).tables
     assert sorted(full.events.collect()) == sorted(second.events.collect())
     assert sorted(full.links.collect()) == sorted(second.links.collect())
 
@@ -125,16 +134,15 @@ def test_zone_map_from_xml(spark, tmp_path):
 def test_incremental_sync_with_deletions_equals_full_merge(spark, data_dir):
     import os
     from timeledger.operators.events import mark_events_deleted
-    from timeledger.plans.sync import deleted_in_latest_fetches, plan_sync, read_landed_inputs, sync_calendar
+    from timeledger.plans.sync import deleted_in_latest_fetches, plan_sync, sync_landed
     from timeledger.settings import DEFAULT_RUN
-    folder = os.path.join(data_dir, "sf0.001")
-    root = fresh_folder(spark, "test-two-syncs-deletes")
-    first = sync_calendar(spark, folder, folder, root, DEFAULT_RUN)
+    earlier, last, stored = landed_in_two_parts(spark, os.path.join(data_dir, "sf0.001"))
+    store = ST.StateStore(spark, fresh_folder(spark, "test-two-syncs-deletes"))
+    first = sync_landed(earlier, stored, store, DEFAULT_RUN)
     later = DEFAULT_RUN.__class__(as_of=dt.datetime(2026, 1, 12, 8))
-    second = sync_calendar(spark, folder, folder, root, later, detect_deletions=True)
-    landed = read_landed_inputs(spark, folder)
-    gone = deleted_in_latest_fetches(landed, first.events, later)
-    full = plan_sync(landed, first, later).tables
+    second = sync_landed(last, stored, store, later, detect_deletions=True)
+    full = plan_sync(last, first, later).tables
+    gone = deleted_in_latest_fetches(last, full.events, later)
     expected = mark_events_deleted(full.events, gone, later.as_of)
     assert gone.count() > 0
     assert sorted(expected.collect()) == sorted(second.events.collect())

@@ -35,6 +35,7 @@ from timeledger.sources.tables import read_landed, read_stored, table_path
 from timeledger.streaming.continuous import latest_tables, start_continuous_sync
 
 D = dt.datetime
+WEEK_LATER = RunSettings(as_of=D(2026, 1, 19, 7), centre=dt.date(2026, 1, 19))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,12 +346,10 @@ def detect_deleted_events(spark: SparkSession, folder: str, settings: RunSetting
 
     Commits the marked event table with the other two tables as a new version and returns the events found.
     """
-    stored = read_stored(spark, folder)
-    gone = SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), stored.events, settings)
     store = ST.StateStore(spark, state or fresh_folder(spark, "deletions"))
-    version = (store.latest() or 0) + 1
-    marked = E.mark_events_deleted(stored.events, gone, settings.as_of)
-    store.write(version, stored._replace(events=marked), {"deleted_events": gone})
+    stored = read_stored(spark, folder) if store.latest() is None else store.read()
+    gone = SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), stored.events, settings)
+    version = SY.delete_and_commit(store, stored, gone, settings.as_of, {"deleted_events": gone})
     return store.read_extra(version, "deleted_events")
 
 
@@ -499,6 +498,42 @@ def mailbox_sync_status(spark: SparkSession, folder: str) -> DataFrame:
     return M.mailbox_sync_status(read_landed(spark, folder, "directory_pages"), read_landed(spark, folder, "event_pages"))
 
 
+def sync_new_pages(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN,
+                   later: RunSettings = WEEK_LATER) -> DataFrame:
+    """The event table after two refreshes a week apart, with deletions on request between them.
+
+    The first refresh takes all fetches but the first and the last, as if the first one landed
+    late. The second takes what is left and moves its window on; it undoes no deletion with pages taken before.
+    """
+    landed, stored = SY.read_landed_inputs(spark, folder), read_stored(spark, folder)
+    store = ST.StateStore(spark, fresh_folder(spark, "sync"))
+    first, last = landed.event_pages.agg(F.min("fetch_seq"), F.max("fetch_seq")).first()
+    on_time = landed.event_pages.where((F.col("fetch_seq") > first) & (F.col("fetch_seq") < last))
+    SY.sync_landed(landed._replace(event_pages=on_time), stored, store, settings)
+    SY.delete_and_commit(store, stored, read_landed(spark, folder, "deletion_requests"), settings.as_of)
+    return SY.sync_landed(landed, stored, store, later).events
+
+
+def sync_versions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Row counts of the versions that refreshes commit: one before the last fetch landed, one after, and a repeat, which adds none."""
+    landed, stored = SY.read_landed_inputs(spark, folder), read_stored(spark, folder)
+    store = ST.StateStore(spark, fresh_folder(spark, "sync"))
+    last = landed.event_pages.agg(F.max("fetch_seq")).first()[0]
+    for pages in (landed.event_pages.where(F.col("fetch_seq") < last), landed.event_pages, landed.event_pages):
+        SY.sync_landed(landed._replace(event_pages=pages), stored, store, settings)
+    return store.row_counts()
+
+
+def merge_lookalike_categories(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The links after a refresh whose categories of the same look were merged.
+
+    A refresh tells other spellings of an accent apart and so makes categories that split a project's hours.
+    """
+    state = fresh_folder(spark, "sync")
+    _synced(spark, folder, settings, state)
+    return SY.merge_lookalikes_and_commit(ST.StateStore(spark, state)).links
+
+
 def backfill_sync(spark: SparkSession, folder: str, day: str | None = "2026-01-12",
                   settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """One sync centred on ``day`` (YYYY-MM-DD; None means the day of as_of), then stop."""

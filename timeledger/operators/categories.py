@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from timeledger.functions import text as X
 from timeledger.functions import times as TM
@@ -133,3 +135,30 @@ def wanted_links(staged: DataFrame, upserted: DataFrame) -> DataFrame:
     """(event_id, category_id) each batch event lists, after the category merge."""
     keyed = small_categories(upserted.select("category_id", X.name_key("name").alias("name_key")))
     return staged.select("event_id", "name_key").join(keyed, "name_key").select("event_id", "category_id").distinct()
+
+
+# --- names that look the same --------------------------------------------------------
+
+@F.arrow_udf(T.StringType())
+def look(names: pa.Array) -> pa.Array:
+    """A name as readers see it: no outer spaces, lower case, accents composed. Spark has no function to compose them."""
+    composed = lambda text: unicodedata.normalize("NFC", text)
+    return pa.array([None if n is None else composed(composed(n.strip(" ")).lower()) for n in names.to_pylist()], pa.string())
+
+
+def lookalike_categories(categories: DataFrame) -> DataFrame:
+    """Categories whose name looks like that of one with a smaller id. Columns: category_id, kept_id."""
+    looks = categories.select("category_id", look(F.col("name")).alias("look"))
+    kept = looks.groupBy("look").agg(F.min("category_id").alias("kept_id"))
+    return looks.join(kept, "look").where("category_id != kept_id").select("category_id", "kept_id")
+
+
+def relink_categories(links: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Links with each replaced category_id changed to its kept_id.
+
+    Links that become one have the earliest creation and the latest update of them; links to
+    missing events and categories stay.
+    """
+    moved = links.join(broadcast_if_small(replaced, CATEGORY_BROADCAST_ROWS), "category_id", "left")
+    return (moved.groupBy("event_id", F.coalesce("kept_id", "category_id").alias("category_id"))
+            .agg(F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at")))

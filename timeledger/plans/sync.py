@@ -9,6 +9,10 @@ One plan covers every mailbox; there is no loop over users. Steps:
    the last arrival per event id;
 4. event merge, insert-only category merge, link replacement for batch events;
 5. all three tables written together as one committed version.
+
+A state remembers which landed pages it has taken and which arrival each merged event
+came from. The next refresh takes only the other pages, so an event that was deleted
+or purged after its page landed does not come back.
 """
 
 from __future__ import annotations
@@ -16,9 +20,10 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from timeledger.operators import categories as C
+from timeledger.operators.distribute import broadcast_if_small
 from timeledger.operators.events import (
     detect_deleted_events, doomed_events, mark_events_deleted, purge_events_cascade, upsert_events,
 )
@@ -31,12 +36,23 @@ from timeledger.operators.timezones import (
     with_utc_window, zone_ctes,
 )
 from timeledger.plans.reports import DAY_OVERVIEW_SQL
+from timeledger.schemas import EVENT_PAGES
 from timeledger.settings import RunSettings
-from timeledger.sources.landed import LANDED_CTES, complete_fetches, page_event_ids
+from timeledger.sources.landed import (
+    ARRIVAL_ORDER, FETCH_KEY, LANDED_CTES, PAGE_KEY, complete_fetches, failed_fetches, page_event_ids,
+)
 from timeledger.sources.storage import NULL_MONTH, StateStore, month_part
 from timeledger.sources.tables import CalendarTables, read_landed, read_stored
 
 
+# Records of a state: the landed pages taken, and the arrival of each merged event.
+TAKEN_PAGES, MERGED_EVENTS = "taken_pages", "merged_events"
+TAKEN_SCHEMA = T.StructType([EVENT_PAGES[name] for name in PAGE_KEY])
+MERGED_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), *(EVENT_PAGES[name] for name in ARRIVAL_ORDER[:3]),
+                              T.StructField("pos", T.IntegerType())])
+BROADCAST_PAGES = 200_000  # page keys of about 50 bytes
+
+
 class LandedInputs(NamedTuple):
     directory_pages: DataFrame
     mailbox_settings: DataFrame
@@ -122,6 +138,65 @@ def deleted_in_latest_fetches(landed: LandedInputs, events: DataFrame, settings:
     return detect_deleted_events(events, windows, returned)
 
 
+def pages_not_taken(event_pages: DataFrame, taken: DataFrame) -> DataFrame:
+    """Keys of landed pages that are not among those taken; reads no event."""
+    return event_pages.select(*PAGE_KEY).distinct().join(taken, PAGE_KEY, "left_anti")
+
+
+def pages_to_sync(event_pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The landed pages with these keys, without fetches of which any page is bad, an earlier taken one included."""
+    failed = failed_fetches(event_pages).select(*FETCH_KEY)
+    wanted = keys.join(failed, FETCH_KEY, "left_anti")
+    return event_pages.join(broadcast_if_small(wanted, BROADCAST_PAGES), PAGE_KEY, "left_semi")
+
+
+def newer_arrivals(batch: DataFrame, merged: DataFrame) -> DataFrame:
+    """Batch events that arrived after what the state merged for the same event id, or that it never merged."""
+    last = merged.groupBy("event_id").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last_merged"))
+    newer = F.col("last_merged").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("last_merged"))
+    return batch.join(last, "event_id", "left").where(newer).select(*batch.columns)
+
+
+def delete_and_commit(store: StateStore, stored: CalendarTables, ids: DataFrame, as_of: dt.datetime,
+                      extra: dict[str, DataFrame] | None = None) -> int:
+    """Soft-delete the events with these ids and commit the next version; returns its number.
+
+    ``stored`` is used where the state has no version yet; after that only the months of the events are written.
+    """
+    latest = store.latest()
+    if latest is None:
+        store.write(1, stored._replace(events=mark_events_deleted(stored.events, ids, as_of)), extra)
+        return 1
+    stored = store.read(latest)
+    months = months_of(stored.events, ids)
+    events = mark_events_deleted(store.read_event_months(latest, months), ids, as_of)
+    links = store.read_link_months(latest, months | {NULL_MONTH})
+    store.write(latest + 1, CalendarTables(events, stored.categories, links), extra, base_version=latest, event_months=months)
+    return latest + 1
+
+
+def merge_lookalikes_and_commit(store: StateStore) -> CalendarTables:
+    """Merge categories whose names look the same and commit the next version, or none if there are none.
+
+    Of each group the smallest id stays and takes the links of the others. Only months with such links are written.
+    """
+    latest = store.latest()
+    stored = store.read(latest)
+    replaced = C.lookalike_categories(stored.categories).persist()
+    try:
+        if replaced.isEmpty():
+            return stored
+        moved = stored.links.join(C.small_categories(replaced), "category_id", "left_semi").select("event_id")
+        months = months_of(stored.events, moved)
+        links = C.relink_categories(store.read_link_months(latest, months | {NULL_MONTH}), replaced)
+        categories = stored.categories.join(C.small_categories(replaced), "category_id", "left_anti")
+        store.write(latest + 1, CalendarTables(store.read_event_months(latest, months), categories, links),
+                    base_version=latest, event_months=months)
+    finally:
+        replaced.unpersist()
+    return store.read(latest + 1)
+
+
 def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: str,
                      cutoff: dt.datetime) -> CalendarTables:
     """Remove soft-deleted events that ended before ``cutoff`` and their links;
@@ -182,51 +257,69 @@ def merge_touched_months(store: StateStore, base_version: int, base_events: Data
 def sync_calendar(spark: SparkSession, landing_folder: str, stored_folder: str, state_root: str,
                   settings: RunSettings, first_day: dt.date | None = None,
                   last_day: dt.date | None = None, detect_deletions: bool = False) -> CalendarTables:
+    """``sync_landed`` for the landed inputs and stored tables of two folders."""
+    return sync_landed(read_landed_inputs(spark, landing_folder), read_stored(spark, stored_folder),
+                       StateStore(spark, state_root), settings, first_day, last_day, detect_deletions)
+
+
+def sync_landed(landed: LandedInputs, stored: CalendarTables, store: StateStore, settings: RunSettings,
+                first_day: dt.date | None = None, last_day: dt.date | None = None,
+                detect_deletions: bool = False) -> CalendarTables:
     """Run the whole refresh and commit the new tables as the next version.
 
-    The stored tables are read from ``stored_folder`` when ``state_root``
-    has no committed version yet, else from its latest version. With
+    ``stored`` are the tables to start from when the state has no committed
+    version yet; after that its latest version is refreshed, by the landed pages
+    that no earlier refresh took. An event takes only a version that arrived after
+    the one it has. Without new pages nothing is committed. With
     ``detect_deletions``, stored events that their mailbox's latest complete
     fetch no longer returns are also soft-deleted. Returns the committed
     tables, read back from storage.
     """
-    store = StateStore(spark, state_root)
     latest = store.latest()
-    stored = read_stored(spark, stored_folder) if latest is None else store.read(latest)
-    landed = read_landed_inputs(spark, landing_folder)
-    windows = mailbox_windows(landed, settings, first_day, last_day)
     version = 1 if latest is None else latest + 1
+    windows = mailbox_windows(landed, settings, first_day, last_day)
+    keys, pages = landed.event_pages.select(*PAGE_KEY).distinct(), landed.event_pages
+    if latest is not None:
+        stored = store.read(latest)
+        keys = pages_not_taken(pages, store.read_record(latest, TAKEN_PAGES, TAKEN_SCHEMA)).persist()
+        pages = pages_to_sync(pages, keys)
     # Checked events feed the batch and the quarantine, and the batch feeds
     # all three tables: each is kept once instead of being recomputed.
     # Repeated pages are not removed here: the last arrival per event id
     # collapses their copies, and the quarantine is de-duplicated on its own.
-    checked = checked_events(landed.event_pages, settings.as_of, dedupe=False).persist()
+    checked = checked_events(pages, settings.as_of, dedupe=False).persist()
+    ingested = split_checked(checked)
+    batch = last_arrival_events(windowed_events(ingested.valid, windows))
+    if latest is not None:
+        batch = newer_arrivals(batch, store.read_record(latest, MERGED_EVENTS, MERGED_SCHEMA))
+    batch = batch.persist()
+    kept = [keys, checked, batch]
     try:
-        ingested = split_checked(checked)
-        batch = last_arrival_events(windowed_events(ingested.valid, windows)).persist()
-        try:
-            # Looked for after the merge: an older fetch may bring an event that the latest one no longer returns.
-            gone = None
-            if detect_deletions:
-                merged = upsert_events(stored.events, batch, settings.as_of)
-                gone = deleted_in_latest_fetches(landed, merged, settings).persist()
-            extra = {"quarantine": ingested.quarantine}
-            if latest is None:
-                tables = merge_batch(stored, batch, settings.as_of)
-                if gone is not None:
-                    tables = tables._replace(events=mark_events_deleted(tables.events, gone, settings.as_of))
-                store.write(version, tables, extra)
-            else:
-                # Only the start months the batch touches are merged and written.
-                categories, wanted = merge_categories(stored.categories, batch, settings.as_of)
-                events, links, months = merge_touched_months(store, latest, stored.events, batch, settings.as_of,
-                                                             wanted, gone)
-                store.write(version, CalendarTables(events, categories, links), extra,
-                            base_version=latest, event_months=months)
-        finally:
-            batch.unpersist()
+        # Looked for after the merge: an older fetch may bring an event that the latest one no longer returns.
+        gone = None
+        if detect_deletions:
+            merged = upsert_events(stored.events, batch, settings.as_of)
+            gone = deleted_in_latest_fetches(landed, merged, settings).persist()
+            kept.append(gone)
+        if latest is not None and keys.isEmpty() and (gone is None or gone.isEmpty()):
+            return stored
+        extra = {"quarantine": ingested.quarantine}
+        records = {TAKEN_PAGES: keys, MERGED_EVENTS: batch.select("event_id", *ARRIVAL_ORDER)}
+        if latest is None:
+            tables = merge_batch(stored, batch, settings.as_of)
+            if gone is not None:
+                tables = tables._replace(events=mark_events_deleted(tables.events, gone, settings.as_of))
+            store.write(version, tables, extra, records=records)
+        else:
+            # Only the start months the batch touches are merged and written.
+            categories, wanted = merge_categories(stored.categories, batch, settings.as_of)
+            events, links, months = merge_touched_months(store, latest, stored.events, batch, settings.as_of,
+                                                         wanted, gone)
+            store.write(version, CalendarTables(events, categories, links), extra,
+                        base_version=latest, event_months=months, records=records)
     finally:
-        checked.unpersist()
+        for table in kept:
+            table.unpersist()
     return store.read(version)
 
 
@@ -327,6 +420,12 @@ UPSERT_EVENTS_SQL = _landed_merge("SELECT * FROM merged_events")
 SYNC_CALENDAR_SQL = _synced_merge("SELECT * FROM merged_events")
 SYNC_CALENDAR_CATEGORIES_SQL = _synced_merge(f"SELECT {_UPSERTED_COLUMNS} FROM upserted")
 SYNC_CALENDAR_LINKS_SQL = _synced_merge("SELECT * FROM relinked")
+MERGED_LOOKALIKE_LINKS_SQL = _synced_merge("""
+, looks AS (SELECT category_id, min(category_id) OVER (
+              PARTITION BY nfc_normalize(lower(nfc_normalize(trim(name, ' '))))) AS kept_id FROM upserted)
+SELECT l.event_id, coalesce(k.kept_id, l.category_id) AS category_id, min(l.created_at) AS created_at,
+       max(l.updated_at) AS updated_at
+FROM relinked l LEFT JOIN looks k ON k.category_id = l.category_id GROUP BY 1, 2""")
 
 
 def _day_overview_after_sync() -> str:

@@ -13,6 +13,7 @@ Layout under a state root::
     v=<n>-<attempt>/calendar_category/
     v=<n>-<attempt>/calendar_event_calendar_category/
     v=<n>-<attempt>/<extra tables, e.g. quarantine>/
+    v=<n>-<attempt>/<records>/              (rows this version adds to a running record)
     v=<n>-<attempt>/_manifest/              (table, part, folder of every part)
     _commits/                               (version, its folder, and who wrote it)
 
@@ -20,7 +21,9 @@ Every attempt to write a version has a folder of its own, so two writers never
 overwrite each other's files; the commit record names the folder that counts.
 
 A version's event table is the union of the month folders its manifest
-names, which may belong to earlier versions.
+names, which may belong to earlier versions. A *record* is a table that only
+grows, such as the landed pages taken so far: each version writes its new rows and
+its manifest names the folders of all.
 """
 
 from __future__ import annotations
@@ -77,6 +80,7 @@ def read_tables(spark: SparkSession, folder: str) -> CalendarTables:
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False) for n in ("table_name", "part", "path")])
 WHOLE_TABLE = ""
+RECORD_PARTS = 100  # a record in more parts is written together as one
 # Folder name Spark gives rows whose layout value is null.
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -203,14 +207,31 @@ class StateStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.version_dir(version)}/{name}")
 
+    def read_record(self, version: int, name: str, schema: T.StructType) -> DataFrame:
+        """All rows of a record up to a version; none if nothing was recorded."""
+        return self._read_months(self.manifest(version).get(name, {}).values(), schema)
+
+    def row_counts(self) -> DataFrame:
+        """Rows of each stored table in every committed version. Columns: version, table_name, row_count.
+
+        Version 0, the tables a stream started from, is not counted.
+        """
+        counts = self.spark.createDataFrame([], "version long, table_name string, row_count long")
+        for version in sorted(self.committed() - {0}):
+            for name, table in zip(S.STORED_TABLES, self.read(version)):
+                counts = counts.union(table.agg(F.count("*").alias("n")).select(F.lit(version).cast("long"), F.lit(name), "n"))
+        return counts
+
     def write(self, version: int, tables: CalendarTables, extra: dict[str, DataFrame] | None = None,
-              base_version: int | None = None, event_months: set[str] | None = None, writer: str = "sync") -> bool:
+              base_version: int | None = None, event_months: set[str] | None = None, writer: str = "sync",
+              records: dict[str, DataFrame] | None = None) -> bool:
         """Write and commit a version; a version already committed is left alone.
 
         With ``base_version`` and ``event_months``, ``tables.events`` holds the
         new rows of those start months only and ``tables.links`` the links of
         those months and of missing events; the other months of both tables
-        are taken over from the base version without being rewritten. Returns
+        are taken over from the base version without being rewritten, and so are
+        its records, to which ``records`` adds rows. Returns
         True when this call committed the version, and fails if another writer
         committed the same one meanwhile. ``writer`` is kept in the commit record.
         """
@@ -219,6 +240,14 @@ class StateStore:
         folder = f"{self.root}/v={version}-{uuid.uuid4().hex}"
         for name, df in (extra or {}).items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        base = {} if base_version is None else self.manifest(base_version)
+        kept_records = {name: part for name, part in base.items() if name not in S.STORED_TABLES}
+        for name, new in (records or {}).items():
+            earlier = kept_records.get(name, {})
+            if len(earlier) >= RECORD_PARTS:
+                new, earlier = new.unionByName(self._read_months(earlier.values(), new.schema)), {}
+            new.write.mode("overwrite").parquet(f"{folder}/{name}")
+            kept_records[name] = {**earlier, str(version): f"{folder}/{name}"}
         event_path = f"{folder}/{S.EVENT_TABLE}"
         write_event_table(tables.events, event_path)
         link_path = f"{folder}/{S.LINK_TABLE}"
@@ -227,12 +256,12 @@ class StateStore:
                  S.LINK_TABLE: _written_month_parts(self.spark, link_path, S.EVENT_CATEGORY_LINK)}
         if base_version is not None:
             rewritten = (event_months or set()) | {NULL_MONTH}
-            base = self.manifest(base_version)
             for name in parts:
                 kept = {m: p for m, p in base.get(name, {}).items()
                         if m not in (rewritten if name == S.LINK_TABLE else (event_months or set()))}
                 parts[name] = {**kept, **parts[name]}
         tables.categories.select(*S.CATEGORY_COLUMNS).write.mode("overwrite").parquet(f"{folder}/{S.CATEGORY_TABLE}")
+        parts.update(kept_records)
         rows = [(name, m, p) for name in parts for m, p in sorted(parts[name].items())]
         rows.append((S.CATEGORY_TABLE, WHOLE_TABLE, f"{folder}/{S.CATEGORY_TABLE}"))
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
