@@ -33,8 +33,8 @@ from timeledger.llm.tables import read_table
 WORD_END = "</w>"
 END = "\n"  # stands for the word end inside the automaton; no byte is written as it
 NEVER = 1 << 60
-CACHED_WORDS = 250_000
-KNOWN_PAIRS = 1_000_000
+CACHED_WORDS = 100_000  # per worker process, and as many older ones: about 40 MB
+KNOWN_PAIRS = 250_000  # about 30 MB
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -204,7 +204,7 @@ def encode_text(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = encoder(shared.value)
-        rows = [bpe.encode(t) if t else b"" for t in texts.to_pylist()]
+        rows = [bpe.encode(t) if t else b"" for t in (s.as_py() for s in texts)]
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int64).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(rows), np.int32), pa.int32())
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

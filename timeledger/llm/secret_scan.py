@@ -149,7 +149,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 @F.arrow_udf(SPANS)
 def secret_spans(texts: pa.Array) -> pa.Array:
-    found = [[dict(zip(("kind", "start", "end"), span)) for span in find_secrets(t)] for t in texts.to_pylist()]
+    found = [[dict(zip(("kind", "start", "end"), span)) for span in find_secrets(t)] for t in (s.as_py() for s in texts)]
     return pa.array(found, pa.list_(SPAN))
 
 
@@ -165,7 +165,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 @F.arrow_udf(T.StringType())
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     cleaned = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+    for text, found in zip((t.as_py() for t in texts), spans.to_pylist()):
         if found:
             pieces, at = [], 0
             for span in found:
