@@ -19,7 +19,12 @@ def der(tag: int, content: bytes) -> bytes:
 
 RSA = der(0x30, der(2, b"\0") + b"".join(der(2, bytes(range(1, 30))) for _ in range(8)))
 PKCS8 = der(0x30, der(2, b"\0") + der(0x30, der(6, b"\x2a\x86\x48")) + der(4, b"k" * 40))
+DSA = der(0x30, der(2, b"\0") + b"".join(der(2, bytes(range(1, 30))) for _ in range(5)))
+ENCRYPTED = der(0x30, der(0x30, der(6, b"\x2a\x86\x48") + der(0x30, der(4, b"salt"))) + der(4, b"\xc5" * 160))
+DIGEST = der(0x30, der(0x30, der(6, b"\x2a\x86\x48") + der(5, b"")) + der(4, b"d" * 32))
 SSH = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"", b"x" * 40))
+LONG_SSH = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + b"\0\0\0\1" + b"".join(
+    len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"x" * 136))
 TOKEN = ".".join(b64(json.dumps(p).encode()).rstrip("=") for p in ({"alg": "HS256"}, {"sub": "made-up"})) + ".c2lnbmF0dXJl"
 
 
@@ -40,6 +45,33 @@ def test_spans(text, spans):
     assert find_secrets(text) == spans
 
 
+def wrapped(written: str, line_break: str = "\n") -> str:
+    return line_break.join(written[k:k + 64] for k in range(0, len(written), 64))
+
+
+KEYS = {"rsa": RSA, "dsa": DSA, "pkcs8": PKCS8, "encrypted": ENCRYPTED, "ssh": LONG_SSH}
+FORMS = {
+    "one line": b64, "wrapped": lambda key: wrapped(b64(key)), "indented": lambda key: wrapped(b64(key), "\r\n    "),
+    "escaped": lambda key: wrapped(b64(key), "\\n").replace("/", "\\/"),
+    "pem": lambda key: f"-----BEGIN PRIVATE KEY-----\n{wrapped(b64(key))}\n-----END PRIVATE KEY-----",
+    "pem in json": lambda key: json.dumps(f"-----BEGIN PRIVATE KEY-----\n{wrapped(b64(key))}\n-----END PRIVATE KEY-----\n")[1:-3],
+    "upper-case hex": lambda key: key.hex().upper(), "wrapped hex": lambda key: wrapped(key.hex().upper()),
+}
+
+
+@pytest.mark.parametrize("key, form", [(k, f) for k in KEYS for f in FORMS if k != "ssh" or "hex" not in f])
+def test_keys_in_every_form(key, form):
+    written = FORMS[form](KEYS[key])
+    for before, after in (("", ""), ('{"private_key": "', '\\n", "id": 7}'), ("The key\n", "\n\nKind regards\nMIMI"), ("nothing\\n", "\\nelse")):
+        spans = [s for s in find_secrets(before + written + after) if s[0] != "hex"]
+        assert spans == [("ssh_key" if key == "ssh" else "der_key", len(before), len(before + written))]
+
+
+@pytest.mark.parametrize("data", [DIGEST, RSA[:-1], DSA[:-1], ENCRYPTED[:-1], der(0x30, b"".join(der(2, b"\1" * 20) for _ in range(3)))])
+def test_other_structures_are_no_keys(data):
+    assert not [s for form in FORMS.values() for s in find_secrets(form(data)) if s[0] != "hex"]
+
+
 def test_scan_and_redaction_keep_all_rows_and_columns(spark):
     rows = [(1, "a token=abcdefghij b", "x"), (1, "a token=abcdefghij b", "x"), (None, None, None), (3, "", "y"), (4, "x" * 500_000, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, secrets string")

@@ -8,10 +8,14 @@ reported:
 - ``jwt``: a signed token whose header and payload decode to JSON objects and
   whose header names an algorithm;
 - ``der_key``: base64 or hex text of a DER private key, whose nested lengths fit
-  exactly and whose fields are those of an RSA, EC or PKCS#8 key;
+  exactly and whose fields are those of an RSA, DSA, EC or PKCS#8 key, the latter
+  encrypted or not;
 - ``ssh_key``: base64 text of an OpenSSH private key, whose length-prefixed
   fields fit inside the text.
 
+Keys may be wrapped over lines, with or without BEGIN and END lines, and the line breaks
+may be escaped, as in JSON. A key tells its own length, so the words around it do not matter.
+
 Spans are (kind, start, end) in code points, end exclusive. They cover the
 whole match, an assignment's keyword included.
 """
@@ -22,6 +26,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -30,7 +35,7 @@ from timeledger.llm.tables import read_table
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "jwt", "der_key", "ssh_key")
-MIN_VALUE, MIN_ACCESS, MIN_HEX, MIN_BASE64 = 8, 16, 32, 40
+MIN_VALUE, MIN_ACCESS, MIN_HEX = 8, 16, 32
 REDACTED = "[redacted]"
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -39,8 +44,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # The look-behind keeps a long run from being tried again at each of its characters.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{%d,}" % MIN_HEX)
 JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}" % MIN_BASE64)
-PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+# White space and line breaks inside a key; a backslash before anything else, such as a slash, only escapes it.
+BREAKS = r"(?:\s|\\++[nrt]?+)"
+BREAK = re.compile(BREAKS)
+BASE64 = re.compile(BREAKS + r"*+([A-Za-z0-9+/_-]+)")
+HEX_DIGITS = re.compile(BREAKS + r"*+([0-9A-Fa-f]+)")
+PADDING = re.compile("={0,2}")
+PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*PRIVATE KEY-----")
+# A DER sequence starts with byte 0x30, so its base64 text with "M" and one of A to P; an OpenSSH key's with "b3Bl".
+KEY_START = re.compile(r"-----BEGIN |M(?=[A-P])|b3Bl|30(?=[0-9A-Fa-f]{%d})" % (MIN_HEX - 2))
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
@@ -51,7 +63,7 @@ INTEGER, OCTETS, OID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 def decode_base64(text: str) -> bytes:
     """The bytes of standard or URL-safe base64, padded or not; b"" if it is neither."""
-    body = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    body = BREAK.sub("", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -78,7 +90,7 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether the bytes are one private key: RSA (nine integers), EC or PKCS#8."""
+    """Whether the bytes are one private key: RSA (nine integers), DSA (six), EC or PKCS#8, encrypted or not."""
     if data[:1] != b"\x30":
         return False
     outer = der_fields(data)
@@ -86,10 +98,14 @@ def is_der_key(data: bytes) -> bool:
         return False
     fields = der_fields(outer[0][1]) or []
     tags = [tag for tag, _ in fields]
+    if tags == [SEQUENCE, OCTETS]:  # encrypted; a digest looks alike, but its algorithm has no parameters
+        return [tag for tag, _ in der_fields(fields[0][1]) or []] == [OID, SEQUENCE]
     if tags[:1] != [INTEGER]:
         return False
     if len(tags) >= 9 and set(tags[:9]) == {INTEGER}:
         return True
+    if tags == [INTEGER] * 6:
+        return fields[0][1] == b"\0"
     if tags[1:2] == [OCTETS]:
         return fields[0][1] == b"\x01" and len(fields[1][1]) >= 16
     if tags[1:3] == [SEQUENCE, OCTETS]:
@@ -123,6 +139,71 @@ def key_kind(data: bytes) -> str | None:
     return "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
 
 
+def read_bytes(text: str, start: int, size: int, digits: re.Pattern) -> tuple[bytes, int]:
+    """Up to ``size`` bytes written from ``start`` on as BASE64 or HEX_DIGITS, over line breaks, and where they end."""
+    missing, runs, end = size * 2 if digits is HEX_DIGITS else -(-size * 4 // 3), [], start
+    while missing > 0 and (m := digits.match(text, end)):
+        runs.append(m[1][:missing])
+        missing, end = missing - len(runs[-1]), m.start(1) + len(runs[-1])
+    written = "".join(runs)
+    return (bytes.fromhex(written[:len(written) & ~1]) if digits is HEX_DIGITS else decode_base64(written)), end
+
+
+def der_size(head: bytes) -> int:
+    """How many bytes a DER private key with these first bytes has; 0 if it cannot be one."""
+    width = head[1] & 0x7F if len(head) > 1 and head[1] & 0x80 else 0
+    if len(head) < 3 + width or width > 4 or head[2 + width] not in (INTEGER, SEQUENCE):
+        return 0
+    return 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
+
+
+def ssh_size(text: str, start: int) -> int:
+    """How many bytes the OpenSSH key has whose base64 text starts here; 0 if its fields do not tell."""
+    size = len(SSH_MAGIC)
+    for field in ("cipher", "kdf", "options", "keys", "public", "private"):
+        size += 4
+        data, _ = read_bytes(text, start, size, BASE64)
+        if len(data) < size or not data.startswith(SSH_MAGIC):
+            return 0
+        number = int.from_bytes(data[-4:], "big")
+        if field != "keys":
+            size += number
+        elif number != 1:
+            return 0
+    return size
+
+
+def key_at(text: str, start: int) -> tuple[str, int] | None:
+    """Kind and end of the private key that starts here, if one does."""
+    if text[start] == "-":
+        m = PEM.match(text, start)
+        return (kind, m.end()) if m and (kind := key_kind(decode_base64(m[1]))) else None
+    if text[start] == "b":
+        _, end = read_bytes(text, start, ssh_size(text, start) or 1, BASE64)
+        if m := BASE64.match(text, end - 1):  # what follows on the last line belongs to the key
+            end = m.end()
+        kind = key_kind(decode_base64(text[start:end]))
+    else:
+        digits = HEX_DIGITS if text[start] == "3" else BASE64
+        size = der_size(read_bytes(text, start, 9, digits)[0])
+        if not 0 < size <= len(text) - start:
+            return None
+        data, end = read_bytes(text, start, size, digits)
+        kind = key_kind(data)
+        if digits is HEX_DIGITS:
+            return (kind, end) if kind else None
+    return (kind, end + len(PADDING.match(text, end)[0])) if kind else None
+
+
+def find_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """The private keys of a text, each once: with its BEGIN and END lines, if it has them."""
+    at = 0
+    while m := KEY_START.search(text, at):
+        kind, at = key_at(text, m.start()) or (None, m.start() + 1)
+        if kind:
+            yield kind, m.start(), at
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of one text, by start, then in the order of ``KINDS``."""
     if not text:
@@ -132,18 +213,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found.update(("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE)
     if "AKIA" in text:
         found.update(("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS)
-    for m in HEX.finditer(text):
-        found.add(("hex", *m.span()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
-            found.add(("der_key", *m.span()))
+    found.update(("hex", *m.span()) for m in HEX.finditer(text))
     if "eyJ" in text:
         found.update(("jwt", *m.span()) for m in JWT.finditer(text) if is_signed_token(m[1], m[2]))
-    # A DER sequence starts with byte 0x30, so its base64 text with "M"; an OpenSSH key with "b3Bl".
-    for m in BASE64.finditer(text):
-        if m[0][0] in "Mb" and (kind := key_kind(decode_base64(m[0]))):
-            found.add((kind, *m.span()))
-    if "-----BEGIN" in text:
-        found.update((kind, *m.span()) for m in PEM.finditer(text) if (kind := key_kind(decode_base64(m[1]))))
+    found.update(find_keys(text))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
