@@ -38,6 +38,13 @@ def test_main_text_of_pages(spark):
     assert {r.html: r.text for r in found} == pages
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<svg/>", '<SVG class="icon" />', '<svg class="icon"><path d="M0"/></svg>'])
+@pytest.mark.parametrize("later", ["", "<svg><text>drawn</text></svg>"])
+def test_svg_ahead_of_the_article(icon, later):
+    tree = read_page(f"<body>{icon}<article><p>One</p><p>Two</p></article>{later}</body>")
+    assert [piece[2] for piece in tree.pieces] == ["One", "Two"]
+
+
 def test_main_text_on_unseen_layouts(spark):
     rng = random.Random(123)
     pages = [training_page(rng) for _ in range(200)]

@@ -83,6 +83,8 @@ def read_page(html: str) -> Tree:
                 if tag in INLINE and open_tags[place] not in INLINE:
                     break  # an inline end tag closes nothing outside its block
             continue
+        if tag == "svg" and attributes.endswith("/"):
+            continue  # empty; the other elements of RAW do not close themselves, a slash in them is ignored
         if tag in RAW or tag == "head":
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
             if tag != "head" or end:
