@@ -79,6 +79,16 @@ def test_mix_follows_weights_and_caps(spark):
     assert mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_mix_reaches_its_targets_without_unique_ids(spark):
+    """Sources whose documents have no id, one id, or are in good part copies of one row."""
+    rows = [(None, "none", f"a{k} b c") for k in range(400)] + [(7, "same", f"a{k} b c") for k in range(400)]
+    rows += [(k if k % 4 else -1, "copies", f"a{k} b c" if k % 4 else "d e f") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed in range(3):
+        taken = {r["source"]: 3 * r["count"] for r in mix_sources(docs, weights=(2, 5, 5), seed=seed).groupBy("source").count().collect()}
+        assert all(abs(taken[source] - wanted) <= 3 for source, wanted in (("copies", 600), ("none", 1500), ("same", 1500))), taken
+
+
 def test_url_verdicts(spark):
     urls = {"http://A.Bad.org/x?y": "block", "https://good.org": "allow", None: "allow", "bad.org/x": "allow", "ftp://x.net/es/1": "block",
             "http://net/es/": "block", "http://planet/es/": "allow", "http://x.net/es/ok/": "allow"}
