@@ -15,7 +15,7 @@ from timeledger.llm.near_duplicates import near_duplicates
 from timeledger.llm.quality_model import THRESHOLD, quality_score, train_on_folder
 from timeledger.llm.secret_scan import redact_secrets
 from timeledger.llm.tables import read_table
-from timeledger.operators.distribute import broadcast_if_small, fresh_folder
+from timeledger.operators.distribute import broadcast_if_small, fresh_folder, with_row_numbers
 
 BROADCAST_IDS = 1_000_000  # of 8 bytes
 
@@ -29,12 +29,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    Documents without words are in no group and stay, as do rows without an id.
+    Documents without words are in no group and stay, as do rows without an id. Of rows equal in id
+    and text one stays; different texts with the same id are documents of their own.
     """
+    columns, key = docs.columns, "doc_id"
     if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).checkpoint()
-    surplus = near_duplicates(docs).where("doc_id != component_id").select("doc_id").checkpoint()
-    return docs.join(broadcast_if_small(surplus, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+        key = "number_by_id"
+        numbered = with_row_numbers(docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]), [F.col("doc_id"), F.col("text")], key)
+        docs = numbered.unionByName(docs.where("doc_id is null"), allowMissingColumns=True).checkpoint()
+    found = near_duplicates(docs.select(F.col(key).cast("long").alias("doc_id"), "text"))
+    surplus = found.where("doc_id != component_id").select(F.col("doc_id").alias(key)).checkpoint()
+    return docs.join(broadcast_if_small(surplus, BROADCAST_IDS), key, "left_anti").select(*columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,10 @@ def test_stages_on_odd_rows(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).isEmpty()
+
+
+def test_texts_with_the_same_id_are_documents_of_their_own(spark):
+    rows = [(1, "one two three four five six"), (1, "a quite different text with the same id"), (1, "one two three four five six"),
+            (2, "a quite different text with the same id"), (3, "alone"), (None, "alone"), (1, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], *rows[4:]], key=str)
