@@ -62,6 +62,14 @@ def test_chat_windows_hold_each_turn_once(spark):
     assert trained[1] == [r[3] for r in rows[:1200] if r[2] == "assistant"]
 
 
+def test_turns_without_conversation_id_are_one_conversation(spark):
+    """Made-up turns."""
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = {r.conv_id: [tuple(t) for t in r.turns] for r in windows.select("conv_id", new_turns(windows).alias("turns")).collect()}
+    assert found == {None: [("user", "a"), ("assistant", "b")], 1: [("user", "c")]}
+
+
 def test_mix_follows_weights_and_caps(spark):
     rows = [(k, "big" if k % 10 else None if k % 20 else "small", "w " * (1 + k % 17), k) for k in range(3000)] + [(9999, "void", None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int")

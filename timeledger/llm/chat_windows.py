@@ -39,6 +39,13 @@ def estimated_tokens(text: Column) -> Column:
     return F.ceil(F.octet_length(text) / 4) + 4
 
 
+def join_in_conversation(turns: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Join on conv_id, null included, and ``key``."""
+    other = other.withColumnsRenamed({"conv_id": "other_conv_id", key: "other_key"})
+    same = F.col("conv_id").eqNullSafe(F.col("other_conv_id")) & (F.col(key) == F.col("other_key"))
+    return turns.join(other, same).drop("other_conv_id", "other_key")
+
+
 def prefix_sums(turns: DataFrame) -> DataFrame:
     """Add ``place`` (from 1) and ``before`` (tokens of earlier turns) of each turn in its conversation.
 
@@ -51,7 +58,7 @@ def prefix_sums(turns: DataFrame) -> DataFrame:
     parts = turns.groupBy("conv_id", "part").agg(F.count("*").alias("part_turns"), F.sum("tokens").alias("part_tokens"))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("conv_id", "part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("part_turns", "part_tokens")])
-    return (turns.join(parts, ["conv_id", "part"])
+    return (join_in_conversation(turns, parts, "part")
             .withColumns({"place": F.col("place") + F.col("part_turns"), "before": F.col("before") + F.col("part_tokens")})
             .drop("part", "part_turns", "part_tokens"))
 
@@ -60,9 +67,10 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     """One row per window: conv_id, window (from 0), text, n_repeated, loss.
 
     ``conversations`` has conv_id, turn, role and text; other columns are not read. Turns are
-    ordered by turn, role and text, nulls first; null roles and texts count as empty. ``n_repeated``
-    turns at the start of the text were new in an earlier window. ``loss`` lists (start, length) in code
-    points of what is trained on: the texts of new assistant turns. ``history`` is at most ``budget``.
+    ordered by turn, role and text, nulls first; null roles and texts count as empty, turns with a
+    null conv_id as one conversation. ``n_repeated`` turns at the start of the text were new in an
+    earlier window. ``loss`` lists (start, length) in code points of what is trained on: the texts
+    of new assistant turns. ``history`` is at most ``budget``.
     """
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = prefix_sums(turns.withColumn("tokens", estimated_tokens(F.col("text"))))
@@ -71,7 +79,7 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     of_conversation = Window.partitionBy("conv_id")
     spans = turns.groupBy("conv_id", "span").agg(F.max(F.col("before") + F.col("tokens")).alias("end"))
     spans = spans.withColumns({"window": F.row_number().over(of_conversation.orderBy("span")) - 1, "windows": F.count("*").over(of_conversation)})
-    turns = turns.join(spans, ["conv_id", "span"])
+    turns = join_in_conversation(turns, spans, "span")
 
     last = F.col("windows") - 1
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
