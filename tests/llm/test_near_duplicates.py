@@ -51,6 +51,11 @@ def test_components_match_all_pairs(spark, docs, block_shingles):
     assert found == {k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def test_similarity_that_the_bands_would_miss_is_refused():
+    with pytest.raises(ValueError, match="at least 80"):
+        near_duplicates(None, percent=79)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 

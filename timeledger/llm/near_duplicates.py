@@ -34,6 +34,7 @@ from timeledger.operators.distribute import broadcast_if_small, shared_root
 
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
+LEAST_PERCENT = 80  # the similarity from which on texts practically always share a band
 SKETCH_BITS = 512
 SKETCH_MARGIN = 0.25  # a pair is confirmed unless its sketches put it this far below the threshold
 BLOCK_SHINGLES = 2_000_000  # per task, about 10 MB of text
@@ -162,8 +163,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     documents are linked if 100 * shared shingles >= percent * all shingles of both.
     component_id is the smallest doc_id reachable over links, the own one included.
     Texts with fewer words than a shingle have one shingle, the whole text. Null and empty texts
-    have none and are linked with nothing. Upper-case A-Z count as lower case.
+    have none and are linked with nothing. Upper-case A-Z count as lower case. ``percent`` is at
+    least LEAST_PERCENT, as the bands would miss links of less similar texts.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent is {percent}, but must be at least {LEAST_PERCENT}")
     shared_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     signed = signatures(docs, shingle_words).checkpoint()
