@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, functions as F
 
 # Service time text: a full date, optionally 'T' and a clock time with 1 to 7
-# fraction digits, optionally followed by 'Z' or a +HH:MM / -HH:MM offset.
-SERVICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,7})?(Z|[+-]\d{2}:\d{2})?)?\z"
+# fraction digits and a +HH:MM / -HH:MM offset; a 'Z' may end any of them.
+SERVICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,7})?([+-]\d{2}:\d{2})?)?Z?\z"
 # The part kept: the date and clock time, with at most 6 fraction digits.
 SERVICE_TIME_KEPT = r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?)"
 

@@ -11,6 +11,7 @@ lifecycle, round trip) write under a new folder in the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,6 +27,7 @@ from timeledger.operators.distribute import fresh_folder
 from timeledger.plans import monitoring as M
 from timeledger.plans import reports as R
 from timeledger.plans import sync as SY
+from timeledger.plans.derived import EventHistory, StoredOverview
 from timeledger.plans.sql_views import run_sql
 from timeledger.schemas import EVENT_LOOKUP_COLUMNS
 from timeledger.settings import DEFAULT_RUN, RunSettings, parse_day
@@ -524,6 +526,43 @@ def sync_versions(spark: SparkSession, folder: str, settings: RunSettings = DEFA
     return store.row_counts()
 
 
+def _follow_changes(spark: SparkSession, folder: str, settings: RunSettings, table) -> ST.StateStore:
+    """A state whose derived ``table`` has followed three changes, 15 minutes apart.
+
+    They are a sync of all fetches but the last, the deletions on request, and a sync of the last fetch.
+    """
+    landed, stored = SY.read_landed_inputs(spark, folder), read_stored(spark, folder)
+    store = ST.StateStore(spark, fresh_folder(spark, "followed"), [table])
+    clocks = [replace(settings, as_of=settings.as_of + dt.timedelta(minutes=15 * n)) for n in range(3)]
+    last = landed.event_pages.agg(F.max("fetch_seq")).first()[0]
+    SY.sync_landed(landed._replace(event_pages=landed.event_pages.where(F.col("fetch_seq") < last)), stored, store, clocks[0])
+    SY.delete_and_commit(store, stored, read_landed(spark, folder, "deletion_requests"), clocks[1].as_of)
+    SY.sync_landed(landed, stored, store, clocks[2])
+    return store
+
+
+def event_history(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """What every event said at any time, over two refreshes with deletions between them."""
+    history = EventHistory()
+    return history.read(_follow_changes(spark, folder, settings, history))
+
+
+def overview_increment(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The stored day overview after two refreshes with deletions between them, each of which corrected it."""
+    overview = StoredOverview(settings.report_tz)
+    return overview.read(_follow_changes(spark, folder, settings, overview))
+
+
+def undo_sync(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The event table after two refreshes of which the second was taken back."""
+    landed, stored = SY.read_landed_inputs(spark, folder), read_stored(spark, folder)
+    store = ST.StateStore(spark, fresh_folder(spark, "undo"))
+    last = landed.event_pages.agg(F.max("fetch_seq")).first()[0]
+    for pages in (landed.event_pages.where(F.col("fetch_seq") < last), landed.event_pages):
+        SY.sync_landed(landed._replace(event_pages=pages), stored, store, settings)
+    return SY.undo_and_commit(store).events
+
+
 def merge_lookalike_categories(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """The links after a refresh whose categories of the same look were merged.
 

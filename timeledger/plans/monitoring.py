@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from timeledger.operators.categories import distinct_links
 from timeledger.operators.timezones import users_with_mail
-from timeledger.plans.reports import DAY_OVERVIEW_SQL
+from timeledger.plans.reports import DAY_OVERVIEW_SQL, OVERVIEW_KEY
 from timeledger.plans.sync import DAY_OVERVIEW_AFTER_SYNC_SQL, synced_ctes
 from timeledger.sources.landed import FETCH_KEY, LANDED_CTES, complete_fetches, failed_fetches
 
 CONTENT_COLUMNS = ("description", "end_date", "is_deleted", "start_date", "subject", "user_email", "user_name")
-OVERVIEW_KEY = ("user_email", "user_name", "event_date", "project_name", "activity_name")
 
 
 def mailbox_sync_status(directory_pages: DataFrame, event_pages: DataFrame) -> DataFrame:

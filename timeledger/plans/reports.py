@@ -28,8 +28,8 @@ from timeledger.operators.categories import category_names, distinct_links, smal
 from timeledger.operators.categories import event_categories as event_categories_named
 from timeledger.operators.distribute import with_row_numbers
 
-OVERVIEW_COLUMNS = ["user_email", "user_name", "event_date", "project_name", "activity_name",
-                    "total_minutes", "total_hours"]
+OVERVIEW_KEY = ["user_email", "user_name", "event_date", "project_name", "activity_name"]
+OVERVIEW_COLUMNS = [*OVERVIEW_KEY, "total_minutes", "total_hours"]
 OVERVIEW_SORT_KEYS = ("user_email", "event_date", "project_name", "activity_name", "user_name")
 
 
@@ -78,9 +78,8 @@ def event_project_activity(events: DataFrame, categories: DataFrame, links: Data
             .select("event_id", "project_name", "activity_name"))
 
 
-def day_overview(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str,
-                 ordered: bool = True) -> DataFrame:
-    """Minutes and quarter hours per mailbox, organiser, local day, project, activity."""
+def overview_rows(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str) -> DataFrame:
+    """The minutes of each live event in every row of the day overview it counts for. Columns: the report's key, minutes."""
     projects, activities = _projects_and_activities(links, categories)
     live = live_events(events).select(
         "event_id", "user_email", "user_name",
@@ -88,8 +87,13 @@ def day_overview(events: DataFrame, categories: DataFrame, links: DataFrame, rep
         TM.minute_boundaries("start_date", "end_date").alias("minutes"),
     )
     # Inner join to projects: events without a project drop out before the fan-out.
-    fanned = live.join(projects, "event_id").join(activities, "event_id", "left")
-    grouped = fanned.groupBy("user_email", "user_name", "event_date", "project_name", "activity_name").agg(
+    return live.join(projects, "event_id").join(activities, "event_id", "left").select(*OVERVIEW_KEY, "minutes")
+
+
+def day_overview(events: DataFrame, categories: DataFrame, links: DataFrame, report_tz: str,
+                 ordered: bool = True) -> DataFrame:
+    """Minutes and quarter hours per mailbox, organiser, local day, project, activity."""
+    grouped = overview_rows(events, categories, links, report_tz).groupBy(*OVERVIEW_KEY).agg(
         F.sum("minutes").cast("long").alias("total_minutes"))
     result = grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).select(*OVERVIEW_COLUMNS)
     return result.orderBy(*overview_sort()) if ordered else result

@@ -18,6 +18,7 @@ or purged after its page landed does not come back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -41,7 +42,7 @@ from timeledger.settings import RunSettings
 from timeledger.sources.landed import (
     ARRIVAL_ORDER, FETCH_KEY, LANDED_CTES, PAGE_KEY, complete_fetches, failed_fetches, page_event_ids,
 )
-from timeledger.sources.storage import NULL_MONTH, StateStore, month_part
+from timeledger.sources.storage import LAYOUT_COLUMN, NULL_MONTH, DerivedTable, MonthRows, StateStore, month_part, row_month
 from timeledger.sources.tables import CalendarTables, read_landed, read_stored
 
 
@@ -152,17 +153,36 @@ def pages_to_sync(event_pages: DataFrame, keys: DataFrame) -> DataFrame:
 
 def newer_arrivals(batch: DataFrame, merged: DataFrame) -> DataFrame:
     """Batch events that arrived after what the state merged for the same event id, or that it never merged."""
-    last = merged.groupBy("event_id").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last_merged"))
+    last = (merged.join(batch.select("event_id"), "event_id", "left_semi")
+            .groupBy("event_id").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last_merged")))
     newer = F.col("last_merged").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("last_merged"))
     return batch.join(last, "event_id", "left").where(newer).select(*batch.columns)
 
 
+def record_merged(store: StateStore, base_version: int | None, batch: DataFrame) -> MonthRows:
+    """The record of merged events with a batch added: one row per event, however often it was merged.
+
+    It is laid out by the start month that an event had when it was merged. Only months that
+    lose or gain a row are written.
+    """
+    new = batch.select("event_id", *ARRIVAL_ORDER, month_part().alias(LAYOUT_COLUMN))
+    if base_version is None:
+        return MonthRows(new, set())
+    with_month = lambda rows: rows.select("*", row_month().alias(LAYOUT_COLUMN))
+    replaced = with_month(store.read_record(base_version, MERGED_EVENTS, MERGED_SCHEMA)).join(new.select("event_id"), "event_id", "left_semi")
+    months = {r[0] for r in replaced.select(LAYOUT_COLUMN).union(new.select(LAYOUT_COLUMN)).distinct().collect()}
+    kept = (with_month(store.read_record(base_version, MERGED_EVENTS, MERGED_SCHEMA, months))
+            .join(new.select("event_id"), "event_id", "left_anti"))
+    return MonthRows(kept.unionByName(new), months)
+
+
 def delete_and_commit(store: StateStore, stored: CalendarTables, ids: DataFrame, as_of: dt.datetime,
                       extra: dict[str, DataFrame] | None = None) -> int:
     """Soft-delete the events with these ids and commit the next version; returns its number.
 
     ``stored`` is used where the state has no version yet; after that only the months of the events are written.
     """
+    store.start(stored)
     latest = store.latest()
     if latest is None:
         store.write(1, stored._replace(events=mark_events_deleted(stored.events, ids, as_of)), extra)
@@ -171,14 +191,31 @@ def delete_and_commit(store: StateStore, stored: CalendarTables, ids: DataFrame,
     months = months_of(stored.events, ids)
     events = mark_events_deleted(store.read_event_months(latest, months), ids, as_of)
     links = store.read_link_months(latest, months | {NULL_MONTH})
-    store.write(latest + 1, CalendarTables(events, stored.categories, links), extra, base_version=latest, event_months=months)
+    store.write(latest + 1, CalendarTables(events, stored.categories, links), extra, base_version=latest, event_months=months, as_of=as_of)
     return latest + 1
 
 
-def merge_lookalikes_and_commit(store: StateStore) -> CalendarTables:
+def undo_and_commit(store: StateStore, as_of: dt.datetime | None = None) -> CalendarTables:
+    """Take back the latest version: commit the tables as they were before it. Returns them.
+
+    No version is removed and no row written. The landed pages the version took count as not taken,
+    so the next sync takes them again. ``as_of`` is needed if the state has derived tables. A version
+    that a stream committed can't be taken back: the stream merges its arrivals again.
+    """
+    commits = store.commits()
+    if len(commits) < 2:
+        raise ValueError(f"nothing to take back under {store.root}")
+    latest, before = sorted(commits, reverse=True)[:2]
+    if (commits[latest]["writer"] or "").startswith("stream:"):
+        raise ValueError(f"version {latest} under {store.root} was committed by a stream")
+    return store.read(store.restore(before, as_of))
+
+
+def merge_lookalikes_and_commit(store: StateStore, as_of: dt.datetime | None = None) -> CalendarTables:
     """Merge categories whose names look the same and commit the next version, or none if there are none.
 
     Of each group the smallest id stays and takes the links of the others. Only months with such links are written.
+    ``as_of`` is needed if the state has derived tables.
     """
     latest = store.latest()
     stored = store.read(latest)
@@ -191,21 +228,23 @@ def merge_lookalikes_and_commit(store: StateStore) -> CalendarTables:
         links = C.relink_categories(store.read_link_months(latest, months | {NULL_MONTH}), replaced)
         categories = stored.categories.join(C.small_categories(replaced), "category_id", "left_anti")
         store.write(latest + 1, CalendarTables(store.read_event_months(latest, months), categories, links),
-                    base_version=latest, event_months=months)
+                    base_version=latest, event_months=months, as_of=as_of)
     finally:
         replaced.unpersist()
     return store.read(latest + 1)
 
 
-def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: str,
-                     cutoff: dt.datetime) -> CalendarTables:
+def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: str, cutoff: dt.datetime,
+                     as_of: dt.datetime | None = None, derived: Sequence[DerivedTable] = ()) -> CalendarTables:
     """Remove soft-deleted events that ended before ``cutoff`` and their links;
     commit events, categories (unchanged) and links together as the next version.
 
     ``stored`` is read where the state has no version yet; after that its latest
     version is purged, and only the months that lose an event are written.
+    ``derived`` names the state's derived tables, if it has any; they need ``as_of``.
     """
-    store = StateStore(spark, state_root)
+    store = StateStore(spark, state_root, derived)
+    store.start(stored)
     latest = store.latest()
     if latest is None:
         events, links = purge_events_cascade(stored.events, stored.links, cutoff)
@@ -215,7 +254,7 @@ def purge_and_commit(spark: SparkSession, stored: CalendarTables, state_root: st
     months = months_of(stored.events, doomed_events(stored.events, cutoff))
     events, links = purge_events_cascade(store.read_event_months(latest, months),
                                          store.read_link_months(latest, months | {NULL_MONTH}), cutoff)
-    store.write(latest + 1, CalendarTables(events, stored.categories, links), base_version=latest, event_months=months)
+    store.write(latest + 1, CalendarTables(events, stored.categories, links), base_version=latest, event_months=months, as_of=as_of)
     return store.read(latest + 1)
 
 
@@ -275,6 +314,7 @@ def sync_landed(landed: LandedInputs, stored: CalendarTables, store: StateStore,
     fetch no longer returns are also soft-deleted. Returns the committed
     tables, read back from storage.
     """
+    store.start(stored)
     latest = store.latest()
     version = 1 if latest is None else latest + 1
     windows = mailbox_windows(landed, settings, first_day, last_day)
@@ -304,7 +344,7 @@ def sync_landed(landed: LandedInputs, stored: CalendarTables, store: StateStore,
         if latest is not None and keys.isEmpty() and (gone is None or gone.isEmpty()):
             return stored
         extra = {"quarantine": ingested.quarantine}
-        records = {TAKEN_PAGES: keys, MERGED_EVENTS: batch.select("event_id", *ARRIVAL_ORDER)}
+        records = {TAKEN_PAGES: keys, MERGED_EVENTS: record_merged(store, latest, batch)}
         if latest is None:
             tables = merge_batch(stored, batch, settings.as_of)
             if gone is not None:
@@ -316,7 +356,7 @@ def sync_landed(landed: LandedInputs, stored: CalendarTables, store: StateStore,
             events, links, months = merge_touched_months(store, latest, stored.events, batch, settings.as_of,
                                                          wanted, gone)
             store.write(version, CalendarTables(events, categories, links), extra,
-                        base_version=latest, event_months=months, records=records)
+                        base_version=latest, event_months=months, records=records, as_of=settings.as_of)
     finally:
         for table in kept:
             table.unpersist()

@@ -21,15 +21,19 @@ Every attempt to write a version has a folder of its own, so two writers never
 overwrite each other's files; the commit record names the folder that counts.
 
 A version's event table is the union of the month folders its manifest
-names, which may belong to earlier versions. A *record* is a table that only
-grows, such as the landed pages taken so far: each version writes its new rows and
-its manifest names the folders of all.
+names, which may belong to earlier versions. So may those of *records*, further
+tables that a state keeps: of some, such as the landed pages taken so far, each version
+adds rows; others are laid out by month, and a version replaces the months it changes.
+*Derived tables* are records that every version brings up to date from the events it
+changes, whoever writes it (see ``timeledger.plans.derived``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -81,6 +85,7 @@ MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False) for n in ("table_name", "part", "path")])
 WHOLE_TABLE = ""
 RECORD_PARTS = 100  # a record in more parts is written together as one
+DERIVED = "derived_"  # begins the name of every derived table
 # Folder name Spark gives rows whose layout value is null.
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -90,6 +95,39 @@ def month_part(ts: str = "start_date"):
     return F.coalesce(TM.month_key(ts), F.lit(NULL_MONTH))
 
 
+class MonthRows(NamedTuple):
+    """New rows of a record laid out by month, in column ``start_month``, and the months they replace."""
+
+    rows: DataFrame
+    months: set[str]
+
+
+class Change(NamedTuple):
+    """What a version does to the stored tables: the rows of the months it writes, before and after.
+
+    ``as_of`` is null for the tables that a state starts from.
+    """
+
+    version: int
+    as_of: dt.datetime | None
+    before: CalendarTables
+    after: CalendarTables
+
+
+class DerivedTable(Protocol):
+    """A record that follows the stored tables."""
+
+    name: str
+
+    def update(self, store: StateStore, base_version: int | None, change: Change) -> DataFrame | MonthRows:
+        """The rows that a change adds, or those of the months it alters."""
+
+
+def row_month():
+    """The month part that a row of a record laid out by month was read from."""
+    return F.regexp_extract(F.input_file_name(), f"/{LAYOUT_COLUMN}=([^/]+)/", 1)
+
+
 def _write_link_months(spark: SparkSession, links: DataFrame, event_path: str, path: str) -> None:
     """Write links laid out by the start month of their event.
 
@@ -130,9 +168,10 @@ class StateStore:
     months. The category table is small and stored whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, derived: Sequence[DerivedTable] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.derived = derived
 
     def version_dir(self, version: int) -> str:
         """Folder of a committed version."""
@@ -207,9 +246,34 @@ class StateStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.version_dir(version)}/{name}")
 
-    def read_record(self, version: int, name: str, schema: T.StructType) -> DataFrame:
-        """All rows of a record up to a version; none if nothing was recorded."""
-        return self._read_months(self.manifest(version).get(name, {}).values(), schema)
+    def read_record(self, version: int, name: str, schema: T.StructType, months: set[str] | None = None) -> DataFrame:
+        """All rows of a record up to a version, or those of some months; none if nothing was recorded."""
+        parts = self.manifest(version).get(name, {})
+        return self._read_months([path for m, path in parts.items() if months is None or m in months], schema)
+
+    def start(self, stored: CalendarTables) -> None:
+        """Commit the tables that a state with derived tables starts from as version 0, if it has no version yet."""
+        if self.derived and self.latest() is None:
+            self.write(0, stored)
+
+    def restore(self, version: int, as_of: dt.datetime | None = None, writer: str = "restore") -> int:
+        """Commit the tables and records of an earlier version as the latest one; returns its number.
+
+        Nothing is rewritten: the new version names the earlier one's folders. Derived tables go on
+        from the latest version and take the return as a change made at ``as_of``.
+        """
+        latest = self._check(None)
+        now, then = self.manifest(latest), self.manifest(self._check(version))
+        folder = f"{self.root}/v={latest + 1}-{uuid.uuid4().hex}"
+        parts = {name: part for name, part in then.items() if not name.startswith(DERIVED)}
+        parts |= {name: part for name, part in now.items() if name.startswith(DERIVED)}
+        months = {m for name in (S.EVENT_TABLE, S.LINK_TABLE) for m in {**now.get(name, {}), **then.get(name, {})}
+                  if now.get(name, {}).get(m) != then.get(name, {}).get(m)}
+        sides = [self.read(v)._replace(events=self.read_event_months(v, months), links=self.read_link_months(v, months))
+                 for v in (latest, version)]
+        self._derive(parts, folder, latest, Change(latest + 1, as_of, *sides))
+        self._commit(latest + 1, folder, parts, writer)
+        return latest + 1
 
     def row_counts(self) -> DataFrame:
         """Rows of each stored table in every committed version. Columns: version, table_name, row_count.
@@ -224,16 +288,17 @@ class StateStore:
 
     def write(self, version: int, tables: CalendarTables, extra: dict[str, DataFrame] | None = None,
               base_version: int | None = None, event_months: set[str] | None = None, writer: str = "sync",
-              records: dict[str, DataFrame] | None = None) -> bool:
+              records: dict[str, DataFrame | MonthRows] | None = None, as_of: dt.datetime | None = None) -> bool:
         """Write and commit a version; a version already committed is left alone.
 
         With ``base_version`` and ``event_months``, ``tables.events`` holds the
         new rows of those start months only and ``tables.links`` the links of
         those months and of missing events; the other months of both tables
         are taken over from the base version without being rewritten, and so are
-        its records, to which ``records`` adds rows. Returns
+        its records, to which ``records`` adds rows or months. Returns
         True when this call committed the version, and fails if another writer
         committed the same one meanwhile. ``writer`` is kept in the commit record.
+        ``as_of`` is the time of the change for derived tables, which need it after the first version.
         """
         if version in self.committed():
             return False
@@ -241,35 +306,63 @@ class StateStore:
         for name, df in (extra or {}).items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         base = {} if base_version is None else self.manifest(base_version)
-        kept_records = {name: part for name, part in base.items() if name not in S.STORED_TABLES}
+        parts = {name: part for name, part in base.items() if name not in S.STORED_TABLES}
         for name, new in (records or {}).items():
-            earlier = kept_records.get(name, {})
-            if len(earlier) >= RECORD_PARTS:
-                new, earlier = new.unionByName(self._read_months(earlier.values(), new.schema)), {}
-            new.write.mode("overwrite").parquet(f"{folder}/{name}")
-            kept_records[name] = {**earlier, str(version): f"{folder}/{name}"}
+            self._write_record(parts, folder, version, name, new)
         event_path = f"{folder}/{S.EVENT_TABLE}"
         write_event_table(tables.events, event_path)
         link_path = f"{folder}/{S.LINK_TABLE}"
         _write_link_months(self.spark, tables.links, event_path, link_path)
-        parts = {S.EVENT_TABLE: _written_month_parts(self.spark, event_path),
-                 S.LINK_TABLE: _written_month_parts(self.spark, link_path, S.EVENT_CATEGORY_LINK)}
-        if base_version is not None:
-            rewritten = (event_months or set()) | {NULL_MONTH}
-            for name in parts:
-                kept = {m: p for m, p in base.get(name, {}).items()
-                        if m not in (rewritten if name == S.LINK_TABLE else (event_months or set()))}
-                parts[name] = {**kept, **parts[name]}
-        tables.categories.select(*S.CATEGORY_COLUMNS).write.mode("overwrite").parquet(f"{folder}/{S.CATEGORY_TABLE}")
-        parts.update(kept_records)
+        category_path = f"{folder}/{S.CATEGORY_TABLE}"
+        tables.categories.select(*S.CATEGORY_COLUMNS).write.mode("overwrite").parquet(category_path)
+        written = {S.EVENT_TABLE: _written_month_parts(self.spark, event_path),
+                   S.LINK_TABLE: _written_month_parts(self.spark, link_path, S.EVENT_CATEGORY_LINK)}
+        if self.derived:
+            none = [self.spark.createDataFrame([], S.STORED_SCHEMAS[name]) for name in S.STORED_TABLES]
+            before = CalendarTables(*none) if base_version is None else CalendarTables(
+                self.read_event_months(base_version, event_months or set()), self.read(base_version).categories,
+                self.read_link_months(base_version, (event_months or set()) | {NULL_MONTH}))
+            after = CalendarTables(self._read_months(written[S.EVENT_TABLE].values()),
+                                   self.spark.read.schema(S.CALENDAR_CATEGORY).parquet(category_path),
+                                   self._read_months(written[S.LINK_TABLE].values(), S.EVENT_CATEGORY_LINK))
+            self._derive(parts, folder, base_version, Change(version, as_of, before, after))
+        elif any(name.startswith(DERIVED) for name in parts):
+            raise ValueError(f"the state under {self.root} has derived tables; name them when opening it")
+        for name, new in written.items():
+            replaced = (event_months or set()) | ({NULL_MONTH} if name == S.LINK_TABLE else set())
+            parts[name] = {m: p for m, p in base.get(name, {}).items() if m not in replaced} | new
+        parts[S.CATEGORY_TABLE] = {WHOLE_TABLE: category_path}
+        self._commit(version, folder, parts, writer)
+        return True
+
+    def _write_record(self, parts: dict[str, dict[str, str]], folder: str, version: int, name: str,
+                      new: DataFrame | MonthRows) -> None:
+        """Write a record's new rows and enter their folders in ``parts``."""
+        path, earlier = f"{folder}/{name}", parts.get(name, {})
+        if isinstance(new, MonthRows):
+            new.rows.hint("rebalance", LAYOUT_COLUMN).write.mode("overwrite").partitionBy(LAYOUT_COLUMN).parquet(path)
+            schema = T.StructType([f for f in new.rows.schema if f.name != LAYOUT_COLUMN])
+            kept = {m: p for m, p in earlier.items() if m not in new.months}
+            parts[name] = kept | _written_month_parts(self.spark, path, schema)
+            return
+        if len(earlier) >= RECORD_PARTS:
+            new, earlier = new.unionByName(self._read_months(earlier.values(), new.schema)), {}
+        new.write.mode("overwrite").parquet(path)
+        parts[name] = {**earlier, str(version): path}
+
+    def _derive(self, parts: dict[str, dict[str, str]], folder: str, base_version: int | None, change: Change) -> None:
+        if self.derived and base_version is not None and change.as_of is None:
+            raise ValueError("derived tables need the time of the change")
+        for table in self.derived:
+            self._write_record(parts, folder, change.version, table.name, table.update(self, base_version, change))
+
+    def _commit(self, version: int, folder: str, parts: dict[str, dict[str, str]], writer: str) -> None:
         rows = [(name, m, p) for name in parts for m, p in sorted(parts[name].items())]
-        rows.append((S.CATEGORY_TABLE, WHOLE_TABLE, f"{folder}/{S.CATEGORY_TABLE}"))
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
         self.spark.createDataFrame([(version, folder, writer)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits")
         if self.version_dir(version) != folder:
             raise RuntimeError(f"version {version} under {self.root} was committed by another writer at the same time")
-        return True
 
 
 # --- catalog lifecycle --------------------------------------------------------------
