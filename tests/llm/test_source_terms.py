@@ -61,6 +61,7 @@ def test_equals_plain_count(spark, monkeypatch):
 
 
 def test_long_text_and_empty_table(spark):
-    rows = [(k, "long " * 300_000 if k == 0 else "long short", "en", f"s{k % 2}", None, None) for k in range(31)]
+    texts = ["long " * 300_000, "long/Short-" * 100_000, "é" * 100_000 + " short"]
+    rows = [(k, (texts + ["long short"] * 30)[k], "en", f"s{k % 2}", None, None) for k in range(33)]
     assert {tuple(r) for r in compare_sources(spark.createDataFrame(rows, SCHEMA)).collect()} == plain(rows)
     assert compare_sources(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -5,14 +5,15 @@ different ones, so each task first counts its chunks, every different chunk of t
 taken apart into terms once, and the terms are joined back to the counts. A term is a run
 of ASCII letters and characters beyond ASCII, with A-Z in lower case.
 
-A language keeps the terms that at least ``MIN_DOCUMENTS`` of its documents hold. Documents are
-counted exactly without a row for every word of every document: where a task sees that many
-documents with one chunk, the chunk's terms are kept for certain; other chunks carry the numbers of
-their documents, and these are counted for terms that several chunks share.
+A language keeps the terms that at least ``MIN_DOCUMENTS`` of its documents hold. Few chunks need a
+row for every document to count them exactly: where a task sees that many documents with one chunk,
+the chunk's terms are kept for certain, and terms whose chunks have fewer documents altogether are not
+kept. The documents of the other chunks are counted for the terms that several chunks share.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from timeledger.llm.tables import read_table
-from timeledger.operators.distribute import fresh_folder
+from timeledger.operators.distribute import broadcast_if_small, fresh_folder
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -29,41 +30,52 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SHARES = 1_000_000_000  # shares of a term are whole numbers out of so many
 SMOOTHING = 5  # added to the count of every kept term
-CHUNKS_AT_ONCE = 1_000_000  # words of the documents that a task counts together
+CHUNKS_AT_ONCE = 3_000_000  # words of the documents that a task counts together
 COUNTS_AT_ONCE = 200_000  # counts of terms that are compared in one task
 CELLS_AT_ONCE = 2_000_000
+LONG_CHUNK = 200  # bytes; longer chunks are cut between their terms
+TERM_BYTES = re.compile(rb"[A-Za-z\x80-\xff]+")
+BROADCAST_TERMS = 500_000  # of about 50 bytes
 
-CHUNKS = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("documents", pa.int64()),
-                    ("counts", pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())]))), ("members", pa.list_(pa.int64()))])
-
-
-def chunk_rows(documents: dict[str, list[tuple[str, int, bytes]]]) -> pa.RecordBatch:
-    """One row per language and chunk of some documents (source, number, text), and one without a chunk per language."""
-    out = {name: [] for name in CHUNKS.names}
-    for lang, texts in documents.items():
-        by_source, sets = defaultdict(Counter), []
-        for source, number, text in texts:
-            chunks = text.split()
-            by_source[source].update(chunks)
-            sets.append((number, set(chunks)))
-        held = Counter()
-        for _, chunks in sets:
-            held.update(chunks)
-        counts, members = defaultdict(list), defaultdict(list)
-        for source, chunks in by_source.items():
-            for chunk, n in chunks.items():
-                counts[chunk].append({"source": source, "n": n})
-        for number, chunks in sets:
-            for chunk in chunks:
-                if held[chunk] < MIN_DOCUMENTS:
-                    members[chunk].append(number)
-        # A source whose documents have no words is known by this row.
-        rows = [(b"", 0, [{"source": source, "n": 0} for source in by_source], []),
-                *((chunk, n, counts[chunk], members.get(chunk)) for chunk, n in held.items())]
-        out["lang"] += [lang] * len(rows)
-        for name, values in zip(CHUNKS.names[1:], zip(*rows)):
-            out[name] += [v.decode() for v in values] if name == "chunk" else values
-    return pa.RecordBatch.from_pydict(out, schema=CHUNKS)
+CHUNKS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("chunk", pa.string()), ("n", pa.int64()),
+                    ("number", pa.int64()), ("documents", pa.int64())])
+
+
+def count_text(text: bytes) -> Counter:
+    chunks = Counter(text.split())
+    for chunk in [c for c in chunks if len(c) > LONG_CHUNK]:
+        n = chunks.pop(chunk)
+        for piece, times in Counter(TERM_BYTES.findall(chunk)).items():
+            chunks[piece] += n * times
+    return chunks
+
+
+def chunk_rows(lang: str, texts: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    """The chunks of some documents (source, number, text) of one language.
+
+    ``n`` says how often a source has a chunk, or a single document, named by ``number``, if few documents
+    hold it. ``documents`` counts these in one row of each chunk and is 0 in its other rows. One row
+    without a chunk per source tells of sources whose documents have no words.
+    """
+    counted, held = [(source, number, count_text(text)) for source, number, text in texts], Counter()
+    for _, _, chunks in counted:
+        held.update(chunks.keys())
+    common, sources, found, times, numbers = defaultdict(Counter), [], [], [], []
+    for source, number, chunks in counted:
+        rare = [chunk for chunk in chunks if held[chunk] < MIN_DOCUMENTS]
+        found += rare
+        times += [chunks.pop(chunk) for chunk in rare]
+        sources += [source] * len(rare)
+        numbers += [number] * len(rare)
+        common[source].update(chunks)
+    for source, chunks in common.items():
+        found += [b"", *chunks]
+        times += [0, *chunks.values()]
+        sources += [source] * (len(chunks) + 1)
+        numbers += [None] * (len(chunks) + 1)
+    documents = [held.pop(chunk, 0) for chunk in found]
+    columns = [pa.repeat(pa.scalar(lang), len(found)), sources, pa.array(found, pa.binary()).cast(pa.string()), times, numbers, documents]
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, CHUNKS)], schema=CHUNKS)
 
 
 def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,17 +87,29 @@ def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting[lang.as_py()].append((source.as_py(), number.as_py(), data))
             size += len(data) // 6 + 1
             if size >= CHUNKS_AT_ONCE:
-                yield chunk_rows(waiting)
+                yield from (chunk_rows(*texts) for texts in waiting.items())
                 waiting, size = defaultdict(list), 0
-    if waiting:
-        yield chunk_rows(waiting)
+    yield from (chunk_rows(*texts) for texts in waiting.items())
 
 
 def terms_of_chunks(chunks: DataFrame) -> DataFrame:
-    """The terms of every different chunk and how often it holds each. Columns: chunk, term, times."""
+    """The terms of every different chunk, by the languages that have it.
+
+    Columns: lang, chunk, term, times (how often the chunk holds it), least and most (bounds of the chunk's documents).
+    """
+    by_lang = (chunks.where("documents > 0").select("lang", "chunk", "documents").repartition("chunk")
+               .groupBy("chunk", "lang").agg(F.max("documents").alias("least"), F.sum("documents").alias("most")))
+    different = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "least", "most")).alias("langs"))
     found = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    return (chunks.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
-            .groupBy("chunk", "term").agg(F.count("*").alias("times")))
+    terms = different.select("chunk", "langs", found.alias("found")).select("chunk", "langs", "found", F.explode(F.array_distinct("found")).alias("term"))
+    times = F.size(F.filter("found", lambda t: t == F.col("term"))).alias("times")
+    return terms.select("chunk", "term", times, F.inline("langs"))
+
+
+def possible_terms(terms: DataFrame) -> DataFrame:
+    """Terms whose chunks have enough documents together. ``certain``: one chunk alone has. Columns: lang, term, certain."""
+    bounds = terms.groupBy("lang", "term").agg(F.max("least").alias("least"), F.sum("most").alias("most"))
+    return bounds.where(F.col("most") >= MIN_DOCUMENTS).select("lang", "term", (F.col("least") >= MIN_DOCUMENTS).alias("certain"))
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -94,16 +118,6 @@ def share(count: Column, total: Column, kept: Column) -> Column:
     return 1 + F.call_function("div", whole, (total + SMOOTHING * kept).cast("decimal(20,0)"))
 
 
-def kept_terms(used: DataFrame) -> DataFrame:
-    """(lang, term) of terms that enough documents hold. ``used`` has a row per term and counted chunk."""
-    bounds = used.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
-    certain = bounds.where(F.col("least") >= MIN_DOCUMENTS).select("lang", "term")
-    open_terms = bounds.where((F.col("least") < MIN_DOCUMENTS) & (F.col("most") >= MIN_DOCUMENTS)).select("lang", "term")
-    members = (used.where(F.col("documents") < MIN_DOCUMENTS).select("lang", "term", "members").join(open_terms, ["lang", "term"], "left_semi")
-               .select("lang", "term", F.explode("members").alias("number")).distinct())
-    return certain.union(members.groupBy("lang", "term").count().where(F.col("count") >= MIN_DOCUMENTS).select("lang", "term"))
-
-
 DISTANCES = pa.schema([("lang", pa.string()), ("source", pa.string()), ("item", pa.string()), ("value", pa.int64())])
 
 
@@ -155,16 +169,21 @@ def compare_sources(docs: DataFrame) -> DataFrame:
 
     read = docs.select(F.monotonically_increasing_id().alias("number"), "text",
                        *(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")))
-    chunks = written(read.mapInArrow(count_chunks, "lang string, chunk string, documents long, "
-                                     "counts array<struct<source: string, n: long>>, members array<long>"), "chunks")
-    used = written(chunks.join(terms_of_chunks(chunks), "chunk").drop("chunk"), "used")
-    kept = kept_terms(used)
-    counts = written(used.select("lang", "term", "times", F.inline("counts")).groupBy("lang", "source", "term")
-                     .agg(F.sum(F.col("n") * F.col("times")).alias("count")).join(kept, ["lang", "term"], "left_semi"), "counts")
+    chunks = written(read.mapInArrow(count_chunks, "lang string, source string, chunk string, n long, number long, documents long"), "chunks")
+    terms = written(terms_of_chunks(chunks), "terms")
+    possible = written(possible_terms(terms), "possible")
+    wanted = written(terms.join(broadcast_if_small(possible, BROADCAST_TERMS), ["lang", "term"])
+                     .select("lang", "chunk", "term", "times", "certain"), "wanted")
+    used = chunks.join(broadcast_if_small(wanted, BROADCAST_TERMS), ["lang", "chunk"])
+    members = used.where("not certain").select("lang", "term", "number").distinct().groupBy("lang", "term").count()
+    kept = (possible.where("certain").select("lang", "term")
+            .union(members.where(F.col("count") >= MIN_DOCUMENTS).select("lang", "term")))
+    counts = written(used.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("count"))
+                     .join(kept, ["lang", "term"], "left_semi"), "counts")
     of_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
     langs = of_lang.groupBy("lang").agg(F.sum("lang_count").alias("lang_total"), F.count("*").alias("kept"))
     sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = written(chunks.where("chunk = ''").select("lang", F.inline("counts")).select("lang", "source").distinct()
+    groups = written(chunks.where("chunk = ''").select("lang", "source").distinct()
                      .join(sums, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0), "groups")
 
     group, shares = ["lang", "source"], counts.join(groups, ["lang", "source"]).withColumn("share", share(F.col("count"), F.col("total"), F.col("kept")))
