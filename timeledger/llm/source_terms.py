@@ -5,20 +5,18 @@ different ones, so each task first counts its chunks, every different chunk of t
 taken apart into terms once, and the terms are joined back to the counts. A term is a run
 of ASCII letters and characters beyond ASCII, with A-Z in lower case.
 
-A language keeps the terms that at least ``MIN_DOCUMENTS`` of its documents hold. Few chunks need a
-row for every document to count them exactly: where a task sees that many documents with one chunk,
-the chunk's terms are kept for certain, and terms whose chunks have fewer documents altogether are not
-kept. The documents of the other chunks are counted for the terms that several chunks share.
+A language keeps the terms that at least ``MIN_DOCUMENTS`` of its documents hold. Few of them need
+a closer look: one chunk of a term may have so many documents, or all its chunks together too few. Only for
+other terms the documents of their chunks, which are few, are counted one by one.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from timeledger.llm.tables import read_table
@@ -30,76 +28,89 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SHARES = 1_000_000_000  # shares of a term are whole numbers out of so many
 SMOOTHING = 5  # added to the count of every kept term
-CHUNKS_AT_ONCE = 3_000_000  # words of the documents that a task counts together
+BYTES_AT_ONCE = 32 << 20  # of the documents that a task counts together
 COUNTS_AT_ONCE = 200_000  # counts of terms that are compared in one task
 CELLS_AT_ONCE = 2_000_000
-LONG_CHUNK = 200  # bytes; longer chunks are cut between their terms
-TERM_BYTES = re.compile(rb"[A-Za-z\x80-\xff]+")
+LONG_CHUNK = 200  # bytes
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BROADCAST_TERMS = 500_000  # of about 50 bytes
 
-CHUNKS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("chunk", pa.string()), ("n", pa.int64()),
-                    ("number", pa.int64()), ("documents", pa.int64())])
+CHUNKS = ("lang string, chunk string, documents long, counts array<struct<source: string, n: long>>, members array<long>")
 
 
-def count_text(text: bytes) -> Counter:
-    chunks = Counter(text.split())
-    for chunk in [c for c in chunks if len(c) > LONG_CHUNK]:
-        n = chunks.pop(chunk)
-        for piece, times in Counter(TERM_BYTES.findall(chunk)).items():
-            chunks[piece] += n * times
-    return chunks
+def chunks_of(texts: pa.Array) -> pa.ListArray:
+    """Each text split at the white space of ASCII. A text with a very long chunk is cut between all its terms instead."""
+    chunks = pc.ascii_split_whitespace(texts)
+    long = np.unique(pc.list_parent_indices(chunks).filter(pc.greater(pc.binary_length(chunks.flatten()), LONG_CHUNK)))
+    if not len(long):
+        return chunks
+    has_long = np.zeros(len(texts), bool)
+    has_long[long] = True
+    return pc.ascii_split_whitespace(pc.if_else(pa.array(has_long), pc.replace_substring_regex(texts, BETWEEN_TERMS, " "), texts))
 
 
-def chunk_rows(lang: str, texts: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
-    """The chunks of some documents (source, number, text) of one language.
+def runs(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and how often each occurs or the sum of its weights."""
+    order = None if weights is None else np.argsort(values)
+    values = np.sort(values) if order is None else values[order]
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[starts], np.diff(starts, append=len(values)) if order is None else np.add.reduceat(weights[order], starts)
 
-    ``n`` says how often a source has a chunk, or a single document, named by ``number``, if few documents
-    hold it. ``documents`` counts these in one row of each chunk and is 0 in its other rows. One row
-    without a chunk per source tells of sources whose documents have no words.
+
+def starts_of(rows: np.ndarray, size: int) -> pa.Array:
+    """Where the values of each of ``size`` rows begin, for values sorted by row."""
+    return pa.array(np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=size))]).astype(np.int32))
+
+
+def chunk_rows(lang: str, docs: pa.Table) -> pa.RecordBatch:
+    """The chunks of some documents (number, text, source) of one language.
+
+    ``counts`` says how often each source has a chunk, ``members`` names the documents if these are few.
+    The row of the empty chunk names all sources, also those whose documents have no words.
     """
-    counted, held = [(source, number, count_text(text)) for source, number, text in texts], Counter()
-    for _, _, chunks in counted:
-        held.update(chunks.keys())
-    common, sources, found, times, numbers = defaultdict(Counter), [], [], [], []
-    for source, number, chunks in counted:
-        rare = [chunk for chunk in chunks if held[chunk] < MIN_DOCUMENTS]
-        found += rare
-        times += [chunks.pop(chunk) for chunk in rare]
-        sources += [source] * len(rare)
-        numbers += [number] * len(rare)
-        common[source].update(chunks)
-    for source, chunks in common.items():
-        found += [b"", *chunks]
-        times += [0, *chunks.values()]
-        sources += [source] * (len(chunks) + 1)
-        numbers += [None] * (len(chunks) + 1)
-    documents = [held.pop(chunk, 0) for chunk in found]
-    columns = [pa.repeat(pa.scalar(lang), len(found)), sources, pa.array(found, pa.binary()).cast(pa.string()), times, numbers, documents]
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, CHUNKS)], schema=CHUNKS)
+    chunks = chunks_of(docs.column("text").combine_chunks())
+    # An empty chunk at the end of every text, so that each source has one.
+    coded = pa.concat_arrays([chunks.flatten(), pa.repeat(pa.scalar(""), len(docs))]).dictionary_encode()
+    place = np.asarray(coded.indices, np.int64)
+    document = np.concatenate([np.asarray(pc.list_parent_indices(chunks), np.int64), np.arange(len(docs))])
+    named = docs.column("source").combine_chunks().dictionary_encode()
+    source, numbers, size = np.asarray(named.indices, np.int64), np.asarray(docs.column("number")), len(coded.dictionary)
+    pairs, times = runs(place * len(docs) + document)
+    held, by = np.divmod(pairs, len(docs))
+    documents = np.bincount(held, minlength=size)
+    few = documents[held] < MIN_DOCUMENTS
+    used, n = runs(held * len(named.dictionary) + source[by], times)
+    used, of = np.divmod(used, len(named.dictionary))
+    counts = pa.StructArray.from_arrays([named.dictionary.take(pa.array(of)), pa.array(n.astype(np.int64))], ["source", "n"])
+    return pa.RecordBatch.from_arrays([
+        pa.repeat(pa.scalar(lang), size), coded.dictionary, pa.array(documents.astype(np.int64)),
+        pa.ListArray.from_arrays(starts_of(used, size), counts),
+        pa.ListArray.from_arrays(starts_of(held[few], size), pa.array(numbers[by[few]]))], ["lang", "chunk", "documents", "counts", "members"])
 
 
 def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = defaultdict(list), 0
+    def counted(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = pa.Table.from_batches(waiting)
+        for lang in docs.column("lang").unique():
+            yield chunk_rows(lang.as_py(), docs.filter(pc.equal(docs.column("lang"), lang)))
+
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        for number, text, lang, source in zip(*(batch.column(name) for name in ("number", "text", "lang", "source"))):
-            # Bytes are split at the white space of ASCII alone.
-            data = (text.as_py() or "").encode("utf-8", "replace")
-            waiting[lang.as_py()].append((source.as_py(), number.as_py(), data))
-            size += len(data) // 6 + 1
-            if size >= CHUNKS_AT_ONCE:
-                yield from (chunk_rows(*texts) for texts in waiting.items())
-                waiting, size = defaultdict(list), 0
-    yield from (chunk_rows(*texts) for texts in waiting.items())
+        if waiting and sum(b.nbytes for b in waiting) + batch.nbytes > BYTES_AT_ONCE:
+            yield from counted(waiting)
+            waiting = []
+        waiting.append(batch)
+    if waiting:
+        yield from counted(waiting)
 
 
 def terms_of_chunks(chunks: DataFrame) -> DataFrame:
     """The terms of every different chunk, by the languages that have it.
 
-    Columns: lang, chunk, term, times (how often the chunk holds it), least and most (bounds of the chunk's documents).
+    Columns: lang, chunk, term, times (how often the chunk holds it), documents (that hold the chunk).
     """
-    by_lang = (chunks.where("documents > 0").select("lang", "chunk", "documents").repartition("chunk")
-               .groupBy("chunk", "lang").agg(F.max("documents").alias("least"), F.sum("documents").alias("most")))
-    different = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "least", "most")).alias("langs"))
+    by_lang = chunks.select("lang", "chunk", "documents").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
+    different = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("langs"))
     found = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
     terms = different.select("chunk", "langs", found.alias("found")).select("chunk", "langs", "found", F.explode(F.array_distinct("found")).alias("term"))
     times = F.size(F.filter("found", lambda t: t == F.col("term"))).alias("times")
@@ -108,7 +119,7 @@ def terms_of_chunks(chunks: DataFrame) -> DataFrame:
 
 def possible_terms(terms: DataFrame) -> DataFrame:
     """Terms whose chunks have enough documents together. ``certain``: one chunk alone has. Columns: lang, term, certain."""
-    bounds = terms.groupBy("lang", "term").agg(F.max("least").alias("least"), F.sum("most").alias("most"))
+    bounds = terms.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
     return bounds.where(F.col("most") >= MIN_DOCUMENTS).select("lang", "term", (F.col("least") >= MIN_DOCUMENTS).alias("certain"))
 
 
@@ -167,23 +178,26 @@ def compare_sources(docs: DataFrame) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    read = docs.select(F.monotonically_increasing_id().alias("number"), "text",
-                       *(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")))
-    chunks = written(read.mapInArrow(count_chunks, "lang string, source string, chunk string, n long, number long, documents long"), "chunks")
+    read = docs.select(F.monotonically_increasing_id().alias("number"),
+                       *(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
+    chunks = written(read.mapInArrow(count_chunks, CHUNKS), "chunks")
     terms = written(terms_of_chunks(chunks), "terms")
     possible = written(possible_terms(terms), "possible")
     wanted = written(terms.join(broadcast_if_small(possible, BROADCAST_TERMS), ["lang", "term"])
                      .select("lang", "chunk", "term", "times", "certain"), "wanted")
-    used = chunks.join(broadcast_if_small(wanted, BROADCAST_TERMS), ["lang", "chunk"])
-    members = used.where("not certain").select("lang", "term", "number").distinct().groupBy("lang", "term").count()
+    unsure = wanted.where("not certain").select("lang", "chunk", "term")
+    members = (chunks.select("lang", "chunk", "members").join(broadcast_if_small(unsure, BROADCAST_TERMS), ["lang", "chunk"])
+               .select("lang", "term", F.explode("members").alias("number")).distinct().groupBy("lang", "term").count())
     kept = (possible.where("certain").select("lang", "term")
             .union(members.where(F.col("count") >= MIN_DOCUMENTS).select("lang", "term")))
+    used = (chunks.select("lang", "chunk", "counts").join(broadcast_if_small(wanted.drop("certain"), BROADCAST_TERMS), ["lang", "chunk"])
+            .select("lang", "term", "times", F.inline("counts")))
     counts = written(used.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("count"))
                      .join(kept, ["lang", "term"], "left_semi"), "counts")
     of_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
     langs = of_lang.groupBy("lang").agg(F.sum("lang_count").alias("lang_total"), F.count("*").alias("kept"))
     sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = written(chunks.where("chunk = ''").select("lang", "source").distinct()
+    groups = written(chunks.where("chunk = ''").select("lang", F.inline("counts")).select("lang", "source").distinct()
                      .join(sums, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0), "groups")
 
     group, shares = ["lang", "source"], counts.join(groups, ["lang", "source"]).withColumn("share", share(F.col("count"), F.col("total"), F.col("kept")))
