@@ -183,17 +183,15 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     chunks = written(read.mapInArrow(count_chunks, CHUNKS), "chunks")
     terms = written(terms_of_chunks(chunks), "terms")
     possible = written(possible_terms(terms), "possible")
-    wanted = written(terms.join(broadcast_if_small(possible, BROADCAST_TERMS), ["lang", "term"])
-                     .select("lang", "chunk", "term", "times", "certain"), "wanted")
-    unsure = wanted.where("not certain").select("lang", "chunk", "term")
+    unsure = written(terms.join(broadcast_if_small(possible.where("not certain"), BROADCAST_TERMS), ["lang", "term"])
+                     .select("lang", "chunk", "term"), "unsure")
     members = (chunks.select("lang", "chunk", "members").join(broadcast_if_small(unsure, BROADCAST_TERMS), ["lang", "chunk"])
                .select("lang", "term", F.explode("members").alias("number")).distinct().groupBy("lang", "term").count())
-    kept = (possible.where("certain").select("lang", "term")
-            .union(members.where(F.col("count") >= MIN_DOCUMENTS).select("lang", "term")))
-    used = (chunks.select("lang", "chunk", "counts").join(broadcast_if_small(wanted.drop("certain"), BROADCAST_TERMS), ["lang", "chunk"])
-            .select("lang", "term", "times", F.inline("counts")))
-    counts = written(used.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("count"))
-                     .join(kept, ["lang", "term"], "left_semi"), "counts")
+    kept = written(possible.where("certain").select("lang", "term")
+                   .union(members.where(F.col("count") >= MIN_DOCUMENTS).select("lang", "term")), "kept")
+    wanted = terms.join(broadcast_if_small(kept, BROADCAST_TERMS), ["lang", "term"]).select("lang", "chunk", "term", "times")
+    counts = written(chunks.select("lang", "chunk", "counts").join(wanted, ["lang", "chunk"]).select("lang", "term", "times", F.inline("counts"))
+                     .groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("count")), "counts")
     of_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
     langs = of_lang.groupBy("lang").agg(F.sum("lang_count").alias("lang_total"), F.count("*").alias("kept"))
     sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
