@@ -6,7 +6,7 @@ import pytest
 
 from timeledger import jobs
 from timeledger.operators import audit, events, ingest, lookups, timezones
-from timeledger.plans import monitoring, reports, sync
+from timeledger.plans import meetings, monitoring, reports, sync
 from timeledger.sources import landed
 from tests.oracle import assert_same, duck
 
@@ -17,6 +17,12 @@ CASES = {
     "unassigned_time": (jobs.unassigned_time, reports.UNASSIGNED_TIME_SQL, True),
     "category_usage_by_month": (jobs.category_usage_by_month, reports.CATEGORY_USAGE_BY_MONTH_SQL, True),
     "busy_time": (jobs.busy_time, reports.BUSY_TIME_SQL, False),
+    "category_tree_hours": (jobs.category_tree_hours, reports.CATEGORY_TREE_HOURS_SQL, False),
+    "event_conflicts": (jobs.event_conflicts, meetings.EVENT_CONFLICTS_SQL, False),
+    "meeting_blocks": (jobs.meeting_blocks, meetings.MEETING_BLOCKS_SQL, False),
+    "recurring_series": (jobs.recurring_series, meetings.RECURRING_SERIES_SQL, False),
+    "project_time_split": (jobs.project_time_split, meetings.PROJECT_TIME_SPLIT_SQL, False),
+    "common_free_time": (jobs.common_free_time, meetings.COMMON_FREE_TIME_SQL, False),
     "overview_corrections": (jobs.overview_corrections, monitoring.OVERVIEW_CORRECTIONS_SQL, False),
     "sync_changes": (jobs.sync_changes, monitoring.SYNC_CHANGES_SQL, False),
     "merge_lookalike_categories": (jobs.merge_lookalike_categories, sync.MERGED_LOOKALIKE_LINKS_SQL, False),

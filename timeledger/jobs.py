@@ -11,6 +11,7 @@ lifecycle, round trip) write under a new folder in the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,8 +25,10 @@ from timeledger.operators import lookups as L
 from timeledger.operators import timezones as Z
 from timeledger.operators.audit import integrity_violations as audit_tables
 from timeledger.operators.distribute import fresh_folder
+from timeledger.plans import meetings as MT
 from timeledger.plans import monitoring as M
 from timeledger.plans import reports as R
+from timeledger.plans import suggestions as SG
 from timeledger.plans import sync as SY
 from timeledger.plans.derived import EventHistory, StoredOverview
 from timeledger.plans.sql_views import run_sql
@@ -37,6 +40,7 @@ from timeledger.sources.tables import read_landed, read_stored, table_path
 from timeledger.streaming.continuous import latest_tables, start_continuous_sync
 
 D = dt.datetime
+LOG = logging.getLogger(__name__)
 WEEK_LATER = RunSettings(as_of=D(2026, 1, 19, 7), centre=dt.date(2026, 1, 19))
 
 
@@ -70,6 +74,56 @@ def category_usage_by_month(spark: SparkSession, folder: str, settings: RunSetti
     return R.category_usage_by_month(t.events, t.categories, t.links, settings.report_tz)
 
 
+def category_tree_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return R.category_tree_hours(*read_stored(spark, folder))
+
+
+def length_percentiles(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Event lengths per mailbox and month and for all mailboxes, from summaries stored in a new folder."""
+    summaries = fresh_folder(spark, "lengths")
+    R.length_summaries(_events(spark, folder), settings.report_tz).write.parquet(summaries)
+    return R.length_percentiles(spark.read.parquet(summaries))
+
+
+# --- how meetings lie in time ----------------------------------------------------------
+
+def event_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.event_conflicts(_events(spark, folder))
+
+
+def meeting_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.meeting_blocks(_events(spark, folder))
+
+
+def recurring_series(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    return MT.recurring_series(_events(spark, folder), settings.report_tz)
+
+
+def project_time_split(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    return MT.project_time_split(*read_stored(spark, folder), settings.report_tz)
+
+
+def common_free_time(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    return MT.common_free_time(*read_stored(spark, folder), settings.report_tz)
+
+
+# --- suggestions --------------------------------------------------------------------------
+
+def suggested_project(spark: SparkSession, folder: str, learn_before: D = D(2025, 12, 1)) -> DataFrame:
+    """A project for every event without one; logs how often suggestions for held-out events are right."""
+    t = read_stored(spark, folder)
+    suggested = SG.suggested_project(*t, learn_before)
+    accuracy = SG.suggestion_accuracy(suggested, *t, learn_before).first()
+    LOG.info("suggested projects: %s held-out events, right %s, most frequent project %s", *accuracy)
+    return suggested
+
+
+def suggestion_accuracy(spark: SparkSession, folder: str, learn_before: D = D(2025, 12, 1)) -> DataFrame:
+    """How often suggested projects are right for events whose project is known."""
+    t = read_stored(spark, folder)
+    return SG.suggestion_accuracy(SG.suggested_project(*t, learn_before), *t, learn_before)
+
+
 def overview_order(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     t = read_stored(spark, folder)
     return R.overview_order(R.day_overview(t.events, t.categories, t.links, settings.report_tz, ordered=False))

@@ -30,6 +30,7 @@ from timeledger.operators.distribute import with_row_numbers
 
 OVERVIEW_KEY = ["user_email", "user_name", "event_date", "project_name", "activity_name"]
 OVERVIEW_COLUMNS = [*OVERVIEW_KEY, "total_minutes", "total_hours"]
+SKETCH_SIZE = 2000  # ranks are then off by about 0.2 %
 OVERVIEW_SORT_KEYS = ("user_email", "event_date", "project_name", "activity_name", "user_name")
 
 
@@ -65,6 +66,11 @@ def _projects_and_activities(links: DataFrame, categories: DataFrame) -> tuple[D
     return projects, activities
 
 
+def project_links(links: DataFrame, categories: DataFrame) -> DataFrame:
+    """The projects of every event that has any. Columns: event_id, project_name."""
+    return _projects_and_activities(links, categories)[0]
+
+
 def event_project_activity(events: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
     """Every (project, activity) pair of each live event, null for an empty side.
 
@@ -99,7 +105,7 @@ def day_overview(events: DataFrame, categories: DataFrame, links: DataFrame, rep
     return result.orderBy(*overview_sort()) if ordered else result
 
 
-def _local_day(ts: str, report_tz: str):
+def local_day(ts: str, report_tz: str):
     return TM.utc_to_zone(ts, report_tz).cast("date")
 
 
@@ -112,7 +118,7 @@ def weekly_project_hours(events: DataFrame, categories: DataFrame, links: DataFr
     week_start, project_name, events, total_minutes, total_hours.
     """
     projects, _ = _projects_and_activities(links, categories)
-    day = _local_day("start_date", report_tz)
+    day = local_day("start_date", report_tz)
     live = live_events(events).select(
         "event_id", "user_email",
         F.date_sub(day, (F.dayofweek(day) + 5) % 7).alias("week_start"),
@@ -133,7 +139,7 @@ def unassigned_time(events: DataFrame, categories: DataFrame, links: DataFrame,
     """
     projects, _ = _projects_and_activities(links, categories)
     live = live_events(events).select(
-        "event_id", "user_email", _local_day("start_date", report_tz).alias("event_date"),
+        "event_id", "user_email", local_day("start_date", report_tz).alias("event_date"),
         TM.minute_boundaries("start_date", "end_date").alias("minutes"))
     missing = live.join(projects.select("event_id"), "event_id", "left_anti")
     grouped = missing.groupBy("user_email", "event_date").agg(
@@ -141,6 +147,18 @@ def unassigned_time(events: DataFrame, categories: DataFrame, links: DataFrame,
     return grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).orderBy("user_email", "event_date")
 
 
+def day_pieces(events: DataFrame, report_tz: str, *columns: str) -> DataFrame:
+    """The minutes that events cover, cut at local midnight. Columns: user_email, event_date, first, end (UTC minutes), ``columns``."""
+    zone, last_minute = F.lit(report_tz), F.col("end_date") - F.expr("interval 1 minute")
+    covered = events.select(
+        "user_email", *columns, TM.minute_index("start_date").alias("first"), TM.minute_index("end_date").alias("end"),
+        local_day("start_date", report_tz).alias("first_day"), TM.utc_to_zone(last_minute, report_tz).cast("date").alias("last_day"))
+    days = covered.where("first < end").withColumn("event_date", F.explode(F.sequence("first_day", "last_day")))
+    midnight = lambda day: TM.minute_index(TM.local_midnight_utc(day, zone))
+    return days.select("user_email", *columns, "event_date", F.greatest("first", midnight(F.col("event_date"))).alias("first"),
+                       F.least("end", midnight(F.date_add("event_date", 1))).alias("end"))
+
+
 def busy_time(events: DataFrame, report_tz: str) -> DataFrame:
     """Minutes in which each mailbox was occupied per local day, overlapping events counted once.
 
@@ -148,14 +166,7 @@ def busy_time(events: DataFrame, report_tz: str) -> DataFrame:
     ``booked_minutes`` the plain sum over events. Columns: user_email, event_date, busy_minutes,
     double_booked_minutes, booked_minutes.
     """
-    zone, last_minute = F.lit(report_tz), F.col("end_date") - F.expr("interval 1 minute")
-    live = live_events(events).select(
-        "user_email", TM.minute_index("start_date").alias("first"), TM.minute_index("end_date").alias("end"),
-        _local_day("start_date", report_tz).alias("first_day"), TM.utc_to_zone(last_minute, report_tz).cast("date").alias("last_day"))
-    days = live.where("first < end").select("user_email", "first", "end", F.explode(F.sequence("first_day", "last_day")).alias("event_date"))
-    midnight = lambda day: TM.minute_index(TM.local_midnight_utc(day, zone))
-    pieces = days.select("user_email", "event_date", F.greatest("first", midnight(F.col("event_date"))).alias("first"),
-                         F.least("end", midnight(F.date_add("event_date", 1))).alias("end"))
+    pieces = day_pieces(live_events(events), report_tz)
     edges = pieces.select("user_email", "event_date", F.explode(F.array(
         F.struct(F.col("first").alias("minute"), F.lit(1).alias("step")), F.struct(F.col("end").alias("minute"), F.lit(-1).alias("step")))).alias("edge"))
     # Summed per minute first, so a mailbox's day has at most as many rows as minutes, however many events it has.
@@ -178,7 +189,7 @@ def category_usage_by_month(events: DataFrame, categories: DataFrame, links: Dat
     """
     named = event_categories_named(links, categories)
     live = live_events(events).select(
-        "event_id", "user_email", F.trunc(_local_day("start_date", report_tz), "month").alias("month"),
+        "event_id", "user_email", F.trunc(local_day("start_date", report_tz), "month").alias("month"),
         TM.minute_boundaries("start_date", "end_date").alias("minutes"))
     grouped = live.join(named, "event_id").groupBy("month", "category_id", "name").agg(
         F.count_distinct("user_email").alias("mailboxes"), F.count(F.lit(1)).alias("events"),
@@ -186,6 +197,48 @@ def category_usage_by_month(events: DataFrame, categories: DataFrame, links: Dat
     return grouped.withColumn("total_hours", TM.quarter_hours("total_minutes")).orderBy("month", "name", "category_id")
 
 
+def category_tree_hours(events: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
+    """Live time at every level of category names such as 'A / B / C', each event once per level it reaches.
+
+    Levels are equal if their parts are, case ignored; they are spelled as in the category with the
+    smallest id at or below them. Columns: path, level, events, total_minutes, total_hours.
+    """
+    parts = F.filter(F.transform(F.split("name", " / "), lambda part: F.trim(part)), lambda part: part != "")
+    levels = F.transform(F.sequence(F.lit(1), F.size("parts")), lambda n: F.slice("parts", F.lit(1), n))
+    nodes = (categories.select("category_id", parts.alias("parts")).where(F.size("parts") > 0)
+             .select("category_id", F.explode(levels).alias("parts"))
+             .withColumn("node", F.transform("parts", lambda part: F.lower(part))))
+    spelled = nodes.groupBy("node").agg(F.min_by("parts", "category_id").alias("parts"))
+    live = event_minutes(events)
+    # Links are partitioned by event already, so counting an event once per node moves nothing.
+    reached = (distinct_links(links).join(small_categories(nodes.select("category_id", "node")), "category_id")
+               .select("event_id", "node").distinct().join(live, "event_id"))
+    sums = reached.groupBy("node").agg(F.count("*").alias("events"), F.sum("minutes").alias("total_minutes"))
+    return (sums.join(spelled, "node").select(F.array_join("parts", " / ").alias("path"), F.size("parts").alias("level"), "events", "total_minutes")
+            .withColumn("total_hours", TM.quarter_hours("total_minutes")))
+
+
+def length_summaries(events: DataFrame, report_tz: str) -> DataFrame:
+    """One summary of event lengths per mailbox and local month, to be stored. Columns: user_email, month, events, lengths (a sketch).
+
+    Sketches can be combined: that of a year or of all mailboxes needs no event.
+    """
+    month = F.trunc(local_day("start_date", report_tz), "month").alias("month")
+    return (live_events(events).select("user_email", month, TM.minute_boundaries("start_date", "end_date").alias("minutes"))
+            .groupBy("user_email", "month").agg(F.count("*").alias("events"), F.kll_sketch_agg_bigint("minutes", SKETCH_SIZE).alias("lengths")))
+
+
+def length_percentiles(summaries: DataFrame) -> DataFrame:
+    """Median and high event lengths per mailbox and month, and per month for all mailboxes (user_email null).
+
+    Their ranks are off by less than a hundredth. Columns: user_email, month, events, p50, p90, p99.
+    """
+    together = summaries.groupBy("month").agg(F.sum("events").alias("events"), F.kll_merge_agg_bigint("lengths", SKETCH_SIZE).alias("lengths"))
+    every = summaries.unionByName(together.withColumn("user_email", F.lit(None).cast("string")))
+    return every.select("user_email", "month", "events", *(
+        F.kll_sketch_get_quantile_bigint("lengths", F.lit(q / 100)).alias(f"p{q}") for q in (50, 90, 99)))
+
+
 def overview_order(overview: DataFrame) -> DataFrame:
     """1-based position of each overview row in the report order (binary strings, nulls first)."""
     numbered = with_row_numbers(overview, overview_sort(), "rank")
@@ -300,6 +353,8 @@ _PAV_SQL = """
   projects AS (SELECT event_id, name AS project_name FROM tagged WHERE p = 1),
   activities AS (SELECT event_id, name AS activity_name FROM tagged WHERE a = 1)"""
 
+PROJECTS_SQL = _PAV_SQL
+
 DAY_OVERVIEW_SQL = f"""
 WITH {_PAV_SQL},
   live AS (
@@ -443,6 +498,22 @@ WITH named AS (
 SELECT *, CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours FROM g ORDER BY month, name, category_id
 """
 
+CATEGORY_TREE_HOURS_SQL = """
+WITH parts AS (
+  SELECT category_id, list_filter(list_transform(string_split(name, ' / '), lambda p: trim(p, ' ')), lambda p: p <> '') AS parts FROM calendar_category),
+levels AS (SELECT category_id, parts, unnest(range(1, len(parts) + 1)) AS level FROM parts),
+nodes AS (SELECT category_id, level, parts[:level] AS parts, list_transform(parts[:level], lambda p: lower(p)) AS node FROM levels),
+reached AS (
+  SELECT DISTINCT node, l.event_id FROM nodes JOIN calendar_event_calendar_category l USING (category_id)),
+sums AS (
+  SELECT node, count(*) AS events, CAST(sum(date_diff('minute', start_date, end_date)) AS BIGINT) AS total_minutes
+  FROM reached JOIN calendar_event USING (event_id) WHERE NOT is_deleted GROUP BY node),
+spelled AS (SELECT node, arg_min(parts, category_id) AS parts FROM nodes GROUP BY node)
+SELECT array_to_string(parts, ' / ') AS path, CAST(len(parts) AS INT) AS level, events, total_minutes,
+       CAST(round(total_minutes / 15.0) * 0.25 AS DOUBLE) AS total_hours
+FROM sums JOIN spelled USING (node)
+"""
+
 # Counts every covered minute on its own.
 BUSY_TIME_SQL = """
 WITH minutes AS (
