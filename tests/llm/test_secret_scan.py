@@ -2,6 +2,7 @@
 
 import base64
 import json
+import time
 
 import pytest
 
@@ -81,3 +82,11 @@ def test_scan_and_redaction_keep_all_rows_and_columns(spark):
     assert [r.text for r in clean.orderBy("doc_id").collect()] == [None, "a [redacted] b", "a [redacted] b", "", "x" * 500_000]
     assert scan_secrets(clean).where("size(secrets) > 0").isEmpty()
     assert scan_secrets(docs.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("beginning", ["b3Bl", "b3BlbnNzaC1rZXktdjEA", "MIIEpAIBAAKC", "MIQAD///AgEA", "308400ffffff0201", "-----BEGIN PRIVATE KEY-----"])
+def test_repeated_beginnings_of_keys_take_time_in_proportion(beginning):
+    # Made up: no key follows any of these beginnings.
+    began = time.process_time()
+    assert all(kind == "hex" for kind, _, _ in find_secrets(beginning * (3_000_000 // len(beginning))))
+    assert time.process_time() - began < 30

@@ -37,6 +37,7 @@ PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "jwt", "der_key", "ssh_key")
 MIN_VALUE, MIN_ACCESS, MIN_HEX = 8, 16, 32
 REDACTED = "[redacted]"
+REDACTED_AT_ONCE = 200
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -58,6 +59,9 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
 SSH_MAGIC = b"openssh-key-v1\0"
+LONGEST_BREAK = 512  # white space inside a key
+LONGEST_NAME = 256  # bytes of a cipher's or key function's name
+HEAD = 24  # bytes that hold the first headers of a DER key
 INTEGER, OCTETS, OID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
@@ -142,19 +146,45 @@ def key_kind(data: bytes) -> str | None:
 def read_bytes(text: str, start: int, size: int, digits: re.Pattern) -> tuple[bytes, int]:
     """Up to ``size`` bytes written from ``start`` on as BASE64 or HEX_DIGITS, over line breaks, and where they end."""
     missing, runs, end = size * 2 if digits is HEX_DIGITS else -(-size * 4 // 3), [], start
-    while missing > 0 and (m := digits.match(text, end)):
+    while missing > 0 and (m := digits.match(text, end, end + missing + LONGEST_BREAK)):
         runs.append(m[1][:missing])
         missing, end = missing - len(runs[-1]), m.start(1) + len(runs[-1])
     written = "".join(runs)
     return (bytes.fromhex(written[:len(written) & ~1]) if digits is HEX_DIGITS else decode_base64(written)), end
 
 
+def der_header(data: bytes, at: int) -> tuple[int, int, int]:
+    """Tag, first and end byte of the content of the field that begins at ``at``; tag 0 if it is none."""
+    width = data[at + 1] & 0x7F if len(data) > at + 1 and data[at + 1] & 0x80 else 0
+    begin = at + 2 + width
+    if len(data) < begin or width > 4:
+        return 0, 0, 0
+    return data[at], begin, begin + (int.from_bytes(data[at + 2:begin], "big") if width else data[at + 1])
+
+
 def der_size(head: bytes) -> int:
-    """How many bytes a DER private key with these first bytes has; 0 if it cannot be one."""
-    width = head[1] & 0x7F if len(head) > 1 and head[1] & 0x80 else 0
-    if len(head) < 3 + width or width > 4 or head[2 + width] not in (INTEGER, SEQUENCE):
+    """How many bytes a DER private key with these first bytes has; 0 if it cannot be one, as its first fields do not fit."""
+    _, begin, size = der_header(head, 0)
+    tag, first, end = der_header(head, begin)
+    if not size or tag not in (INTEGER, SEQUENCE) or end >= size:
         return 0
-    return 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
+    if tag == INTEGER:
+        tag, _, next_end = der_header(head, end)
+        if end != first + 1 or tag not in (INTEGER, OCTETS, SEQUENCE) or next_end > size:
+            return 0
+    return size
+
+
+def starts_ssh_key(text: str, start: int) -> bool:
+    """Whether an OpenSSH key's first fields follow its magic text; reads no more than these."""
+    size = len(SSH_MAGIC)
+    for _ in ("cipher", "kdf"):
+        size += 4
+        data, _ = read_bytes(text, start, size, BASE64)
+        if len(data) < size or not data.startswith(SSH_MAGIC) or int.from_bytes(data[-4:], "big") > LONGEST_NAME:
+            return False
+        size += int.from_bytes(data[-4:], "big")
+    return True
 
 
 def ssh_size(text: str, start: int) -> int:
@@ -179,13 +209,15 @@ def key_at(text: str, start: int) -> tuple[str, int] | None:
         m = PEM.match(text, start)
         return (kind, m.end()) if m and (kind := key_kind(decode_base64(m[1]))) else None
     if text[start] == "b":
+        if not starts_ssh_key(text, start):
+            return None
         _, end = read_bytes(text, start, ssh_size(text, start) or 1, BASE64)
         if m := BASE64.match(text, end - 1):  # what follows on the last line belongs to the key
             end = m.end()
         kind = key_kind(decode_base64(text[start:end]))
     else:
         digits = HEX_DIGITS if text[start] == "3" else BASE64
-        size = der_size(read_bytes(text, start, 9, digits)[0])
+        size = der_size(read_bytes(text, start, HEAD, digits)[0])
         if not 0 < size <= len(text) - start:
             return None
         data, end = read_bytes(text, start, size, digits)
@@ -235,19 +267,22 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     return docs.withColumn(into, secret_spans(F.col(text)))
 
 
+def redacted(text: str | None) -> str | None:
+    """The text with a mark in place of its secrets; one mark for secrets that overlap."""
+    pieces, at = [], 0
+    for _, start, end in find_secrets(text):
+        if start >= at:
+            pieces += [text[at:start], REDACTED]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]]) if pieces else text
+
+
 @F.arrow_udf(T.StringType())
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    cleaned = []
-    for text, found in zip((t.as_py() for t in texts), spans.to_pylist()):
-        if found:
-            pieces, at = [], 0
-            for span in found:
-                if span["start"] >= at:
-                    pieces += [text[at:span["start"]], REDACTED]
-                at = max(at, span["end"])
-            text = "".join([*pieces, text[at:]])
-        cleaned.append(text)
-    return pa.array(cleaned, pa.string())
+def without_secrets(texts: pa.Array) -> pa.Array:
+    # Few texts at once exist as Python strings.
+    parts = [pa.array([redacted(t.as_py()) for t in texts.slice(at, REDACTED_AT_ONCE)], pa.string())
+             for at in range(0, len(texts), REDACTED_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -255,7 +290,7 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans become one mark. Null texts stay null.
     """
-    return docs.withColumn(text, without_spans(F.col(text), secret_spans(F.col(text))))
+    return docs.withColumn(text, without_secrets(F.col(text)))
 
 
 def span_list(spans: Column) -> Column:
