@@ -14,7 +14,7 @@ from timeledger.llm.mixing import mix_sources
 from timeledger.llm.near_duplicates import near_duplicates
 from timeledger.llm.quality_model import THRESHOLD, quality_score, train_on_folder
 from timeledger.llm.secret_scan import redact_secrets
-from timeledger.llm.tables import read_table
+from timeledger.llm.tables import bound_batches, read_table
 from timeledger.operators.distribute import broadcast_if_small, fresh_folder, with_row_numbers
 
 BROADCAST_IDS = 1_000_000  # of 8 bytes
@@ -22,6 +22,7 @@ BROADCAST_IDS = 1_000_000  # of 8 bytes
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; those without words are among them if the labels say so."""
+    bound_batches(spark)
     model = train_on_folder(spark, sf_dir, docs)
     return docs.where(quality_score(F.col("text"), model) >= THRESHOLD)
 
@@ -32,6 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without words are in no group and stay, as do rows without an id. Of rows equal in id
     and text one stays; different texts with the same id are documents of their own.
     """
+    bound_batches(spark)
     columns, key = docs.columns, "doc_id"
     if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         key = "number_by_id"
@@ -44,6 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays. ``n_chars`` follows the new text."""
+    bound_batches(spark)
     clean = redact_secrets(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
@@ -55,6 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the text they decode to."""
+    bound_batches(spark)
     vocabulary = load_vocabulary()
     encoded = docs.select("doc_id", "source", encode_text(F.col("text"), vocabulary).alias("ids"))
     return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
