@@ -11,7 +11,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
 
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-NOT_SET = "0"
+NOT_SET = "1"  # no useful bound, so nobody sets it
 
 
 def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
