@@ -79,3 +79,13 @@ def test_category_table_is_broadcast(spark, folder):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
+
+
+def test_parsing_times_reads_no_text(spark, folder):
+    plan = plan_text(jobs.parse_event_times(spark, folder))
+    assert "dateTime" in plan and "content:string" not in plan and "subject:string" not in plan
+
+
+def test_pages_without_copies_are_not_shuffled(spark, folder):
+    plan = plan_text(jobs.normalize_events(spark, folder))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -335,8 +335,8 @@ def calendar_view(spark: SparkSession, folder: str, first: dt.date = dt.date(202
 
 # --- ingest ---------------------------------------------------------------------------------
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return LD.scan_event_pages(read_landed(spark, folder, "event_pages"))
+def _raw(spark: SparkSession, folder: str, dedupe: bool = True) -> DataFrame:
+    return LD.scan_event_pages(read_landed(spark, folder, "event_pages"), dedupe)
 
 
 def scan_event_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +349,8 @@ def failed_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_event_times(spark: SparkSession, folder: str) -> DataFrame:
-    return I.parse_event_times(_raw(spark, folder))
+    # Copies of a page are removed from the narrow result.
+    return I.parse_event_times(LD.scan_event_times(read_landed(spark, folder, "event_pages"))).dropDuplicates(I.RAW_KEY)
 
 
 def json_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,11 +362,11 @@ def normalize_events(spark: SparkSession, folder: str, settings: RunSettings = D
 
 
 def validate_events(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    return I.validate_events(I.normalize_events(_raw(spark, folder), settings.as_of))
+    return I.validate_events(I.normalize_events(_raw(spark, folder, dedupe=False), settings.as_of)).dropDuplicates(I.RAW_KEY)
 
 
 def sync_summary(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    return I.sync_summary(I.normalize_events(_raw(spark, folder), settings.as_of))
+    return I.sync_summary(I.normalize_events(_raw(spark, folder, dedupe=False), settings.as_of))
 
 
 def ingest_event_pages(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -404,8 +405,11 @@ def detect_deleted_events(spark: SparkSession, folder: str, settings: RunSetting
     """
     store = ST.StateStore(spark, state or fresh_folder(spark, "deletions"))
     stored = read_stored(spark, folder) if store.latest() is None else store.read()
-    gone = SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), stored.events, settings)
-    version = SY.delete_and_commit(store, stored, gone, settings.as_of, {"deleted_events": gone})
+    gone = SY.deleted_in_latest_fetches(SY.read_landed_inputs(spark, folder), stored.events, settings).persist()
+    try:
+        version = SY.delete_and_commit(store, stored, gone, settings.as_of, {"deleted_events": gone})
+    finally:
+        gone.unpersist()
     return store.read_extra(version, "deleted_events")
 
 

@@ -131,11 +131,11 @@ def ingest_event_pages(event_pages: DataFrame, as_of: dt.datetime) -> IngestResu
 
 
 def sync_summary(normalised: DataFrame) -> DataFrame:
-    """Per mailbox and run: events fetched and events that passed validation.
+    """Per mailbox and run: events fetched and events that passed validation; events of repeated pages count once.
 
     Columns: user_email, fetch_seq, fetched, stored.
     """
-    checked = with_reject_reason(normalised)
+    checked = with_reject_reason(normalised).select(*RAW_KEY, "reject_reason").dropDuplicates(RAW_KEY)
     return checked.groupBy("user_email", "fetch_seq").agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(F.col("reject_reason").isNull()).alias("stored"),

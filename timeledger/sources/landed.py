@@ -13,6 +13,7 @@ from timeledger.operators.distribute import ZONE_BROADCAST_ROWS, broadcast_if_sm
 
 FETCH_KEY = ["user_email", "fetch_seq"]
 PAGE_KEY = ["user_email", "fetch_seq", "page_no"]
+BROADCAST_KEYS = 200_000  # keys of pages or fetches, about 50 bytes each
 # Order in which raw events arrived; the last arrival of an id wins a merge.
 ARRIVAL_ORDER = ["fetch_seq", "user_email", "page_no", "pos"]
 
@@ -117,12 +118,16 @@ def kept_pages(event_pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Landed pages of fetches without a bad page, exact copies removed.
 
     A landed page can be repeated, but repeats are exact copies. Without
-    ``dedupe`` they are kept, which saves a shuffle of the whole pages when
-    the consumer collapses repeats itself (the last arrival per event id).
+    ``dedupe`` they are kept, for consumers that collapse repeats themselves.
+    Only pages that have copies are shuffled, unless these or the bad fetches are very many.
     """
-    failed = failed_fetches(event_pages).select(*FETCH_KEY)
-    pages = event_pages.dropDuplicates(PAGE_KEY) if dedupe else event_pages
-    return pages.join(failed, FETCH_KEY, "left_anti")
+    failed = broadcast_if_small(failed_fetches(event_pages).select(*FETCH_KEY), BROADCAST_KEYS)
+    pages = event_pages.join(failed, FETCH_KEY, "left_anti")
+    if not dedupe:
+        return pages
+    repeated = event_pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY)
+    repeated = broadcast_if_small(repeated, BROADCAST_KEYS)
+    return pages.join(repeated, PAGE_KEY, "left_anti").unionByName(pages.join(repeated, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY))
 
 
 def scan_event_pages(event_pages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -137,6 +142,15 @@ def scan_event_pages(event_pages: DataFrame, dedupe: bool = True) -> DataFrame:
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def scan_event_times(event_pages: DataFrame) -> DataFrame:
+    """Like ``scan_event_pages`` with all copies, but of each raw event only the texts of its start and end are read."""
+    times = [F.get(F.col("responses.body"), 0)["value"][side]["dateTime"].alias(side) for side in ("start", "end")]
+    text = lambda side: F.struct(F.col(f"times.{side}").alias("dateTime")).alias(side)
+    return (kept_pages(event_pages, dedupe=False).select(*PAGE_KEY, *times)
+            .select(*PAGE_KEY, F.posexplode(F.arrays_zip("start", "end")).alias("pos", "times"))
+            .select(*PAGE_KEY, F.col("pos").cast("int").alias("pos"), F.struct(text("start"), text("end")).alias("raw")))
+
+
 def complete_fetches(event_pages: DataFrame) -> DataFrame:
     """Kept fetches whose pages 1..k all landed, page k ending the fetch.
 
