@@ -1,5 +1,6 @@
 """Rules, chat windows, mixing and URL filter against plain Python."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from timeledger.llm.chat_windows import chat_windows, new_turns, unescape
 from timeledger.llm.mixing import mix_sources
-from timeledger.llm.quality_rules import MEASURES, Rule, apply_rules, cascade
+from timeledger.llm.quality_rules import MEASURES, Rule, apply_rules, cascade, order_rules
 from timeledger.llm.url_filter import UrlRule, build_cascade, filter_urls, in_cascade
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -114,3 +115,36 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert keys.where(in_cascade(F.col("key"), cascade)).exceptAll(listed).isEmpty()
     assert keys.where(in_cascade(F.col("key"), cascade)).count() == 4_000
     assert build_cascade(listed.limit(0), keys) == []
+
+
+def test_no_further_document_brings_a_small_source_nearer_to_its_target(spark):
+    random.seed(8)
+    rows = [(n, f"s{n % 7}", " ".join(["w"] * random.choice([3, 40, 200, 900]))) for n in range(70)]
+    taken = {r.doc_id: r.n for r in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+             .groupBy("doc_id").agg(F.count("*").alias("n")).collect()}
+    sizes, weights = {}, {f"s{k}": (1, 2, 3)[k % 3] for k in range(7)}
+    for n, source, text in rows:
+        sizes.setdefault(source, {})[n] = len(text.split())
+    total, limit = sum(sum(s.values()) for s in sizes.values()), {k: 3 * sum(s.values()) for k, s in sizes.items()}
+    share = total / sum(weights.values())
+    assert all(weights[k] * share < limit[k] for k in sizes)  # nothing is clamped here
+    for source, docs in sizes.items():
+        gap = weights[source] * share - sum(size * taken.get(n, 0) for n, size in docs.items())
+        least = min(taken.get(n, 0) for n in docs)
+        assert all(abs(gap - size) >= abs(gap) - 1 for n, size in docs.items() if taken.get(n, 0) == least)
+
+
+def test_columns_with_clashing_names_stay(spark, monkeypatch):
+    docs = spark.createDataFrame([("some text", "x", "http://a.example/")], "text string, By_Word string, url string").withColumn("listed_host", F.lit("y"))
+    assert apply_rules(docs).first().By_Word == "x"
+    blocked = spark.createDataFrame([("a.example",)], "key string")
+    assert (row := filter_urls(docs, blocked, []).first()).listed_host == "y" and row.verdict == "block"
+    monkeypatch.setattr("timeledger.llm.url_filter.MAX_KEYS", 0)
+    assert (row := filter_urls(docs, blocked, []).first()).listed_host == "y" and row.verdict == "block"
+
+
+def test_rules_are_tried_on_what_the_base_rule_passes(spark):
+    prose = " ".join(f"word{k}" for k in range(30))
+    docs = spark.createDataFrame([("short",)] * 50 + [(prose,)] * 40 + [(prose + " !",)] * 10, "text string")
+    only_short, marks = Rule("short", F.length("text") < 10), Rule("marks", F.col("text").contains("!"))
+    assert order_rules(docs, [only_short, marks])[0] is marks

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, functions as F
 
@@ -15,6 +15,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, or one like it that none of the columns has, whatever their case."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def words_of(text: Column) -> Column:
     """The words of a text; none for a null or empty text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE), "")

@@ -8,7 +8,8 @@ source is above its limit.
 A source then gives each document as many whole times as its target holds the source,
 and the rest from documents in the order of a seeded hash. The rest is cut off where the
 next document would exceed it; shorter ones after that document fill what is left, in a few
-rounds. What is kept of that is three numbers per round and source, so the decision for a
+rounds, and a last one is added if that brings the source nearer to its target, though above it.
+What is kept of that is three numbers per round and source, so the decision for a
 document is an expression over its own row: texts are neither joined with each other nor
 shuffled. Rows equal in id and text are therefore taken together or not at all.
 """
@@ -96,6 +97,13 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: f
                 .withColumn("cuts", F.when(F.col("last").isNull(), F.col("cuts")).otherwise(F.concat("cuts", cut)))
                 .withColumn("room", F.col("room") - F.coalesce("used", F.lit(0)))
                 .withColumn("after", F.coalesce("next_after", "after")).drop("last", "used", "next_after").checkpoint())
+    # Of the documents left, the smallest exceeds the target least.
+    state = plan.select(F.col("source").alias("of"), "source_no", "room", "cuts")
+    nearer = (sized.join(broadcast_if_small(state, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of")))
+              .where((F.col("size") > 0) & (F.col("size") < 2 * F.col("room")) & ~once_more(F.col("cuts")))
+              .groupBy("source_no").agg(F.min(F.struct("size", "place")).alias("last")))
+    cut = F.array(F.struct(F.col("last.size").alias("room"), (F.col("last.place") - 1).alias("after"), F.col("last.place").alias("last")))
+    plan = plan.join(nearer, "source_no", "left").withColumn("cuts", F.when(F.col("last").isNull(), F.col("cuts")).otherwise(F.concat("cuts", cut)))
     return plan.select("source", "source_size", "target", "whole", "cuts")
 
 

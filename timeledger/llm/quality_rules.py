@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from timeledger.llm.expressions import WORD, let, words_of
+from timeledger.llm.expressions import WORD, free_name, let, words_of
 from timeledger.llm.tables import read_table
 
 WINDOW = 5
@@ -64,8 +64,9 @@ def with_measures(docs: DataFrame) -> DataFrame:
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         repeated_words(words).alias("n_repeat_words")))
     symbols = F.coalesce(F.regexp_count(text, F.lit("[#*$%&|<>]")), F.lit(0)).cast("long")
-    measured = docs.withColumns({"by_word": by_word, "n_symbols": symbols, "n_dup_lines": duplicate_lines(text)})
-    return measured.withColumns({name: F.col("by_word")[name] for name in ("n_words", "word_chars", "n_repeat_words")}).drop("by_word")
+    packed = free_name("by_word", docs.columns)
+    measured = docs.withColumns({packed: by_word, "n_symbols": symbols, "n_dup_lines": duplicate_lines(text)})
+    return measured.withColumns({name: F.col(packed)[name] for name in ("n_words", "word_chars", "n_repeat_words")}).drop(packed)
 
 
 def base_rule() -> Column:
@@ -89,10 +90,11 @@ def default_rules() -> list[Rule]:
 def order_rules(docs: DataFrame, rules: list[Rule], sample_docs: int = SAMPLE_DOCS, seed: int = 3) -> list[Rule]:
     """The rules by rejections per second on a sample of about ``sample_docs`` documents.
 
-    Every rule runs over the same kept sample; the time of a pass without a rule is taken off.
+    Every rule runs over the same kept sample, without documents that the base rule rejects, since no rule
+    sees them; the time of a pass without a rule is taken off.
     """
     total = docs.count()
-    sample = with_measures(docs.select("text").sample(min(1.0, sample_docs / max(total, 1)), seed)).persist()
+    sample = with_measures(docs.select("text").sample(min(1.0, sample_docs / max(total, 1)), seed)).where(~base_rule()).persist()
     try:
         def timed(rejects: Column) -> tuple[float, int]:
             began = time.perf_counter()

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from timeledger.llm.expressions import free_name, let
 from timeledger.llm.tables import read_table
 from timeledger.operators.distribute import shared_root
 
@@ -74,12 +75,14 @@ def build_filter(keys: DataFrame, count: int, level: int) -> Filter:
 
 def passes(key: Column, bloom: Filter, level: int) -> Column:
     """Whether the filter has all bits of the key."""
-    found = F.lit(True)
-    for position in positions(key, level, bloom.size):
-        byte = F.substr(F.lit(bloom.bits), (F.floor(position / BITS_PER_BYTE) + 1).cast("int"), F.lit(1))
-        bit = F.pmod(position, F.lit(BITS_PER_BYTE)).cast("int")
-        found = found & (F.getbit(F.ascii(byte.cast("string")), bit) == 1)
-    return found
+    def has_all(bits: Column) -> Column:
+        found = F.lit(True)
+        for position in positions(key, level, bloom.size):
+            byte = F.substr(bits, (F.floor(position / BITS_PER_BYTE) + 1).cast("int"), F.lit(1))
+            found = found & (F.getbit(F.ascii(byte.cast("string")), F.pmod(position, F.lit(BITS_PER_BYTE)).cast("int")) == 1)
+        return found
+
+    return let(F.lit(bloom.bits), has_all)  # the filter stands in the plan once
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Filter] | None:
@@ -135,16 +138,17 @@ def filter_urls(pages: DataFrame, blocked_hosts: DataFrame, rules: Sequence[UrlR
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.withColumns({"host": host, "path": path})
+    joined = free_name("listed_host", parsed.columns)
     cascade = build_cascade(blocked_hosts, parsed.select(F.col("host").alias("key")))
     if cascade is None:
-        listed = blocked_hosts.where("key is not null").select(F.col("key").alias("listed_host")).distinct()
-        parsed = parsed.join(listed, F.col("host") == F.col("listed_host"), "left")
-        blocked = F.col("listed_host").isNotNull()
+        listed = blocked_hosts.where("key is not null").select(F.col("key").alias(joined)).distinct()
+        parsed = parsed.join(listed, F.col("host") == F.col(joined), "left")
+        blocked = F.col(joined).isNotNull()
     else:
         blocked = in_cascade(F.col("host"), cascade)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(blocked, "block").otherwise("allow"))
-    return parsed.withColumns({"rule": rule["rule"], "verdict": verdict}).drop("listed_host")
+    return parsed.withColumns({"rule": rule["rule"], "verdict": verdict}).drop(joined)
 
 
 def hosts_with_names(pages: DataFrame, names: Sequence[str]) -> DataFrame:
