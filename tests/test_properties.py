@@ -6,6 +6,7 @@ import random
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from timeledger.operators import distribute
 from timeledger.operators.distribute import broadcast_if_small, with_row_numbers
 from timeledger.plans import reports as R
 from tests.builders import categories_df, events_df, links_df
@@ -48,3 +49,18 @@ def test_overview_is_independent_of_partitioning(spark, rows, parts):
     one = R.day_overview(events.coalesce(1), cats, links.coalesce(1), "Europe/Amsterdam").collect()
     many = R.day_overview(events.repartition(parts), cats, links.repartition(parts), "Europe/Amsterdam").collect()
     assert one == many
+
+
+def test_a_frequent_key_is_joined_where_its_rows_are(spark, monkeypatch):
+    monkeypatch.setattr(distribute, "FREQUENT_KEYS", 1)
+    rows = spark.range(0, 4000, 1, 4).selectExpr("if(id % 4 = 0, concat('k', id % 100), 'common') word", "id")
+    lookup = spark.createDataFrame([("common", 1), ("k0", 2), ("k4", 3), ("unused", 4)], "word string, n int")
+    broadcast_below = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = distribute.join_skewed(rows, lookup, "word", 2)
+        in_one_task = joined.where("word = 'common'").selectExpr("spark_partition_id() p").groupBy("p").count().agg({"count": "max"}).first()[0]
+        assert in_one_task == 750
+        assert sorted(joined.collect()) == sorted(rows.join(lookup, "word").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_below)
