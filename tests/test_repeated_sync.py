@@ -105,3 +105,18 @@ def test_lookalike_categories_become_one(spark):
     version = state.store.latest()
     merge_lookalikes_and_commit(state.store)
     assert state.store.latest() == version == 2
+
+
+def test_a_deletion_writes_only_the_months_of_its_events(spark):
+    days = {"a": dt.datetime(2026, 1, 5), "b": dt.datetime(2026, 1, 6), "c": dt.datetime(2026, 3, 1)}
+    events = events_df(spark, [dict(event_id=name, start=day, end=day) for name, day in days.items()])
+    tables = CalendarTables(events, categories_df(spark, ["[PROJECT] x"]), links_df(spark, [("a", 1), ("c", 1), ("gone", 1)]))
+    store = StateStore(spark, fresh_folder(spark, "deletion"))
+    store.write(1, tables)
+    ids = spark.createDataFrame([("a",), ("a",), ("unknown",)], "event_id string")
+    assert delete_and_commit(store, tables, ids, dt.datetime(2026, 1, 12)) == 2
+    before, after = store.manifest(1), store.manifest(2)
+    assert {name for name in before if before[name] != after[name]} == {"calendar_event"}
+    assert before["calendar_event"]["2026-03"] == after["calendar_event"]["2026-03"]
+    assert {r.event_id: r.is_deleted for r in store.read().events.collect()} == {"a": True, "b": False, "c": False}
+    assert store.read().links.count() == 3
