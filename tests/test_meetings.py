@@ -127,5 +127,7 @@ def test_suggestions_follow_a_telling_word(spark):
     assert found["plain"].project_name and 0 <= found["plain"].score < found["e700"].score <= 1
     accuracy = suggestions.suggestion_accuracy(suggestions.suggested_project(*tables, before), *tables, before).first()
     assert (accuracy.events, accuracy.right) == (200, 1.0) and accuracy.most_frequent < 0.1
+    # No task sorts the words of its events to find the surest.
+    assert "SortAggregate" not in suggestions.suggested_project(*tables, before)._jdf.queryExecution().toString()
     nothing = suggestions.suggested_project(*tables, dt.datetime(2020, 1, 1)).where("project_name is not null or score != 0")
     assert nothing.count() == 0

@@ -67,8 +67,14 @@ def _projects_and_activities(links: DataFrame, categories: DataFrame) -> tuple[D
 
 
 def project_links(links: DataFrame, categories: DataFrame) -> DataFrame:
-    """The projects of every event that has any. Columns: event_id, project_name."""
-    return _projects_and_activities(links, categories)[0]
+    """The projects of every event that has any. Columns: event_id, project_name.
+
+    Repeated links are removed in a step of their own, among links to projects only, so that the
+    tasks that join the result to events need no memory for it.
+    """
+    projects = small_categories(categories.where(X.is_project("name") == 1).select("category_id", F.col("name").alias("project_name")))
+    own = links.select("event_id", "category_id").join(projects.select("category_id"), "category_id", "left_semi").distinct()
+    return own.join(projects, "category_id").select("event_id", "project_name")
 
 
 def event_project_activity(events: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:

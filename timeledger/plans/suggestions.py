@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from timeledger.functions import times as TM
-from timeledger.operators.distribute import join_skewed
+from timeledger.operators.distribute import join_skewed, with_row_numbers
 from timeledger.plans.reports import live_events, project_links
 
 DEVIATIONS = 3.0  # how far the lower bound lies below the share, in standard deviations
@@ -58,9 +58,13 @@ def suggested_project(events: DataFrame, categories: DataFrame, links: DataFrame
     # Of equally frequent projects the first by name.
     most = uses.groupBy("word").agg(F.sum("n").alias("size"), F.min(F.struct((-F.col("n")).alias("n"), "project_name")).alias("most"))
     by_word = most.select("word", F.struct(lower_bound(-F.col("most.n"), F.col("size")).alias("score"), "most.project_name").alias("choice"))
+    # The surer a choice, the higher its place. Numbers are compared in a hash table of one row per case, while
+    # choices themselves would have to be sorted, all words of all cases.
+    placed = with_row_numbers(by_word, [F.col("choice.score"), F.col("choice.project_name")], "place")
     # Every case has the word that all share, and many have the same common words.
-    answers = (join_skewed(with_words(asked.select(*CASE).distinct()), by_word, "word", BROADCAST_WORDS)
-               .groupBy(*CASE).agg(F.max("choice").alias("best")))
+    surest = (join_skewed(with_words(asked.select(*CASE).distinct()), placed.select("word", "place"), "word", BROADCAST_WORDS)
+              .groupBy(*CASE).agg(F.max("place").alias("place")))
+    answers = join_skewed(surest, placed.select("place", F.col("choice").alias("best")), "place", BROADCAST_WORDS)
     return asked.join(answers, CASE, "left").select(
         "event_id", "held_out", "best.project_name", F.coalesce("best.score", F.lit(0.0)).alias("score"))
 
