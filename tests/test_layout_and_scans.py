@@ -9,7 +9,7 @@ from tests.builders import categories_df, events_df, links_df, page, pages_df, r
 from timeledger.functions.times import parse_service_time
 from timeledger.operators.distribute import fresh_folder
 from timeledger.plans.reports import text_labels
-from timeledger.plans.sync import purge_and_commit
+from timeledger.plans.sync import merge_touched_months, purge_and_commit, windowed_events
 from timeledger.sources import landed as LD
 from timeledger.sources import storage as ST
 from timeledger.sources.tables import CalendarTables
@@ -34,6 +34,27 @@ def test_files_follow_the_months_not_the_shuffle_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_merged_months_come_in_large_partitions(spark):
+    store = ST.StateStore(spark, fresh_folder(spark, "t-merged"))
+    links = links_df(spark, [])
+    store.write(0, CalendarTables(many_events(spark), categories_df(spark, []), links), by_month=True)
+    batch = many_events(spark, 60).repartition(8)
+    events, _, months = merge_touched_months(store, 0, store.read(0).events, batch, NINE, links)
+    assert events.rdd.getNumPartitions() == 1 and events.count() == 600 and len(months) == 6
+
+
+def test_events_are_not_shuffled_to_find_their_mailbox(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        windows = spark.createDataFrame([("test@example.com", NINE, NINE + dt.timedelta(days=40))],
+                                        "user_email string, window_start timestamp_ntz, window_end timestamp_ntz")
+        found = windowed_events(many_events(spark), windows)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString() and found.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_large_month_is_written_by_several_tasks(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(key, "20k")
