@@ -9,12 +9,12 @@ import pytest
 from tests.builders import categories_df, events_df, links_df, page, raw_event
 from tests.test_repeated_sync import U, State
 from timeledger import jobs
-from timeledger.operators.distribute import fresh_folder
+from timeledger.operators.distribute import fresh_folder, key_filter, split_listed
 from timeledger.plans import reports
 from timeledger.plans.derived import CONTENT, EventHistory, StoredOverview
 from timeledger.plans.sync import delete_and_commit, purge_and_commit, undo_and_commit
 from timeledger.settings import DEFAULT_RUN
-from timeledger.sources.storage import StateStore
+from timeledger.sources.storage import DERIVED, StateStore
 from timeledger.sources.tables import CalendarTables
 
 ZONE = DEFAULT_RUN.report_tz
@@ -112,6 +112,36 @@ def test_edits_deletions_purges_and_returns(spark):
         delete_and_commit(StateStore(spark, store.root), state.start, ids, at(13))
 
 
+def test_a_sync_shows_derived_tables_only_the_events_it_may_alter(spark):
+    class Shown:
+        name = DERIVED + "shown"
+
+        def update(self, store, base_version, change):
+            return change.before.events.union(change.after.events).select("event_id", "start_date")
+
+    history, overview, shown = EventHistory(), StoredOverview(ZONE), Shown()
+    state = State(spark)
+    state.store = StateStore(spark, fresh_folder(spark, "t-shown"), [history, overview, shown])
+    day = dict(start=dt.datetime(2026, 1, 13, 9), end=dt.datetime(2026, 1, 13, 10), user_email=U)
+    names = [*(f"e{n}" for n in range(200)), "edited", "waits"]
+    # The last link names a category that the sync creates.
+    state.start = CalendarTables(events_df(spark, [dict(event_id=n, **day) for n in names]), categories_df(spark, ["[PROJECT] A"]),
+                                 links_df(spark, [*((n, 1) for n in names[:-1]), ("waits", 2)]))
+    raw = raw_event("edited", "2026-01-13T09:00:00", "2026-01-13T11:00:00", ["[PROJECT] New"])
+    state.sync([page(U, 1, 1, [raw])], replace(DEFAULT_RUN, as_of=at(8)))
+    version = state.store.manifest(1)[shown.name]["1"]
+    assert {r.event_id for r in spark.read.parquet(version).collect()} == {"edited", "waits"}
+    check(state.store, [(0, None), (1, at(8))], history, overview)
+
+
+def test_key_filter_keeps_every_listed_key(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, concat('k', id)) AS name", "id")
+    maybe, others = split_listed(rows, key_filter(rows.where("id % 10 = 0"), "name"), "name")
+    found = {r.id for r in maybe.collect()}
+    assert found >= {7, *range(0, 20_000, 10)} and len(found) < 2_100
+    assert {r.id for r in others.collect()} == set(range(20_000)) - found
+
+
 def test_undone_sync_takes_its_pages_again(spark):
     state, later = State(spark), replace(DEFAULT_RUN, as_of=at(9))
     event = lambda name, subject: raw_event(name, "2026-01-13T09:00:00", "2026-01-13T10:00:00", ["X", subject], subject)
